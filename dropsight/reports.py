@@ -15,7 +15,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dropsight.campaigns import CampaignSet, load_campaign_set, load_campaigns as _load_campaigns
-from dropsight.plans import curated, ledger
+from dropsight.plans import (
+    chain_reports,
+    claim_transactions,
+    cohort_reports,
+    curated,
+    ledger,
+    price_reports,
+    quality,
+    reconcile_reports,
+)
 from dropsight.sources import clean
 from dropsight.sources.readers import Sources
 
@@ -50,6 +59,16 @@ class Workspace:
     def quotes(self) -> DataFrame:
         return clean.feed_quotes(self.sources.token_prices)
 
+    @property
+    def loaded_transfers(self) -> DataFrame:
+        """Curated transfers as loaded (normalised, repeats and reloads kept)."""
+        return clean.normalize_transfers(self.sources.token_transfers)
+
+    @property
+    def loaded_transactions(self) -> DataFrame:
+        """Curated transactions as loaded (normalised, repeats and reloads kept)."""
+        return clean.normalize_transactions(self.sources.chain_transactions)
+
 
 # Campaign parameters -------------------------------------------------------
 
@@ -160,3 +179,200 @@ def ledger_daily_price_transfers(spark: SparkSession, root: str) -> DataFrame:
 def ledger_gas_daily(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     return ledger.ledger_gas_daily(w.transactions, w.campaigns)
+
+
+# Recipient behaviour ---------------------------------------------------------
+
+def time_to_first_sale(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.time_to_first_sale(w.transfers, w.campaigns)
+
+
+def retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.retention_curve(w.transfers, w.campaigns)
+
+
+def claim_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.claim_size_histogram(w.transfers, w.campaigns)
+
+
+def hourly_claims(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.hourly_claims(w.transfers, w.campaigns)
+
+
+def cohort_net_balances(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.cohort_net_balances(w.transfers, w.campaigns)
+
+
+def top_recipients(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.top_recipients(w.transfers, w.campaigns, k)
+
+
+def outflow_destinations(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.outflow_destinations(w.transfers, w.campaigns)
+
+
+def cohort_destinations_topk(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.cohort_destinations_topk(w.transfers, w.campaigns, k)
+
+
+def daily_sell_pressure(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.daily_sell_pressure(w.transfers, w.quotes, w.campaigns)
+
+
+def recipient_send_sessions(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.recipient_send_sessions(w.transfers, w.campaigns)
+
+
+def early_senders(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.early_senders(w.transfers, w.campaigns)
+
+
+def claim_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.claim_anomalies(w.transfers, w.campaigns)
+
+
+def approx_claim_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.approx_claim_quantiles(w.transfers, w.campaigns)
+
+
+# Claim transactions ------------------------------------------------------------
+
+def claim_gas_costs(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return claim_transactions.claim_gas_costs(w.transfers, w.transactions, w.campaigns)
+
+
+def claim_signers(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return claim_transactions.claim_signers(w.transfers, w.transactions, w.campaigns)
+
+
+def batched_claims(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return claim_transactions.batched_claims(w.transfers, w.transactions, w.campaigns)
+
+
+# Chains ------------------------------------------------------------------------
+
+def new_signers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return chain_reports.new_signers_daily(Workspace(spark, root).transactions)
+
+
+def gas_price_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return chain_reports.gas_price_spikes(Workspace(spark, root).transactions)
+
+
+def chain_token_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    return chain_reports.chain_token_volume_daily(Workspace(spark, root).ledger_transfers)
+
+
+def approx_daily_signers(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return chain_reports.approx_daily_signers(w.loaded_transactions, w.loaded_transfers)
+
+
+def approx_gas_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return chain_reports.approx_gas_quantiles(Workspace(spark, root).transactions)
+
+
+# Prices ------------------------------------------------------------------------
+
+def valued_transfers(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return price_reports.valued_transfers(w.ledger_transfers, w.quotes, w.campaigns)
+
+
+def nearest_minute_valuation(spark: SparkSession, root: str,
+                             tolerance_minutes: int = 5) -> DataFrame:
+    w = Workspace(spark, root)
+    return price_reports.nearest_minute_valuation(w.ledger_transfers, w.quotes, w.campaigns,
+                                                  tolerance_minutes)
+
+
+def daily_vwap_price(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return price_reports.daily_vwap_price(w.transfers, w.campaigns)
+
+
+def price_feed_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return price_reports.price_feed_conflicts(Workspace(spark, root).quotes)
+
+
+def price_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return price_reports.price_feed_gaps(Workspace(spark, root).quotes)
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return price_reports.price_outliers(Workspace(spark, root).quotes)
+
+
+# Load quality ------------------------------------------------------------------
+
+def quarantine_transfers(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return quality.quarantine_transfers(src.token_transfers, src.token_prices)
+
+
+def transfer_load_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.transfer_load_report(Sources(spark, root).token_transfers)
+
+
+def transaction_load_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.transaction_load_report(Sources(spark, root).chain_transactions)
+
+
+def stale_partitions(spark: SparkSession, root: str,
+                     cutoff: str = "2025-06-01 00:00:00") -> DataFrame:
+    src = Sources(spark, root)
+    return quality.stale_partitions(src.token_transfers, src.chain_transactions, cutoff)
+
+
+def unpaired_legs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unpaired_legs(Sources(spark, root).transfer_legs)
+
+
+def transfers_to_legs(spark: SparkSession, root: str) -> DataFrame:
+    return clean.transfers_to_legs(Workspace(spark, root).transfers)
+
+
+# Provider reconciliation -------------------------------------------------------
+
+def reconcile_transfer_sources(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return reconcile_reports.reconcile_transfer_sources(w.transfers, w.ledger_transfers)
+
+
+def reconcile_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return reconcile_reports.reconcile_activity_counts(w.transfers, w.ledger_transfers,
+                                                       w.campaigns)
+
+
+def reconcile_wallet_positions(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return reconcile_reports.reconcile_wallet_positions(w.transfers, w.ledger_transfers,
+                                                        w.campaigns)
+
+
+def reconcile_price_series(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return reconcile_reports.reconcile_price_series(w.transfers, w.ledger_transfers, w.quotes,
+                                                    w.campaigns)
+
+
+def reconcile_gas_series(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return reconcile_reports.reconcile_gas_series(w.transactions, w.campaigns)
