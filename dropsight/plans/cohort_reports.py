@@ -39,7 +39,8 @@ def observed_sends(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
 def time_to_first_sale(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
     """Per recipient: hours from its first claim to its first send of the token after it."""
     members = cohort(transfers, campaigns).select("campaign_id", "wallet", "first_claim")
-    sends = observed_sends(transfers, campaigns).select(
+    rows = campaign_token_rows(transfers, campaigns, "block_timestamp", "claim", "observe")
+    sends = rows.filter(F.col("block_timestamp") <= F.col("observe_end")).select(
         "campaign_id", F.col("from_address").alias("wallet"), "block_timestamp")
     after = sends.join(members, ["campaign_id", "wallet"], "inner") \
         .filter(F.col("block_timestamp") >= F.col("first_claim")) \

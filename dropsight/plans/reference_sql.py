@@ -24,6 +24,18 @@ _HELPERS: dict[str, tuple[str, ...]] = {
     "cohort_outflow": ("direct_positions",),
     "recipient_summary": ("direct_positions",),
     "campaign_scorecard": ("direct_positions",),
+    "time_to_first_sale": ("direct_positions",),
+    "retention_curve": ("direct_positions",),
+    "claim_size_histogram": ("direct_positions",),
+    "hourly_claims": ("direct_positions",),
+    "cohort_net_balances": ("direct_positions",),
+    "top_recipients": ("direct_positions",),
+    "outflow_destinations": ("direct_positions",),
+    "cohort_destinations_topk": ("direct_positions",),
+    "daily_sell_pressure": ("direct_positions",),
+    "recipient_send_sessions": ("direct_positions",),
+    "early_senders": ("direct_positions",),
+    "claim_anomalies": ("direct_positions",),
     "same_tx_recipients": ("same_tx_positions",),
     "ledger_wallet_behavior_legs": ("same_tx_positions",),
     "ledger_token_retention_legs": ("same_tx_positions",),

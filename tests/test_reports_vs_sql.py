@@ -31,6 +31,18 @@ KEYS = {
     "recipient_summary": ["campaign_id"],
     "campaign_scorecard": ["campaign_id"],
     "load_campaigns": ["campaign_id"],
+    "time_to_first_sale": ["campaign_id", "wallet"],
+    "retention_curve": ["campaign_id", "day"],
+    "claim_size_histogram": ["campaign_id", "bucket"],
+    "hourly_claims": ["campaign_id", "hour"],
+    "cohort_net_balances": ["campaign_id", "wallet"],
+    "top_recipients": ["campaign_id", "rank"],
+    "outflow_destinations": ["campaign_id", "destination"],
+    "cohort_destinations_topk": ["campaign_id", "rank"],
+    "daily_sell_pressure": ["campaign_id", "day"],
+    "recipient_send_sessions": ["campaign_id", "wallet", "session_no"],
+    "early_senders": ["campaign_id", "wallet"],
+    "claim_anomalies": ["campaign_id", "tx_hash", "event_index", "issue"],
 }
 
 
