@@ -36,6 +36,10 @@ _HELPERS: dict[str, tuple[str, ...]] = {
     "recipient_send_sessions": ("direct_positions",),
     "early_senders": ("direct_positions",),
     "claim_anomalies": ("direct_positions",),
+    "reconcile_wallet_positions": ("direct_positions",),
+    "claim_signers": ("claim_txs",),
+    "batched_claims": ("claim_txs",),
+    "claim_gas_costs": ("claim_txs",),
     "same_tx_recipients": ("same_tx_positions",),
     "ledger_wallet_behavior_legs": ("same_tx_positions",),
     "ledger_token_retention_legs": ("same_tx_positions",),

@@ -53,6 +53,7 @@ mt AS (
            evt_index AS event_index,
            timezone('UTC', block_time) AS ts,
            CAST(timezone('UTC', block_time) AS DATE) AS day,
+           block_date,
            '0x' || lower(hex(contract_address)) AS token,
            CASE WHEN "from" IS NOT NULL THEN '0x' || lower(hex("from")) END AS from_address,
            CASE WHEN "to" IS NOT NULL THEN '0x' || lower(hex("to")) END AS to_address,

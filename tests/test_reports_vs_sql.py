@@ -42,6 +42,29 @@ KEYS = {
     "daily_sell_pressure": ["campaign_id", "day"],
     "recipient_send_sessions": ["campaign_id", "wallet", "session_no"],
     "early_senders": ["campaign_id", "wallet"],
+    "claim_gas_costs": ["campaign_id", "tx_date"],
+    "claim_signers": ["campaign_id", "signed_by"],
+    "batched_claims": ["campaign_id", "tx_hash"],
+    "new_signers_daily": ["chain", "tx_date"],
+    "gas_price_spikes": ["chain", "tx_date"],
+    "chain_token_volume_daily": ["chain", "token", "day"],
+    "valued_transfers": [],
+    "nearest_minute_valuation": [],
+    "daily_vwap_price": ["campaign_id", "price_date"],
+    "price_feed_conflicts": ["chain", "token", "minute"],
+    "price_feed_gaps": ["chain", "token", "gap_start"],
+    "price_outliers": [],
+    "quarantine_transfers": [],
+    "transfer_load_report": ["chain", "block_date"],
+    "transaction_load_report": ["chain", "block_date"],
+    "stale_partitions": ["source", "chain", "block_date"],
+    "unpaired_legs": ["chain", "tx_hash", "event_index"],
+    "transfers_to_legs": ["chain", "tx_hash", "event_index", "direction"],
+    "reconcile_transfer_sources": [],
+    "reconcile_activity_counts": ["campaign_id", "date"],
+    "reconcile_wallet_positions": ["campaign_id", "wallet", "metric"],
+    "reconcile_price_series": ["campaign_id", "price_date"],
+    "reconcile_gas_series": ["campaign_id", "tx_date", "metric"],
     "claim_anomalies": ["campaign_id", "tx_hash", "event_index", "issue"],
 }
 
