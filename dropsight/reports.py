@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropsight.campaigns import CampaignSet, load_campaign_set, load_campaigns as _load_campaigns
 from dropsight.plans import (
@@ -25,8 +26,10 @@ from dropsight.plans import (
     quality,
     reconcile_reports,
 )
-from dropsight.sources import clean
-from dropsight.sources.readers import Sources
+from dropsight.plans import refresh
+from dropsight.sources import clean, ingest
+from dropsight.sources.readers import Sources, read_table
+from dropsight.sources.storage import new_run_folder
 
 
 class Workspace:
@@ -376,3 +379,70 @@ def reconcile_price_series(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_gas_series(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     return reconcile_reports.reconcile_gas_series(w.transactions, w.campaigns)
+
+
+# Ingest jobs -------------------------------------------------------------------
+# Each writes its table into a new folder under the session's checkpoint
+# folder and returns the stored table.
+
+def ingest_token_transfers(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_folder(spark, "token_transfers")
+    ingest.ingest_token_transfers(spark, root, target)
+    return ingest.read_clean_transfers(spark, target)
+
+
+def ingest_chain_transactions(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_folder(spark, "chain_transactions")
+    ingest.ingest_chain_transactions(spark, root, target)
+    return spark.read.parquet(target).select(*clean.TRANSACTION_COLUMNS)
+
+
+def ingest_multichain_transfers(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_folder(spark, "multichain_transfers")
+    ingest.ingest_multichain_transfers(spark, root, target)
+    return spark.read.parquet(target).select(*clean.LEDGER_TRANSFER_COLUMNS)
+
+
+def ingest_transfer_legs(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_folder(spark, "transfer_legs")
+    ingest.ingest_transfer_legs(spark, root, target)
+    return spark.read.parquet(target).select(*clean.LEG_COLUMNS)
+
+
+def ingest_token_prices(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_folder(spark, "token_prices")
+    ingest.ingest_token_prices(spark, root, target)
+    return spark.read.parquet(target).select(*clean.FEED_COLUMNS)
+
+
+def merge_transfer_updates(spark: SparkSession, root: str, cutoff: str | None = None) -> DataFrame:
+    """Build the table from rows loaded before ``cutoff``, then upsert the rest.
+
+    The default cutoff is the median load time.  The result equals the
+    ingest of the whole file whatever the cutoff.
+    """
+    raw = read_table(spark, root, "token_transfers")
+    if cutoff is None:
+        cutoff = raw.select(F.date_format(F.timestamp_micros(F.percentile_approx(
+            F.unix_micros("inserted_timestamp"), 0.5, 10_000)), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .alias("t")).collect()[0]["t"]
+    limit = F.lit(cutoff).cast("timestamp")
+    table = new_run_folder(spark, "merged_transfers")
+    ingest.write_partitioned(clean.clean_transfers(raw.filter(F.col("inserted_timestamp") < limit)), table)
+    ingest.merge_transfer_updates(spark, table, raw.filter(F.col("inserted_timestamp") >= limit))
+    return ingest.read_clean_transfers(spark, table)
+
+
+def resume_transfer_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the curated transfer file in load-day batches into a new table."""
+    folder = new_run_folder(spark, "resumable_transfers")
+    ingest.resume_transfer_ingest(spark, root, f"{folder}/table", f"{folder}/progress")
+    return spark.read.parquet(f"{folder}/table").select(
+        "chain", "tx_hash", "event_index", "block_timestamp", "raw_amount", "amount_usd",
+        "inserted_timestamp")
+
+
+def refresh_airdrop_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest all sources, rebuild every campaign report and publish them."""
+    output = new_run_folder(spark, "dashboards")
+    return refresh.refresh_airdrop_reports(spark, root, output)

@@ -40,7 +40,8 @@ def get_or_create_session(
 
     Adaptive execution re-plans joins and coalesces partitions from runtime
     statistics; skew-join splitting handles hot wallets or transactions.  A
-    checkpoint folder is set only when the cluster did not name one.
+    checkpoint folder is set only when the cluster did not name one, and a
+    local temporary folder only for a local master.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -57,7 +58,7 @@ def get_or_create_session(
     )
     spark = builder.getOrCreate()
     ensure_utc(spark)
-    if not checkpoint_root(spark):
+    if not checkpoint_root(spark) and (checkpoint_dir or master.startswith("local")):
         folder = checkpoint_dir or tempfile.mkdtemp(prefix="dropsight-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, folder)
         spark.sparkContext.setCheckpointDir(folder)
