@@ -27,6 +27,7 @@ from dropsight.plans import (
     reconcile_reports,
 )
 from dropsight.plans import refresh
+from dropsight.streaming import jobs as streams
 from dropsight.sources import clean, ingest
 from dropsight.sources.readers import Sources, read_table
 from dropsight.sources.storage import new_run_folder
@@ -446,3 +447,43 @@ def refresh_airdrop_reports(spark: SparkSession, root: str) -> DataFrame:
     """Ingest all sources, rebuild every campaign report and publish them."""
     output = new_run_folder(spark, "dashboards")
     return refresh.refresh_airdrop_reports(spark, root, output)
+
+
+# Streaming jobs ------------------------------------------------------------------
+# The provider file is read as a file stream; state, output and the stream
+# checkpoint go to a new folder under the session's checkpoint folder.
+
+def _stream_source(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet*"
+
+
+def stream_transfer_ingest(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_run_folder(spark, "stream_transfer_ingest")
+    table = streams.stream_transfer_ingest(spark, _stream_source(root, "token_transfers"), folder)
+    return table.select("chain", "tx_hash", "event_index", "block_timestamp", "block_date",
+                        "contract_address", "from_address", "to_address", "raw_amount", "amount",
+                        "amount_usd", "inserted_timestamp")
+
+
+def stream_hourly_claims(spark: SparkSession, root: str) -> DataFrame:
+    campaigns = Workspace(spark, root).campaigns
+    folder = new_run_folder(spark, "stream_hourly_claims")
+    return streams.stream_hourly_claims(spark, _stream_source(root, "token_transfers"), campaigns,
+                                        folder)
+
+
+def stream_wallet_positions(spark: SparkSession, root: str) -> DataFrame:
+    campaigns = Workspace(spark, root).campaigns
+    folder = new_run_folder(spark, "stream_wallet_positions")
+    return streams.stream_wallet_positions(spark, _stream_source(root, "token_transfers"),
+                                           campaigns, folder)
+
+
+def stream_gas_windows(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_run_folder(spark, "stream_gas_windows")
+    return streams.stream_gas_windows(spark, _stream_source(root, "chain_transactions"), folder)
+
+
+def stream_price_jumps(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_run_folder(spark, "stream_price_jumps")
+    return streams.stream_price_jumps(spark, _stream_source(root, "token_prices"), folder)

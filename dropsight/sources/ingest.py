@@ -102,56 +102,72 @@ def read_clean_transfers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CLEAN_TRANSFERS.fieldNames())
 
 
-def merge_transfer_updates(spark: SparkSession, table: str, updates: DataFrame) -> None:
-    """Upsert raw curated transfer rows into the clean table at ``table``.
+def upsert_latest(spark: SparkSession, table: str, fresh: DataFrame, key: tuple[str, ...],
+                  order: list, partitions: tuple[str, ...] = PARTITIONS) -> None:
+    """Upsert clean rows into the partitioned table at ``table``, latest version per key.
 
-    New keys are inserted and a stored row is replaced when the update was
-    loaded later (ties: larger amount_usd).  Only the (chain, block_date)
-    partitions that receive an update, or hold a row it replaces, are
-    rewritten, with dynamic partition overwrite; the merged rows are first
+    Only partitions that receive a row, or hold a row it replaces, are
+    rewritten (dynamic partition overwrite).  The merged rows are first
     checkpointed to the shared checkpoint folder, so the partitions being
-    replaced are no longer being read.
+    replaced are no longer being read.  Replaying the same rows changes
+    nothing, which makes the upsert safe to retry.
     """
     ensure_checkpoint_dir(spark)
-    fresh = clean.clean_transfers(updates)
+    columns = fresh.columns
     if not path_exists(spark, table):
-        write_partitioned(fresh, table)
+        write_partitioned(fresh, table, partitions)
         return
-    base = read_clean_transfers(spark, table)
-    keys = fresh.select(*clean.TRANSFER_KEY).distinct()
-    replaced = base.select(*clean.TRANSFER_KEY, *PARTITIONS).join(keys, list(clean.TRANSFER_KEY),
-                                                                   "left_semi")
-    affected = fresh.select(*PARTITIONS).unionByName(replaced.select(*PARTITIONS)).distinct()
-    current = base.join(affected, list(PARTITIONS), "left_semi").select(*CLEAN_TRANSFERS.fieldNames())
-    merged = clean.latest_per_key(current.unionByName(fresh.select(*CLEAN_TRANSFERS.fieldNames())),
-                                  clean.TRANSFER_KEY, clean.transfer_version_order())
-    merged = merged.checkpoint(eager=True)
-    (merged.hint("rebalance", *PARTITIONS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
+    base = spark.read.parquet(table).select(*columns)
+    keys = fresh.select(*key).distinct()
+    replaced = base.select(*key, *partitions).join(keys, list(key), "left_semi")
+    affected = fresh.select(*partitions).unionByName(replaced.select(*partitions)).distinct()
+    current = base.join(affected, list(partitions), "left_semi").select(*columns)
+    merged = clean.latest_per_key(current.unionByName(fresh), key, order).checkpoint(eager=True)
+    (merged.hint("rebalance", *partitions).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
      .option("compression", "zstd").parquet(table))
 
 
+def merge_transfer_updates(spark: SparkSession, table: str, updates: DataFrame) -> None:
+    """Upsert raw curated transfer rows into the clean transfer table at ``table``.
+
+    New keys are inserted and a stored row is replaced when the update was
+    loaded later (ties: larger amount_usd); older or equal updates and
+    verbatim repeats change nothing.  Only the affected (chain, block_date)
+    partitions are rewritten.
+    """
+    fresh = clean.clean_transfers(updates).select(*CLEAN_TRANSFERS.fieldNames())
+    upsert_latest(spark, table, fresh, clean.TRANSFER_KEY, clean.transfer_version_order())
+
+
+def merge_transaction_updates(spark: SparkSession, table: str, updates: DataFrame) -> None:
+    """Upsert raw curated transaction rows into the clean transaction table at ``table``."""
+    fresh = clean.clean_transactions(updates)
+    upsert_latest(spark, table, fresh, clean.TRANSACTION_KEY, clean.transaction_version_order())
+
+
 def load_days(raw: DataFrame) -> DataFrame:
     """Distinct UTC load days of a raw file, one row each."""
     return raw.select(F.to_date("inserted_timestamp").alias("load_day")).distinct()
 
 
 def resume_transfer_ingest(spark: SparkSession, source_root: str, table: str,
-                           progress: str) -> list[str]:
+                           progress: str, max_batches: int | None = None) -> list[str]:
     """Ingest the curated transfer file in load-day batches, resumably.
 
     Batches run in load-day order; after each batch is merged a marker
     ``<progress>/<day>`` is written.  A restart skips days up to the latest
     marker; a batch interrupted before its marker is simply merged again,
-    which the latest-load-wins merge makes harmless.  Returns the days
-    processed in this call.
+    which the latest-load-wins merge makes harmless.  ``max_batches`` stops
+    after that many batches (a planned stop).  Returns the days processed in
+    this call.
     """
     raw = read_table(spark, source_root, "token_transfers")
     done = [d for d in list_names(spark, progress) if not d.startswith(".")]
     last = max(done) if done else None
     # The batch schedule: one entry per load day (bounded by the calendar).
     days = [str(r["load_day"]) for r in load_days(raw).orderBy("load_day").collect()]
-    pending = [d for d in days if last is None or d > last]
+    pending = [d for d in days if last is None or d > last][:max_batches]
     for day in pending:
         batch = raw.filter(F.to_date("inserted_timestamp") == F.lit(day).cast("date"))
         merge_transfer_updates(spark, table, batch)
