@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dropsight.campaigns import CampaignSet, load_campaign_set, load_campaigns as _load_campaigns
 from dropsight.plans import (
     chain_reports,
+    graph_reports,
     claim_transactions,
     cohort_reports,
     curated,
@@ -487,3 +488,20 @@ def stream_gas_windows(spark: SparkSession, root: str) -> DataFrame:
 def stream_price_jumps(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run_folder(spark, "stream_price_jumps")
     return streams.stream_price_jumps(spark, _stream_source(root, "token_prices"), folder)
+
+
+# Transfer graphs -----------------------------------------------------------------
+
+def cohort_transfer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return graph_reports.cohort_transfer_clusters(w.transfers, w.campaigns)
+
+
+def hops_from_distributor(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return graph_reports.hops_from_distributor(w.transfers, w.campaigns)
+
+
+def wallet_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return graph_reports.wallet_flow_rank(w.transfers, w.campaigns)
