@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dropsight.campaigns import CampaignSet, load_campaign_set, load_campaigns as _load_campaigns
 from dropsight.plans import (
+    wallet_models,
     chain_reports,
     graph_reports,
     claim_transactions,
@@ -505,3 +506,18 @@ def hops_from_distributor(spark: SparkSession, root: str) -> DataFrame:
 def wallet_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     return graph_reports.wallet_flow_rank(w.transfers, w.campaigns)
+
+
+# Wallet models -------------------------------------------------------------------
+
+def seller_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Test-wallet full-seller scores; the fitted model is saved and its ROC AUC logged."""
+    w = Workspace(spark, root)
+    result = wallet_models.seller_prediction(w.transfers, w.transactions, w.campaigns,
+                                             model_path=new_run_folder(spark, "seller_model"))
+    return result.scores
+
+
+def sybil_wallet_scoring(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return wallet_models.sybil_wallet_scoring(w.transfers, w.campaigns)
