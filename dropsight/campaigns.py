@@ -98,6 +98,21 @@ class CampaignSet:
             high = high + F.expr(f"INTERVAL {pad_days} DAYS")
         return F.col(column).between(low, high)
 
+    def prune(self, df: DataFrame, time_col: str, *kinds: str, pad_days: int = 0) -> DataFrame:
+        """Keep rows on a campaign chain inside the periods' envelope.
+
+        Literal filters: Parquet skips row groups outside the envelope, and
+        on a table partitioned by ``block_date`` the implied date range
+        prunes whole partitions.
+        """
+        cond = self.chain_filter("chain") & self.time_filter(time_col, *kinds, pad_days=pad_days)
+        lo, hi = self.envelope(*kinds)
+        if "block_date" in df.columns and lo is not None and hi is not None:
+            first = F.date_sub(F.to_date(F.lit(lo[:10])), pad_days)
+            last = F.date_add(F.to_date(F.lit(hi[:10])), pad_days)
+            cond = cond & F.col("block_date").between(first, last)
+        return df.filter(cond)
+
     def chain_filter(self, column: str = "chain") -> Column:
         """Literal ``chain IN (...)`` over the campaign chains."""
         return F.col(column).isin(list(self.chains))

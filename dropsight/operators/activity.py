@@ -58,8 +58,7 @@ def daily_gas(transactions: DataFrame, campaigns: CampaignSet, price_col: str) -
     mean price is the exact sum over the non-NULL count, in gwei.  Distinct
     signers are exact.
     """
-    pruned = transactions.filter(campaigns.chain_filter("chain")
-                                 & campaigns.time_filter("block_timestamp", "gas"))
+    pruned = campaigns.prune(transactions, "block_timestamp", "gas")
     per_day = pruned.groupBy("chain", F.to_date("block_timestamp").alias("tx_date")).agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum(F.col("gas_used").cast("decimal(20,0)") * F.col(price_col)).alias("_fee"),

@@ -40,8 +40,7 @@ def campaign_token_rows(transfers: DataFrame, campaigns: CampaignSet, time_col:
     Literal chain and time-envelope filters reach the scan first; the
     broadcast join on (chain, token) then attaches the campaign row.
     """
-    pruned = transfers.filter(campaigns.chain_filter("chain")
-                              & campaigns.time_filter(time_col, *kinds, pad_days=pad_days))
+    pruned = campaigns.prune(transfers, time_col, *kinds, pad_days=pad_days)
     dim = campaigns.dimension.withColumnRenamed("chain", "_c_chain")
     return pruned.join(
         dim, (pruned["chain"] == dim["_c_chain"]) & (pruned[token_col] == dim["token"]), "inner"

@@ -40,8 +40,7 @@ def claim_gas_costs(transfers: DataFrame, transactions: DataFrame,
                     campaigns: CampaignSet) -> DataFrame:
     """Per campaign and claim day: fees of claim transactions against all other transactions."""
     txs = claim_txs(transfers, campaigns).withColumn("tx_date", F.to_date("block_timestamp"))
-    chain_txs = transactions.filter(campaigns.chain_filter("chain")
-                                    & campaigns.time_filter("block_timestamp", "claim", pad_days=1))
+    chain_txs = campaigns.prune(transactions, "block_timestamp", "claim", pad_days=1)
     joined = txs.join(chain_txs.select("chain", "tx_hash", F.col("block_timestamp").alias("_tx_ts"),
                                        "gas_used", "effective_gas_price"),
                       ["chain", "tx_hash"], "left")

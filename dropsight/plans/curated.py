@@ -42,8 +42,7 @@ def curated_activity_share(transfers: DataFrame, transactions: DataFrame,
     claims = claims.filter(F.to_date("block_timestamp").between(F.col("activity_start"),
                                                                 F.col("activity_end")))
     claims_daily = daily_counts(claims, "block_timestamp", ("campaign_id",), "airdrop_tx_count")
-    txs = transactions.filter(campaigns.chain_filter("chain")
-                              & campaigns.time_filter("block_timestamp", "activity"))
+    txs = campaigns.prune(transactions, "block_timestamp", "activity")
     per_chain = daily_counts(txs, "block_timestamp", ("chain",), "total_tx_count")
     totals = attach_campaign_days(per_chain, campaigns, "date", "activity_start", "activity_end") \
         .drop("chain")

@@ -23,8 +23,8 @@ def cohort_transfer_clusters(transfers: DataFrame, campaigns: CampaignSet,
         .select("campaign_id", "wallet")
     dim = campaigns.dimension.select("campaign_id", F.col("chain").alias("_cc"), "claim_start",
                                      "observe_end")
-    pruned = transfers.filter(campaigns.chain_filter("chain") & campaigns.time_filter(
-        "block_timestamp", "claim", "observe", pad_days=lookback_days))
+    pruned = campaigns.prune(transfers, 
+        "block_timestamp", "claim", "observe", pad_days=lookback_days)
     back = F.expr(f"INTERVAL {lookback_days} DAYS")
     rows = pruned.join(dim, (F.col("chain") == F.col("_cc"))
                        & F.col("block_timestamp").between(F.col("claim_start") - back,

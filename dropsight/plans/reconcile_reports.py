@@ -93,8 +93,7 @@ def reconcile_gas_series(transactions: DataFrame, campaigns: CampaignSet,
 
     Both sides come from one aggregation over the same transactions.
     """
-    pruned = transactions.filter(campaigns.chain_filter("chain")
-                                 & campaigns.time_filter("block_timestamp", "gas"))
+    pruned = campaigns.prune(transactions, "block_timestamp", "gas")
     per_day = pruned.groupBy("chain", F.to_date("block_timestamp").alias("tx_date")).agg(
         *[agg for col in ("gas_price", "effective_gas_price") for agg in (
             F.sum(F.col("gas_used").cast("decimal(20,0)") * F.col(col)).alias(f"_fee_{col}"),

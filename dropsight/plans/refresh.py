@@ -48,7 +48,7 @@ class CleanTables:
             transfers=ingest.read_clean_transfers(spark, paths["transfers"]),
             transactions=read(paths["transactions"]),
             ledger_transfers=read(paths["ledger_transfers"]),
-            legs=read(paths["legs"]).drop("block_date"),
+            legs=read(paths["legs"]),
             quotes=read(paths["feed"]).select("chain", "token", "minute", "price"),
         )
 

@@ -10,6 +10,7 @@ summary used for validation and scan pruning.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ from dropsight.sources.readers import Sources, read_table
 from dropsight.sources.storage import new_run_folder
 
 
+log = logging.getLogger(__name__)
+
+
 class Workspace:
     """Clean views of the provider tables under one folder, built lazily."""
 
@@ -328,8 +332,13 @@ def price_outliers(spark: SparkSession, root: str) -> DataFrame:
 # Load quality ------------------------------------------------------------------
 
 def quarantine_transfers(spark: SparkSession, root: str) -> DataFrame:
+    """Set aside raw transfer rows breaking a load rule; writes the quarantine table."""
     src = Sources(spark, root)
-    return quality.quarantine_transfers(src.token_transfers, src.token_prices)
+    path = new_run_folder(spark, "quarantine_transfers")
+    counts = quality.write_quarantine(
+        quality.quarantine_transfers(src.token_transfers, src.token_prices), path)
+    log.info("quarantined transfer rows per rule: %s", counts)
+    return spark.read.parquet(path)
 
 
 def transfer_load_report(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +356,10 @@ def stale_partitions(spark: SparkSession, root: str,
 
 
 def unpaired_legs(spark: SparkSession, root: str) -> DataFrame:
-    return quality.unpaired_legs(Sources(spark, root).transfer_legs)
+    """Leg groups that do not pair up; writes them as a quarantine table."""
+    path = new_run_folder(spark, "unpaired_legs")
+    quality.write_quarantine(quality.unpaired_legs(Sources(spark, root).transfer_legs), path, None)
+    return spark.read.parquet(path)
 
 
 def transfers_to_legs(spark: SparkSession, root: str) -> DataFrame:
