@@ -99,7 +99,7 @@ def ingest_token_prices(spark: SparkSession, source_root: str, target: str) -> N
 
 def read_clean_transfers(spark: SparkSession, path: str) -> DataFrame:
     """A stored clean transfer table, in the canonical column order."""
-    return spark.read.parquet(path).select(*CLEAN_TRANSFERS.fieldNames())
+    return spark.read.schema(CLEAN_TRANSFERS).parquet(path).select(*CLEAN_TRANSFERS.fieldNames())
 
 
 def upsert_latest(spark: SparkSession, table: str, fresh: DataFrame, key: tuple[str, ...],
@@ -117,7 +117,7 @@ def upsert_latest(spark: SparkSession, table: str, fresh: DataFrame, key: tuple[
     if not path_exists(spark, table):
         write_partitioned(fresh, table, partitions)
         return
-    base = spark.read.parquet(table).select(*columns)
+    base = spark.read.schema(fresh.schema).parquet(table).select(*columns)
     keys = fresh.select(*key).distinct()
     replaced = base.select(*key, *partitions).join(keys, list(key), "left_semi")
     affected = fresh.select(*partitions).unionByName(replaced.select(*partitions)).distinct()
