@@ -71,14 +71,15 @@ def hops_from(edges: DataFrame, sources: DataFrame, max_rounds: int = 1000) -> D
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 500) -> DataFrame:
+             max_rounds: int = 500, block: int = 5) -> DataFrame:
     """PageRank per graph over weighted directed edges.
 
     ``edges`` has graph, src, dst, weight (> 0).  Out-weights are
     normalised; a node without out-edges spreads its score evenly over all
-    nodes of its graph.  Scores sum to 1 per graph.  Rounds stop when the
-    largest change of any score falls below ``tol``.  Returns graph, node,
-    score.
+    nodes of its graph.  Scores sum to 1 per graph.  Every round is
+    checkpointed; every ``block`` rounds the last round is compared with the
+    one before, and the loop stops when no score moved by ``tol`` or more in
+    that round.  Returns graph, node, score.
     """
     edges = edges.groupBy("graph", "src", "dst").agg(F.sum("weight").alias("weight"))
     out_w = edges.groupBy("graph", "src").agg(F.sum("weight").alias("_out"))
@@ -91,22 +92,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                                 "left_anti").select("graph", "node", F.lit(True).alias("_dangling"))
     base = _cut(nodes.join(sizes, "graph").join(dangling_nodes, ["graph", "node"], "left").select(
         "graph", "node", "n", F.coalesce("_dangling", F.lit(False)).alias("dangling")))
-    ranks = _cut(base.select("graph", "node", (F.lit(1.0) / F.col("n")).alias("score")))
-    for _ in range(max_rounds):
+    dangling = base.filter("dangling").select("graph", "node")
+
+    def step(ranks: DataFrame) -> DataFrame:
         contrib = ranks.withColumnRenamed("node", "src").join(norm, ["graph", "src"]) \
             .groupBy("graph", F.col("dst").alias("node")).agg(
                 F.sum(F.col("score") * F.col("w")).alias("_in"))
-        spill = ranks.join(base.filter("dangling").select("graph", "node"), ["graph", "node"]) \
-            .groupBy("graph").agg(F.sum("score").alias("_spill"))
-        new = base.join(contrib, ["graph", "node"], "left").join(spill, "graph", "left").select(
+        spill = ranks.join(dangling, ["graph", "node"]).groupBy("graph").agg(
+            F.sum("score").alias("_spill"))
+        return base.join(contrib, ["graph", "node"], "left").join(spill, "graph", "left").select(
             "graph", "node",
             ((1 - damping) / F.col("n")
              + damping * (F.coalesce("_in", F.lit(0.0)) + F.coalesce("_spill", F.lit(0.0)) / F.col("n")))
             .alias("score"))
-        new = _cut(new)
-        delta = new.join(ranks.withColumnRenamed("score", "_old"), ["graph", "node"]) \
+
+    ranks = _cut(base.select("graph", "node", (F.lit(1.0) / F.col("n")).alias("score")))
+    for done in range(1, max_rounds + 1):
+        # Each round is materialised once (the next round reads it twice).
+        prev, ranks = ranks, _cut(step(ranks))
+        if done % block and done < max_rounds:
+            continue
+        delta = ranks.join(prev.withColumnRenamed("score", "_old"), ["graph", "node"]) \
             .agg(F.max(F.abs(F.col("score") - F.col("_old"))).alias("d")).collect()[0]["d"]
-        ranks = new
         if delta is None or delta < tol:
-            return ranks
+            break
     return ranks
