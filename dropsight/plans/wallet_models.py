@@ -42,16 +42,27 @@ def seller_features(transfers: DataFrame, transactions: DataFrame,
                     campaigns: CampaignSet) -> DataFrame:
     """Per recipient: the full-seller label and features from its first week after claiming.
 
-    Only rows stamped before first_claim + 7 days feed the features; the
-    label uses the whole observation period.
+    Only rows stamped before first_claim + 7 days feed the features (claims
+    included); the label uses the whole observation period.
     """
     positions = direct_positions(transfers, campaigns, keep_null_receiver=False)
     dim = campaigns.dimension.select("campaign_id", "sold_at", "decimals", "chain")
     members = positions.join(dim, "campaign_id").select(
-        "campaign_id", "chain", "wallet", "first_claim", "received", "claim_count",
+        "campaign_id", "chain", "wallet", "first_claim", "decimals",
         at_least_share("sent", "received", "sold_at").alias("label"),
-        (F.col("received").cast("double") / F.pow(F.lit(10.0), F.col("decimals"))).alias("_tokens"),
         (F.col("first_claim") + F.expr(f"INTERVAL {HORIZON_DAYS} DAYS")).alias("horizon"))
+    claims = campaign_token_rows(transfers, campaigns, "block_timestamp", "claim").filter(
+        (F.col("from_address") == F.col("distributor"))
+        & F.col("block_timestamp").between(F.col("claim_start"), F.col("claim_end"))) \
+        .select("campaign_id", F.col("to_address").alias("wallet"), "block_timestamp", "raw_amount")
+    early_claims = claims.join(members.select("campaign_id", "wallet", "horizon"),
+                               ["campaign_id", "wallet"]) \
+        .filter(F.col("block_timestamp") < F.col("horizon")) \
+        .groupBy("campaign_id", "wallet").agg(F.sum("raw_amount").alias("received_7d"),
+                                              F.count(F.lit(1)).alias("claims_7d"))
+    members = members.join(early_claims, ["campaign_id", "wallet"]).select(
+        "*", (F.col("received_7d").cast("double") / F.pow(F.lit(10.0), F.col("decimals")))
+        .alias("_tokens"))
     sends = campaign_token_rows(transfers, campaigns, "block_timestamp", "observe") \
         .filter(F.col("block_timestamp") >= F.col("observe_start")) \
         .select("campaign_id", F.col("from_address").alias("wallet"), "block_timestamp",
@@ -76,11 +87,12 @@ def seller_features(transfers: DataFrame, transactions: DataFrame,
     out = members.join(send_feats, ["campaign_id", "wallet"], "left") \
         .join(tx_feats, ["campaign_id", "wallet"], "left")
     hours = (F.unix_micros("_first_send") - F.unix_micros("first_claim")) / F.lit(3.6e9)
-    share = F.try_divide(F.coalesce("_sent_7d", F.lit(0)).cast("double"), F.col("received").cast("double"))
+    share = F.try_divide(F.coalesce("_sent_7d", F.lit(0)).cast("double"),
+                         F.col("received_7d").cast("double"))
     return out.select(
-        "campaign_id", "wallet", "label",
+        "campaign_id", "wallet", "label", "first_claim", "horizon",
         F.log1p("_tokens").alias("log_received"),
-        F.col("claim_count").cast("double").alias("claims"),
+        F.col("claims_7d").cast("double").alias("claims"),
         F.least(F.coalesce(share, F.lit(0.0)), F.lit(10.0)).alias("sent_share_7d"),
         F.coalesce("sends_7d", F.lit(0)).cast("double").alias("sends_7d"),
         F.coalesce("destinations_7d", F.lit(0)).cast("double").alias("destinations_7d"),

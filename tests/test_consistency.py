@@ -157,3 +157,94 @@ def test_pagerank_sums_to_one_and_ranks_are_a_permutation(spark, small):
         assert sorted(r["rank"] for r in items) == list(range(1, len(items) + 1))
         ordered = sorted(items, key=lambda r: (-r["score"], r["wallet"]))
         assert [r["rank"] for r in ordered] == list(range(1, len(items) + 1))
+
+
+def test_stream_price_jumps_match_a_direct_scan(spark, small):
+    got = rows(reports.stream_price_jumps(spark, small), ["chain", "token", "minute", "prev_minute"])
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    expected = con.execute(f"""
+        WITH m AS (SELECT blockchain AS chain, '0x' || lower(hex(contract_address)) AS token,
+                          timezone('UTC', minute) AS minute, avg(price) AS price
+                   FROM '{small}/token_prices.parquet' GROUP BY ALL),
+        l AS (SELECT *, lag(minute) OVER w AS prev_minute, lag(price) OVER w AS prev_price FROM m
+              WINDOW w AS (PARTITION BY chain, token ORDER BY minute))
+        SELECT chain, token, minute, prev_minute FROM l
+        WHERE prev_minute IS NOT NULL AND abs(price / prev_price - 1) >= 0.2
+        ORDER BY ALL""").fetchall()
+    assert got == sorted(tuple(r) for r in expected)
+
+
+def test_approx_gas_quantiles_near_their_rank(spark, small):
+    out = reports.approx_gas_quantiles(spark, small).collect()
+    txs = reports.Workspace(spark, small).transactions.filter(
+        F.col("effective_gas_price").isNotNull()).select(
+        "chain", F.to_date("block_timestamp").alias("d"),
+        (F.col("effective_gas_price").cast("double") / 1e9).alias("g")).collect()
+    days = defaultdict(list)
+    for r in txs:
+        days[(r["chain"], r["d"])].append(r["g"])
+    for r in out:
+        values = sorted(days[(r["chain"], r["tx_date"])])
+        n = len(values)
+        assert r["tx_count"] == n
+        for q, v in ((0.5, r["median_gwei"]), (0.9, r["p90_gwei"])):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and any(abs(k - q * n) <= max(1.0, 0.01 * n) + 1 for k in ranks)
+
+
+def test_clusters_equal_union_find(spark, small):
+    got = {(r["campaign_id"], r["wallet"]): (r["cluster_id"], r["cluster_size"])
+           for r in reports.cohort_transfer_clusters(spark, small).collect()}
+    w = reports.Workspace(spark, small)
+    camps = {r["campaign_id"]: r for r in w.campaigns.frame.collect()}
+    members = defaultdict(set)
+    for r in reports.wallet_positions(spark, small).collect():
+        members[r["campaign_id"]].add(r["wallet"])
+    trans = w.transfers.collect()
+    expected = {}
+    for cid, c in camps.items():
+        parent = {m: m for m in members[cid]}
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        low = c["claim_start"].timestamp() - 30 * 86400
+        for t in trans:
+            a, b = t["from_address"], t["to_address"]
+            if (t["chain"] == c["chain"] and a in parent and b in parent and a != b
+                    and low <= t["block_timestamp"].timestamp() <= c["observe_end"].timestamp()):
+                ra, rb = find(a), find(b)
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+        groups = defaultdict(list)
+        for m in parent:
+            groups[find(m)].append(m)
+        for g in groups.values():
+            if len(g) >= 2:
+                for m in g:
+                    expected[(cid, m)] = (min(g), len(g))
+    assert got == expected
+
+
+def test_seller_features_ignore_rows_after_the_first_week(spark, small):
+    from dropsight.plans.wallet_models import seller_features
+
+    w = reports.Workspace(spark, small)
+    full = seller_features(w.transfers, w.transactions, w.campaigns)
+    cut_at = full.select(F.percentile_approx("horizon", 0.5)).collect()[0][0]
+    limit = F.lit(cut_at)
+    cut = seller_features(w.transfers.filter(F.col("block_timestamp") < limit),
+                          w.transactions.filter(F.col("block_timestamp") < limit), w.campaigns)
+    cols = ["campaign_id", "wallet", "first_claim", "horizon", "log_received", "claims",
+            "sent_share_7d", "sends_7d", "destinations_7d", "hours_to_first_send_7d", "txs_7d",
+            "fee_eth_7d"]
+    settled = full.filter(F.col("horizon") <= limit)
+    assert settled.count() > 0
+    a = rows(settled, cols)
+    b = rows(cut.join(settled.select("campaign_id", "wallet"), ["campaign_id", "wallet"], "left_semi"),
+             cols)
+    assert a == b
