@@ -62,6 +62,8 @@ def curated_transactions_of_chain(df: DataFrame, chain: str,
             cols.append(F.col("block_time").cast(field.dataType).alias(field.name))
         elif field.name == "from_address" and "from" in df.columns and "from_address" not in df.columns:
             cols.append(_text_address(df, "from").alias(field.name))
+        elif field.name in ("from_address", "to_address") and field.name in df.columns:
+            cols.append(_text_address(df, field.name).alias(field.name))
         elif field.name == "inserted_timestamp" and field.name not in df.columns:
             ts = "block_timestamp" if "block_timestamp" in df.columns else "block_time"
             cols.append(F.col(ts).cast(field.dataType).alias(field.name))
