@@ -41,6 +41,7 @@ tx AS (
                CAST(timezone('UTC', block_timestamp) AS DATE) AS day,
                lower(from_address) AS from_address, lower(to_address) AS to_address,
                nonce, gas_used, gas_price, effective_gas_price, status,
+               timezone('UTC', inserted_timestamp) AS loaded,
                row_number() OVER (PARTITION BY chain, lower(tx_hash)
                                   ORDER BY inserted_timestamp DESC, effective_gas_price DESC NULLS LAST,
                                            gas_price DESC NULLS LAST) AS rn
@@ -51,6 +52,8 @@ mt AS (
     SELECT blockchain AS chain,
            '0x' || lower(hex(tx_hash)) AS tx_hash,
            evt_index AS event_index,
+           block_number,
+           symbol,
            timezone('UTC', block_time) AS ts,
            CAST(timezone('UTC', block_time) AS DATE) AS day,
            block_date,
@@ -66,6 +69,7 @@ lg AS (
     SELECT blockchain AS chain,
            '0x' || lower(hex(evt_tx_hash)) AS tx_hash,
            evt_index AS event_index,
+           evt_block_number AS block_number,
            timezone('UTC', evt_block_time) AS ts,
            CAST(timezone('UTC', evt_block_time) AS DATE) AS day,
            '0x' || lower(hex(token_address)) AS token,

@@ -65,12 +65,28 @@ KEYS = {
     "reconcile_wallet_positions": ["campaign_id", "wallet", "metric"],
     "reconcile_price_series": ["campaign_id", "price_date"],
     "reconcile_gas_series": ["campaign_id", "tx_date", "metric"],
+    "ingest_token_transfers": ["chain", "tx_hash", "event_index"],
+    "merge_transfer_updates": ["chain", "tx_hash", "event_index"],
+    "stream_transfer_ingest": ["chain", "tx_hash", "event_index"],
+    "ingest_chain_transactions": ["chain", "tx_hash"],
+    "ingest_multichain_transfers": [],
+    "ingest_transfer_legs": [],
+    "ingest_token_prices": [],
+    "stream_wallet_positions": ["campaign_id", "wallet"],
+    "stream_hourly_claims": ["campaign_id", "hour"],
+    "stream_gas_windows": ["chain", "window_start"],
+    "stream_price_jumps": ["chain", "token", "minute"],
     "claim_anomalies": ["campaign_id", "tx_hash", "event_index", "issue"],
 }
 
 
+# The day-batch replay runs one merge per load day; it is checked on a short
+# file in test_consistency.py instead.
+SLOW = {"resume_transfer_ingest"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", statement_names())
+@pytest.mark.parametrize("name", [n for n in statement_names() if n not in SLOW])
 def test_report_matches_statement(spark, test_data, name, scale):
     root = f"{test_data}/{scale}"
     df = getattr(reports, name)(spark, root)
