@@ -11,6 +11,7 @@ results in place and a rerun on the same input writes the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +36,21 @@ class CleanTables:
     quotes: DataFrame
 
     @classmethod
-    def ingest(cls, spark: SparkSession, source_root: str, folder: str) -> "CleanTables":
+    def ingest(cls, spark: SparkSession, source_root: str, folder: str,
+               parallel: int = 4) -> "CleanTables":
+        """Ingest the five provider files into ``folder``; independent jobs run concurrently."""
         paths = {name: f"{folder}/clean/{name}" for name in
                  ("transfers", "transactions", "ledger_transfers", "legs", "feed")}
-        ingest.ingest_token_transfers(spark, source_root, paths["transfers"])
-        ingest.ingest_chain_transactions(spark, source_root, paths["transactions"])
-        ingest.ingest_multichain_transfers(spark, source_root, paths["ledger_transfers"])
-        ingest.ingest_transfer_legs(spark, source_root, paths["legs"])
-        ingest.ingest_token_prices(spark, source_root, paths["feed"])
+        jobs = [
+            (ingest.ingest_token_transfers, paths["transfers"]),
+            (ingest.ingest_chain_transactions, paths["transactions"]),
+            (ingest.ingest_multichain_transfers, paths["ledger_transfers"]),
+            (ingest.ingest_transfer_legs, paths["legs"]),
+            (ingest.ingest_token_prices, paths["feed"]),
+        ]
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            for done in [pool.submit(job, spark, source_root, path) for job, path in jobs]:
+                done.result()
         read = spark.read.parquet
         return cls(
             transfers=ingest.read_clean_transfers(spark, paths["transfers"]),
@@ -73,20 +81,26 @@ def campaign_reports(t: CleanTables, c: CampaignSet) -> dict[str, DataFrame]:
     }
 
 
-def refresh_airdrop_reports(spark: SparkSession, source_root: str, output_root: str) -> DataFrame:
+def refresh_airdrop_reports(spark: SparkSession, source_root: str, output_root: str,
+                            parallel: int = 4) -> DataFrame:
     """Rebuild every campaign report and publish them together.
 
     Returns one row per written report: its name and row count.
     """
     campaigns = load_campaign_set(read_table(spark, source_root, "campaigns"))
     run = new_run_folder(spark, "runs", base=output_root)
-    tables = CleanTables.ingest(spark, source_root, run)
-    counts = []
-    for name, df in campaign_reports(tables, campaigns).items():
+    tables = CleanTables.ingest(spark, source_root, run, parallel)
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = f"{run}/reports/{name}"
         # Reports are bounded by campaigns x days, so one file each suffices.
         df.coalesce(1).write.mode("error").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # Independent report jobs are submitted together so Spark can overlap them.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = list(pool.map(write, campaign_reports(tables, campaigns).items()))
     write_marker(spark, f"{output_root.rstrip('/')}/{CURRENT}", run)
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
