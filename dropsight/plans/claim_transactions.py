@@ -9,7 +9,7 @@ never fan out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropsight.campaigns import CampaignSet
@@ -125,3 +125,57 @@ def batched_claims(transfers: DataFrame, transactions: DataFrame,
         F.when(F.col("signer").isNotNull(), F.col("self_signed")).alias("signer_is_recipient"),
     )
     return out.filter((F.col("claim_transfers") > 1) | (F.col("other_transfers") > 0))
+
+
+def campaign_claim_funnel(transfers: DataFrame, transactions: DataFrame,
+                          campaigns: CampaignSet) -> DataFrame:
+    """Per campaign and claim day: how uptake was driven.
+
+    Splits each day's claim transfers into first claims (the recipient's
+    earliest claim of the campaign, ordered by time, transaction and event
+    index), repeat claims and claims to a NULL receiver; and, by the signer
+    class of their transaction (as in ``claim_signers``), into relayed claims
+    (known signer that is not a recipient) and claims whose transaction is
+    missing.  ``recipients_to_date`` is the running count of first claims.
+
+    Each recipient's first claim is found by a ``min`` aggregate (combined
+    map-side, so a wallet with very many claims costs one row per task) and
+    joined back on the unique transfer key; the signer join is keyed by
+    transaction after claims are reduced per transaction and day.
+    """
+    claims = claim_rows(transfers, campaigns)
+    firsts = claims.filter(F.col("to_address").isNotNull()) \
+        .groupBy("campaign_id", "to_address") \
+        .agg(F.min(F.struct("block_timestamp", "tx_hash", "event_index")).alias("_f")) \
+        .select("campaign_id", F.col("_f.tx_hash").alias("tx_hash"),
+                F.col("_f.event_index").alias("event_index"), F.lit(True).alias("_first"))
+    tagged = claims.join(firsts, ["campaign_id", "tx_hash", "event_index"], "left")
+    per_tx = tagged.groupBy("campaign_id", "chain", "tx_hash",
+                            F.to_date("block_timestamp").alias("claim_date")).agg(
+        F.count(F.lit(1)).alias("_claims"),
+        F.count_if(F.coalesce("_first", F.lit(False))).alias("_first_claims"),
+        F.count_if(F.col("to_address").isNull()).alias("_null_claims"),
+    )
+    signed = _claims_with_signer(transfers, transactions, campaigns).select(
+        "campaign_id", "chain", "tx_hash", "known", "self_signed")
+    joined = per_tx.join(signed, ["campaign_id", "chain", "tx_hash"], "left")
+    relayed = F.col("known") & ~F.col("self_signed")
+    zero = F.lit(0).cast("bigint")
+    daily = joined.groupBy("campaign_id", "claim_date").agg(
+        F.count(F.lit(1)).alias("claim_txs"),
+        F.sum("_claims").cast("bigint").alias("claims"),
+        F.sum("_first_claims").cast("bigint").alias("first_claims"),
+        F.sum(F.col("_claims") - F.col("_first_claims") - F.col("_null_claims"))
+        .cast("bigint").alias("repeat_claims"),
+        F.sum("_null_claims").cast("bigint").alias("null_receiver_claims"),
+        F.sum(F.when(relayed, F.col("_claims")).otherwise(zero)).cast("bigint")
+        .alias("relayed_claims"),
+        F.sum(F.when(~F.col("known"), F.col("_claims")).otherwise(zero)).cast("bigint")
+        .alias("unknown_signer_claims"),
+    )
+    to_date = Window.partitionBy("campaign_id").orderBy("claim_date") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(
+        "campaign_id", "claim_date", "claim_txs", "claims", "first_claims", "repeat_claims",
+        "null_receiver_claims", "relayed_claims", "unknown_signer_claims",
+        F.sum("first_claims").over(to_date).cast("bigint").alias("recipients_to_date"))

@@ -40,6 +40,7 @@ _HELPERS: dict[str, tuple[str, ...]] = {
     "claim_signers": ("claim_txs",),
     "batched_claims": ("claim_txs",),
     "claim_gas_costs": ("claim_txs",),
+    "campaign_claim_funnel": ("claim_txs",),
     "stream_wallet_positions": ("direct_positions",),
     "stream_hourly_claims": ("direct_positions",),
     "same_tx_recipients": ("same_tx_positions",),

@@ -166,6 +166,11 @@ def ledger_token_retention_legs(spark: SparkSession, root: str) -> DataFrame:
     return ledger.ledger_token_retention_legs(w.legs, w.campaigns)
 
 
+def leg_wallet_behavior_all_chains(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return ledger.leg_wallet_behavior_all_chains(clean.transfers_to_legs(w.transfers), w.campaigns)
+
+
 def ledger_wallet_behavior_transfers(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     return ledger.ledger_wallet_behavior_transfers(w.ledger_transfers, w.campaigns)
@@ -275,6 +280,11 @@ def batched_claims(spark: SparkSession, root: str) -> DataFrame:
     return claim_transactions.batched_claims(w.transfers, w.transactions, w.campaigns)
 
 
+def campaign_claim_funnel(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return claim_transactions.campaign_claim_funnel(w.transfers, w.transactions, w.campaigns)
+
+
 # Chains ------------------------------------------------------------------------
 
 def new_signers_daily(spark: SparkSession, root: str) -> DataFrame:

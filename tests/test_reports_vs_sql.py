@@ -44,6 +44,8 @@ KEYS = {
     "early_senders": ["campaign_id", "wallet"],
     "claim_gas_costs": ["campaign_id", "tx_date"],
     "claim_signers": ["campaign_id", "signed_by"],
+    "campaign_claim_funnel": ["campaign_id", "claim_date"],
+    "leg_wallet_behavior_all_chains": ["campaign_id"],
     "batched_claims": ["campaign_id", "tx_hash"],
     "new_signers_daily": ["chain", "tx_date"],
     "gas_price_spikes": ["chain", "tx_date"],
