@@ -98,3 +98,52 @@ def wallet_flow_rank(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
     ranked = ordered_rank(scores, "graph", "score", "node")
     return ranked.select(F.col("graph").alias("campaign_id"), F.col("node").alias("wallet"),
                          "score", "rank")
+
+
+def destination_hops_value(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
+    """Per campaign and hop distance, where the token's value goes next.
+
+    Wallets are placed at their hop distance from the distributor (as in
+    ``hops_from_distributor``, over [claim_start, observe_end]).  For the
+    wallets at each distance: how many there are, the tokens they received,
+    and the tokens they sent on in the same period, split into sends to a
+    wallet farther out (``sent_outward``), to a wallet at the same or a
+    nearer distance, the distributor included (``sent_inward``), and to a
+    NULL receiver (``sent_to_null``).  Self-transfers are not sends.  Amounts
+    are raw base units.
+
+    Transfers are summed per (campaign, sender, receiver) before the hop
+    table is joined on each end, so a wallet with very many sends costs one
+    row per receiver, combined map-side.
+    """
+    hops = hops_from_distributor(transfers, campaigns)
+    rows = _token_edges(transfers, campaigns, "claim", "observe").filter(
+        F.col("block_timestamp").between(F.col("claim_start"), F.col("observe_end"))
+        & ~F.col("from_address").eqNullSafe(F.col("to_address")))
+    pairs = rows.groupBy("campaign_id", F.col("from_address").alias("src"),
+                         F.col("to_address").alias("dst")).agg(
+        F.sum("raw_amount").cast("decimal(38,0)").alias("_amount"))
+    src_hops = hops.select("campaign_id", F.col("wallet").alias("src"), F.col("hops").alias("_h"))
+    dst_hops = hops.select("campaign_id", F.col("wallet").alias("dst"), F.col("hops").alias("_dh")) \
+        .unionByName(campaigns.dimension.select(
+            "campaign_id", F.col("distributor").alias("dst"), F.lit(0).cast(IntegerType()).alias("_dh")))
+    flows = pairs.join(src_hops, ["campaign_id", "src"]) \
+        .join(dst_hops, ["campaign_id", "dst"], "left")
+    zero = F.lit(0).cast("decimal(38,0)")
+
+    def part(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_amount"))), zero).cast("decimal(38,0)")
+
+    sent = flows.groupBy("campaign_id", F.col("_h").alias("hops")).agg(
+        part(F.lit(True)).alias("sent_tokens"),
+        part(F.col("_dh") > F.col("_h")).alias("sent_outward"),
+        part(F.col("_dh") <= F.col("_h")).alias("sent_inward"),
+        part(F.col("dst").isNull()).alias("sent_to_null"),
+    )
+    placed = hops.groupBy("campaign_id", "hops").agg(
+        F.count(F.lit(1)).alias("wallets"),
+        F.sum("received_tokens").cast("decimal(38,0)").alias("received_tokens"))
+    return placed.join(sent, ["campaign_id", "hops"], "left").select(
+        "campaign_id", "hops", "wallets", "received_tokens",
+        *[F.coalesce(c, zero).alias(c)
+          for c in ("sent_tokens", "sent_outward", "sent_inward", "sent_to_null")])

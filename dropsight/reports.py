@@ -525,6 +525,11 @@ def hops_from_distributor(spark: SparkSession, root: str) -> DataFrame:
     return graph_reports.hops_from_distributor(w.transfers, w.campaigns)
 
 
+def destination_hops_value(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return graph_reports.destination_hops_value(w.transfers, w.campaigns)
+
+
 def wallet_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     return graph_reports.wallet_flow_rank(w.transfers, w.campaigns)

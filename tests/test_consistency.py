@@ -147,6 +147,55 @@ def test_hops_equal_breadth_first_search(spark, small):
     assert got == expected
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_destination_hops_value_equals_brute_force(spark, test_data, scale):
+    root = f"{test_data}/{scale}"
+    got = {(r["campaign_id"], r["hops"]): tuple(r)[2:]
+           for r in reports.destination_hops_value(spark, root).collect()}
+    w = reports.Workspace(spark, root)
+    camps = {r["campaign_id"]: r for r in w.campaigns.frame.collect()}
+    trans = w.transfers.collect()
+    expected = {}
+    for cid, c in camps.items():
+        window = [t for t in trans
+                  if t["chain"] == c["chain"] and t["contract_address"] == c["token"]
+                  and c["claim_start"] <= t["block_timestamp"] <= c["observe_end"]]
+        adj = defaultdict(set)
+        for t in window:
+            if t["to_address"] is not None:
+                adj[t["from_address"]].add(t["to_address"])
+        seen = {c["distributor"]: 0}
+        queue = deque([c["distributor"]])
+        while queue:
+            u = queue.popleft()
+            for v in adj[u]:
+                if v not in seen:
+                    seen[v] = seen[u] + 1
+                    queue.append(v)
+        per_hop = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+        for node, h in seen.items():
+            if node != c["distributor"]:
+                per_hop[h][0] += 1
+        for t in window:
+            to, src = t["to_address"], t["from_address"]
+            if to is not None and to in seen and to != c["distributor"]:
+                per_hop[seen[to]][1] += t["raw_amount"]
+            if src == to or src == c["distributor"] or src not in seen:
+                continue
+            h, amount = seen[src], t["raw_amount"]
+            per_hop[h][2] += amount
+            if to is None:
+                per_hop[h][5] += amount
+            elif seen[to] > h:
+                per_hop[h][3] += amount
+            else:
+                per_hop[h][4] += amount
+        for h, v in per_hop.items():
+            expected[(cid, h)] = tuple(v)
+    assert got == expected
+    assert any(v[2] > 0 for v in expected.values())
+
+
 def test_pagerank_sums_to_one_and_ranks_are_a_permutation(spark, small):
     out = reports.wallet_flow_rank(spark, small).collect()
     by = defaultdict(list)
