@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType
 from dropsight.campaigns import CampaignSet
 from dropsight.operators.cohort import campaign_token_rows, direct_positions
 from dropsight.operators.graph import connected_components, hops_from, pagerank
+from dropsight.sources.storage import ensure_checkpoint_dir
 
 
 def cohort_transfer_clusters(transfers: DataFrame, campaigns: CampaignSet,
@@ -67,24 +68,34 @@ def hops_from_distributor(transfers: DataFrame, campaigns: CampaignSet) -> DataF
             F.coalesce("received_tokens", F.lit(0).cast("decimal(38,0)")).alias("received_tokens"))
 
 
-def ordered_rank(df: DataFrame, group: str, score: str, tie: str, buckets: int = 1024) -> DataFrame:
+def ordered_rank(df: DataFrame, group: str, score: str, tie: str,
+                 partitions: int | None = None) -> DataFrame:
     """Rank rows per group by ``score`` descending, then ``tie`` ascending (1 = first).
 
-    Rows are cut into score ranges by approximate quantiles, the ranges are
-    counted and prefix-summed (a few rows per group), and rows are numbered
-    only within their range, so no task has to sort a whole group.
+    ``tie`` must be unique within a group.  Rows are range-partitioned on
+    (group, score descending, tie) and sorted within each partition; since
+    the sort key is unique, the sampled range bounds can split even a long
+    run of equal scores.  The sorted rows are checkpointed, which fixes the
+    bounds and row numbers once.  A row's rank is its position among its
+    group's rows in its partition plus the number of its group's rows in
+    earlier partitions; only one count per (group, partition) is summed, so
+    no task holds a whole group.
     """
-    cuts = df.groupBy(group).agg(F.percentile_approx(
-        score, [i / buckets for i in range(1, buckets)], 10_000).alias("_cuts"))
-    tagged = df.join(cuts, group).withColumn(
-        "_b", F.size(F.filter("_cuts", lambda c: c > F.col(score)))).drop("_cuts")
-    counts = tagged.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    w_b = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_b", F.coalesce(F.sum("_n").over(w_b), F.lit(0)).alias("_off"))
-    w = Window.partitionBy(group, "_b").orderBy(F.col(score).desc(), F.col(tie))
-    ranked = tagged.withColumn("_in", F.row_number().over(w)).join(offsets, [group, "_b"])
-    return ranked.withColumn("rank", (F.col("_off") + F.col("_in")).cast("bigint")) \
-        .drop("_b", "_in", "_off")
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = (F.col(group), F.col(score).desc(), F.col(tie))
+    placed = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+        .withColumn("_pid", F.spark_partition_id()) \
+        .withColumn("_id", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = placed.checkpoint(eager=True)
+    spans = placed.groupBy(group, "_pid").agg(F.min("_id").alias("_first"),
+                                              F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(group, "_pid", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return placed.join(offsets, [group, "_pid"]).withColumn(
+        "rank", (F.col("_off") + F.col("_id") - F.col("_first") + 1).cast("bigint")) \
+        .drop("_pid", "_id", "_first", "_off")
 
 
 def wallet_flow_rank(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dropsight.campaigns import CampaignError, load_campaign_set
 from dropsight.operators.cohort import direct_positions
 from dropsight.plans import curated, ledger
+from dropsight.plans.graph_reports import ordered_rank
 from dropsight.sources.schemas import CAMPAIGNS, CLEAN_TRANSFERS
 
 UNIT = 10 ** 18
@@ -155,3 +156,18 @@ def test_midnight_window_keeps_only_midnight_of_last_day(spark):
             for r in ledger.ledger_activity_share_transfers(t, c).collect()}
     assert rows == {"2024-01-01": (1, 1), "2024-01-02": (4, 6), "2024-01-03": (3, 3),
                     "2024-01-04": (0, 1)}
+
+
+def test_ordered_rank_splits_long_runs_of_equal_scores(spark):
+    # Made-up scores: one group is mostly a single repeated score, one is all
+    # ties, one has a single row; ranks must equal a full sort per group.
+    rows = [("a", f"w{i:05d}", 0.5 if i % 3 else (i * 7919 % 1000) / 1000) for i in range(3000)]
+    rows += [("b", f"v{i:03d}", 1.0) for i in range(200)] + [("c", "only", 0.1)]
+    df = spark.createDataFrame(rows, "graph string, node string, score double")
+    got = {(r["graph"], r["node"]): r["rank"]
+           for r in ordered_rank(df, "graph", "score", "node", partitions=16).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        expected.update({(g, r[1]): i for i, r in enumerate(ordered, 1)})
+    assert got == expected
