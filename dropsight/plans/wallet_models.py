@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dropsight.campaigns import CampaignSet
 from dropsight.functions.numbers import at_least_share
 from dropsight.operators.cohort import campaign_token_rows, direct_positions
+from dropsight.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -109,10 +110,18 @@ def is_test_wallet(wallet: F.Column, share: int = 5) -> F.Column:
 
 def seller_prediction(transfers: DataFrame, transactions: DataFrame, campaigns: CampaignSet,
                       model_path: str | None = None) -> SellerModelResult:
-    """Fit a logistic model on training wallets and score the test wallets."""
+    """Fit a logistic model on training wallets and score the test wallets.
+
+    The features are checkpointed once to the shared checkpoint folder: the
+    scaler, the solver, the test scoring and the evaluation each read them,
+    and each would otherwise repeat the joins over the full transfer and
+    transaction tables.
+    """
     feats = seller_features(transfers, transactions, campaigns) \
         .withColumn("_y", F.col("label").cast("double")) \
         .withColumn("_test", is_test_wallet(F.col("wallet")))
+    ensure_checkpoint_dir(feats.sparkSession)
+    feats = feats.checkpoint(eager=True)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features"),
