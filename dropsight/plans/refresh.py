@@ -94,8 +94,10 @@ def refresh_airdrop_reports(spark: SparkSession, source_root: str, output_root:
     def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
         path = f"{run}/reports/{name}"
-        # Reports are bounded by campaigns x days, so one file each suffices.
-        df.coalesce(1).write.mode("error").parquet(path)
+        # Reports are bounded by campaigns x days, so one file each suffices;
+        # repartition (not coalesce) keeps the report's own last stage parallel
+        # and shuffles only the finished rows into the single writer.
+        df.repartition(1).write.mode("error").parquet(path)
         return name, spark.read.parquet(path).count()
 
     # Independent report jobs are submitted together so Spark can overlap them.

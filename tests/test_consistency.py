@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropsight import reports
+from dropsight.plans import refresh
 from dropsight.sources import clean, ingest
 from dropsight.sources.readers import read_table
 from dropsight.streaming import jobs as streams
@@ -297,3 +298,15 @@ def test_seller_features_ignore_rows_after_the_first_week(spark, small):
     b = rows(cut.join(settled.select("campaign_id", "wallet"), ["campaign_id", "wallet"], "left_semi"),
              cols)
     assert a == b
+
+
+def test_refresh_publishes_the_direct_reports(spark, small, tmp_path):
+    out = str(tmp_path / "dashboards")
+    counts = {r["report"]: r["row_count"]
+              for r in refresh.refresh_airdrop_reports(spark, small, out).collect()}
+    assert len(counts) == 14
+    for name, n in counts.items():
+        published = refresh.published_report(spark, out, name)
+        direct = getattr(reports, name)(spark, small)
+        assert published.count() == n
+        assert rows(published, direct.columns) == rows(direct)
