@@ -123,6 +123,29 @@ def claim_size_histogram(transfers: DataFrame, campaigns: CampaignSet) -> DataFr
         F.count(F.lit(1)).alias("wallets"), F.sum("received").cast(BASE).alias("received"))
 
 
+def retention_by_claim_size(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
+    """Per campaign and decade bucket of tokens received: sold and kept wallets.
+
+    Buckets are those of ``claim_size_histogram`` (NULL for a zero receipt);
+    sold and kept are the wallet behaviour classes.  Receipts and capped sends
+    are summed in base units, so large and small recipients can be compared
+    by how many of them sold and how much of their tokens left.
+    """
+    members = classify_positions(cohort(transfers, campaigns), campaigns)
+    digits = F.length(F.col("received").cast("string"))
+    bucket = F.when(F.col("received") > 0, digits - 1 - F.col("decimals")).cast(IntegerType())
+    out = members.groupBy("campaign_id", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("wallets"),
+        F.count_if(F.col("is_sold")).alias("sold_wallets"),
+        F.count_if(F.col("is_kept")).alias("kept_wallets"),
+        F.sum("received").cast(BASE).alias("received"),
+        F.sum("sent_capped").cast(BASE).alias("sent_capped"))
+    return out.select(
+        "campaign_id", "bucket", "wallets", "sold_wallets", "kept_wallets", "received",
+        "sent_capped", pct("sold_wallets", "wallets").alias("pct_sold"),
+        pct("kept_wallets", "wallets").alias("pct_kept"))
+
+
 def hourly_claims(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
     """Per campaign and claim-period hour (zero-filled): claims, recipients, amount, cumulative."""
     rows = campaign_token_rows(transfers, campaigns, "block_timestamp", "claim")

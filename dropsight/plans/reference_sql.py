@@ -27,6 +27,7 @@ _HELPERS: dict[str, tuple[str, ...]] = {
     "time_to_first_sale": ("direct_positions",),
     "retention_curve": ("direct_positions",),
     "claim_size_histogram": ("direct_positions",),
+    "retention_by_claim_size": ("direct_positions",),
     "hourly_claims": ("direct_positions",),
     "cohort_net_balances": ("direct_positions",),
     "top_recipients": ("direct_positions",),

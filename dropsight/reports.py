@@ -213,6 +213,11 @@ def claim_size_histogram(spark: SparkSession, root: str) -> DataFrame:
     return cohort_reports.claim_size_histogram(w.transfers, w.campaigns)
 
 
+def retention_by_claim_size(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.retention_by_claim_size(w.transfers, w.campaigns)
+
+
 def hourly_claims(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     return cohort_reports.hourly_claims(w.transfers, w.campaigns)

@@ -34,6 +34,7 @@ KEYS = {
     "time_to_first_sale": ["campaign_id", "wallet"],
     "retention_curve": ["campaign_id", "day"],
     "claim_size_histogram": ["campaign_id", "bucket"],
+    "retention_by_claim_size": ["campaign_id", "bucket"],
     "hourly_claims": ["campaign_id", "hour"],
     "cohort_net_balances": ["campaign_id", "wallet"],
     "top_recipients": ["campaign_id", "rank"],
