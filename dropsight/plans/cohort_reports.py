@@ -295,6 +295,52 @@ def daily_sell_pressure(transfers: DataFrame, quotes: DataFrame,
     )
 
 
+def hourly_sell_price_impact(transfers: DataFrame, quotes: DataFrame,
+                             campaigns: CampaignSet) -> DataFrame:
+    """Per campaign and observation hour (filled): recipients' sends beside the price move.
+
+    ``raw_sent`` and ``senders`` cover sends of the token by claim recipients
+    inside [observe_start, observe_end]; ``mean_price`` is the mean of the
+    campaign feed's quotes in the hour and ``next_mean_price`` that of the
+    following hour (which may lie just past observe_end); ``price_change`` is
+    next over current minus one, NULL when either mean is missing or the
+    current one is zero.  Sends are reduced per (wallet, hour) before the
+    cohort semi-join, and quotes per hour before they meet the calendar.
+    """
+    dim = campaigns.dimension
+    hour = F.date_trunc("hour", "block_timestamp")
+    members = cohort(transfers, campaigns).select("campaign_id", "wallet")
+    sent = observed_sends(transfers, campaigns).groupBy(
+        "campaign_id", F.col("from_address").alias("wallet"), hour.alias("hour")).agg(
+        F.sum("raw_amount").alias("_sent")) \
+        .join(members, ["campaign_id", "wallet"], "left_semi") \
+        .groupBy("campaign_id", "hour").agg(F.sum("_sent").alias("raw_sent"),
+                                            F.count(F.lit(1)).alias("senders"))
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    feed = campaign_token_rows(quotes, campaigns, "minute", "observe", token_col="token",
+                               pad_days=1)
+    feed = feed.filter(F.col("minute").between(
+        F.date_trunc("hour", "observe_start"),
+        F.date_trunc("hour", "observe_end") + F.expr("INTERVAL 2 HOURS") - F.expr("INTERVAL 1 MINUTE"))) \
+        .groupBy("campaign_id", F.date_trunc("hour", "minute").alias("hour")) \
+        .agg(F.avg("price").alias("mean_price"))
+    following = feed.select("campaign_id", (F.col("hour") - one_hour).alias("hour"),
+                            F.col("mean_price").alias("next_mean_price"))
+    calendar = dim.select("campaign_id", F.explode(F.sequence(
+        F.date_trunc("hour", "observe_start"), F.date_trunc("hour", "observe_end"),
+        one_hour)).alias("hour"))
+    grid = calendar.join(sent, ["campaign_id", "hour"], "left") \
+        .join(feed, ["campaign_id", "hour"], "left") \
+        .join(following, ["campaign_id", "hour"], "left")
+    change = F.try_divide(F.col("next_mean_price"), F.col("mean_price")) - F.lit(1.0)
+    return grid.select(
+        "campaign_id", "hour",
+        F.coalesce("raw_sent", F.lit(0).cast(BASE)).cast(BASE).alias("raw_sent"),
+        F.coalesce("senders", F.lit(0).cast("bigint")).alias("senders"),
+        "mean_price", "next_mean_price",
+        F.when(F.col("mean_price") != 0, change).alias("price_change"))
+
+
 def recipient_send_sessions(transfers: DataFrame, campaigns: CampaignSet,
                             quiet_minutes: int = 30) -> DataFrame:
     """Per recipient, bursts of sends separated by more than ``quiet_minutes``.

@@ -34,6 +34,7 @@ _HELPERS: dict[str, tuple[str, ...]] = {
     "outflow_destinations": ("direct_positions",),
     "cohort_destinations_topk": ("direct_positions",),
     "daily_sell_pressure": ("direct_positions",),
+    "hourly_sell_price_impact": ("direct_positions",),
     "recipient_send_sessions": ("direct_positions",),
     "early_senders": ("direct_positions",),
     "claim_anomalies": ("direct_positions",),

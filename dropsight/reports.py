@@ -248,6 +248,11 @@ def daily_sell_pressure(spark: SparkSession, root: str) -> DataFrame:
     return cohort_reports.daily_sell_pressure(w.transfers, w.quotes, w.campaigns)
 
 
+def hourly_sell_price_impact(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return cohort_reports.hourly_sell_price_impact(w.transfers, w.quotes, w.campaigns)
+
+
 def recipient_send_sessions(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     return cohort_reports.recipient_send_sessions(w.transfers, w.campaigns)

@@ -41,6 +41,7 @@ KEYS = {
     "outflow_destinations": ["campaign_id", "destination"],
     "cohort_destinations_topk": ["campaign_id", "rank"],
     "daily_sell_pressure": ["campaign_id", "day"],
+    "hourly_sell_price_impact": ["campaign_id", "hour"],
     "recipient_send_sessions": ["campaign_id", "wallet", "session_no"],
     "early_senders": ["campaign_id", "wallet"],
     "claim_gas_costs": ["campaign_id", "tx_date"],
