@@ -212,32 +212,58 @@ def price_jumps(quotes: DataFrame, threshold: float = 0.2) -> DataFrame:
         "chain", "token", "minute", "prev_minute", "prev_price", "price", change.alias("change"))
 
 
+ALERT_FIELDS = (("minute", "timestamp"), ("prev_minute", "timestamp"), ("prev_price", "double"),
+                ("price", "double"), ("change", "double"))
+
+
 def stream_price_jumps(spark: SparkSession, source: str, folder: str,
                        threshold: float = 0.2) -> DataFrame:
     """Alerts on feed minutes whose price jumps from the previous quoted minute.
 
-    Each batch's quotes are stored under their batch id (a replay rewrites
-    the same folder), and the alerts of the tokens the batch touched are
-    recomputed from the batch's first day on; output partitions are (chain,
-    token, day), so other tokens' alerts are never rewritten.
+    Each batch's quotes are stored under their batch id, partitioned by day,
+    beside a small index of the (chain, token, day) triples it holds (a
+    replay rewrites the same folders).  The alerts of the tokens the batch
+    touched are recomputed from the batch's first day on: the previous quote
+    of that day's first minute lies on the token's last indexed day before
+    it, so only quotes from that day on are read, and the output partitions
+    are (chain, token, day), so other tokens' alerts are never rewritten.
     """
     ensure_checkpoint_dir(spark)
-    store, out = f"{folder}/quotes", f"{folder}/alerts"
+    store, index, out = f"{folder}/quotes", f"{folder}/days", f"{folder}/alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         quotes = clean.feed_quotes(batch).withColumn("day", F.to_date("minute"))
-        quotes.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        touched = quotes.select("chain", "token").distinct()
+        quotes.write.mode("overwrite").partitionBy("day").parquet(f"{store}/batch={batch_id}")
+        quotes.select("chain", "token", "day").distinct() \
+            .write.mode("overwrite").parquet(f"{index}/batch={batch_id}")
         first_day = quotes.groupBy("chain", "token").agg(F.min("day").alias("_from"))
-        history = spark.read.parquet(store).join(touched, ["chain", "token"], "left_semi")
+        earlier = spark.read.parquet(index).drop("batch").join(first_day, ["chain", "token"]) \
+            .filter(F.col("day") < F.col("_from")).groupBy("chain", "token") \
+            .agg(F.max("day").alias("_seed"))
+        bounds = first_day.join(earlier, ["chain", "token"], "left").select(
+            "chain", "token", "_from", F.coalesce("_seed", "_from").alias("_read_from"))
+        lowest = bounds.agg(F.min("_read_from")).collect()[0][0]
+        if lowest is None:
+            return
+        # The literal bound prunes day partitions; the join keeps each token's own bound.
+        history = spark.read.parquet(store).filter(F.col("day") >= F.lit(lowest)) \
+            .join(bounds, ["chain", "token"]).filter(F.col("day") >= F.col("_read_from"))
         alerts = price_jumps(history, threshold).withColumn("day", F.to_date("minute")) \
-            .join(first_day, ["chain", "token"]).filter(F.col("day") >= F.col("_from")).drop("_from")
-        _overwrite_partitions(alerts, out, ("chain", "token", "day"))
+            .join(bounds.select("chain", "token", "_from"), ["chain", "token"]) \
+            .filter(F.col("day") >= F.col("_from")).drop("_from")
+        # One marker row per recomputed quote day, so a day whose alerts a late
+        # quote removed is still rewritten (dynamic overwrite replaces only
+        # partitions that receive rows); readers skip the markers.
+        markers = history.filter(F.col("day") >= F.col("_from")) \
+            .select("chain", "token", "day").distinct().select(
+                "chain", "token", *[F.lit(None).cast(t).alias(c) for c, t in ALERT_FIELDS], "day")
+        _overwrite_partitions(alerts.select("chain", "token", *[c for c, _ in ALERT_FIELDS], "day")
+                              .unionByName(markers), out, ("chain", "token", "day"))
 
     run_available(file_stream(spark, source, TOKEN_PRICES), handle, f"{folder}/checkpoint")
     if not path_exists(spark, out):
         return spark.createDataFrame([], "chain string, token string, minute timestamp, "
                                          "prev_minute timestamp, prev_price double, price double, "
                                          "change double")
-    return spark.read.parquet(out).select("chain", "token", "minute", "prev_minute", "prev_price",
-                                          "price", "change")
+    return spark.read.parquet(out).filter(F.col("minute").isNotNull()).select(
+        "chain", "token", "minute", "prev_minute", "prev_price", "price", "change")

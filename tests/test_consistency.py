@@ -209,6 +209,26 @@ def test_pagerank_sums_to_one_and_ranks_are_a_permutation(spark, small):
         assert [r["rank"] for r in ordered] == list(range(1, len(items) + 1))
 
 
+def test_stream_price_jumps_over_late_and_repeated_batches(spark, small, tmp_path):
+    raw = read_table(spark, small, "token_prices")
+    src = tmp_path / "feed"
+    cut_lo, cut_hi = raw.select(F.percentile_approx("minute", [0.4, 0.7])).collect()[0][0]
+    middle = (F.col("minute") >= F.lit(cut_lo)) & (F.col("minute") < F.lit(cut_hi))
+    # Quotes arrive out of order: the middle of the feed loads last, and the
+    # whole feed is then loaded again, so every minute gets a repeated quote.
+    raw.filter(~middle).write.parquet(str(src / "part1"))
+    folder = str(tmp_path / "job")
+    streams.stream_price_jumps(spark, str(src / "*"), folder)
+    raw.filter(middle).write.parquet(str(src / "part2"))
+    raw.write.parquet(str(src / "part3"))
+    got = rows(streams.stream_price_jumps(spark, str(src / "*"), folder),
+               ["chain", "token", "minute", "prev_minute"])
+    expected = rows(streams.price_jumps(clean.feed_quotes(raw.unionByName(raw))),
+                    ["chain", "token", "minute", "prev_minute"])
+    assert got == expected
+    assert len(expected) > 0
+
+
 def test_stream_price_jumps_match_a_direct_scan(spark, small):
     got = rows(reports.stream_price_jumps(spark, small), ["chain", "token", "minute", "prev_minute"])
     con = duckdb.connect()
