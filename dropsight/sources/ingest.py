@@ -103,47 +103,55 @@ def read_clean_transfers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, table: str, fresh: DataFrame, key: tuple[str, ...],
-                  order: list, partitions: tuple[str, ...] = PARTITIONS) -> None:
+                  order: list, partitions: tuple[str, ...] = PARTITIONS) -> DataFrame:
     """Upsert clean rows into the partitioned table at ``table``, latest version per key.
 
     Only partitions that receive a row, or hold a row it replaces, are
-    rewritten (dynamic partition overwrite).  The merged rows are first
-    checkpointed to the shared checkpoint folder, so the partitions being
-    replaced are no longer being read.  Replaying the same rows changes
-    nothing, which makes the upsert safe to retry.
+    rewritten (dynamic partition overwrite).  The merged rows and the list of
+    affected partitions are first checkpointed to the shared checkpoint
+    folder, so the partitions being replaced are no longer being read.
+    Replaying the same rows changes nothing, which makes the upsert safe to
+    retry.  Returns the affected partitions (one row each), so callers can
+    recompute what depends on them, including partitions a reload emptied.
     """
     ensure_checkpoint_dir(spark)
     columns = fresh.columns
     if not path_exists(spark, table):
+        affected = fresh.select(*partitions).distinct().checkpoint(eager=True)
         write_partitioned(fresh, table, partitions)
-        return
+        return affected
     base = spark.read.schema(fresh.schema).parquet(table).select(*columns)
     keys = fresh.select(*key).distinct()
     replaced = base.select(*key, *partitions).join(keys, list(key), "left_semi")
-    affected = fresh.select(*partitions).unionByName(replaced.select(*partitions)).distinct()
+    affected = fresh.select(*partitions).unionByName(replaced.select(*partitions)).distinct() \
+        .checkpoint(eager=True)
     current = base.join(affected, list(partitions), "left_semi").select(*columns)
     merged = clean.latest_per_key(current.unionByName(fresh), key, order).checkpoint(eager=True)
     (merged.hint("rebalance", *partitions).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
      .option("compression", "zstd").parquet(table))
+    return affected
 
 
-def merge_transfer_updates(spark: SparkSession, table: str, updates: DataFrame) -> None:
+def merge_transfer_updates(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
     """Upsert raw curated transfer rows into the clean transfer table at ``table``.
 
     New keys are inserted and a stored row is replaced when the update was
     loaded later (ties: larger amount_usd); older or equal updates and
     verbatim repeats change nothing.  Only the affected (chain, block_date)
-    partitions are rewritten.
+    partitions are rewritten, and returned.
     """
     fresh = clean.clean_transfers(updates).select(*CLEAN_TRANSFERS.fieldNames())
-    upsert_latest(spark, table, fresh, clean.TRANSFER_KEY, clean.transfer_version_order())
+    return upsert_latest(spark, table, fresh, clean.TRANSFER_KEY, clean.transfer_version_order())
 
 
-def merge_transaction_updates(spark: SparkSession, table: str, updates: DataFrame) -> None:
-    """Upsert raw curated transaction rows into the clean transaction table at ``table``."""
+def merge_transaction_updates(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
+    """Upsert raw curated transaction rows into the clean transaction table at ``table``.
+
+    Returns the rewritten (chain, block_date) partitions.
+    """
     fresh = clean.clean_transactions(updates)
-    upsert_latest(spark, table, fresh, clean.TRANSACTION_KEY, clean.transaction_version_order())
+    return upsert_latest(spark, table, fresh, clean.TRANSACTION_KEY, clean.transaction_version_order())
 
 
 def load_days(raw: DataFrame) -> DataFrame:

@@ -52,6 +52,19 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
+def _with_markers(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    """``rows`` plus one all-NULL marker row per partition in ``partitions``.
+
+    Dynamic overwrite replaces only partitions that receive rows; the markers
+    make every recomputed partition receive one, so a partition whose rows
+    all moved away is emptied.  Readers skip the markers.
+    """
+    keys = partitions.columns
+    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
+            if f.name not in keys]
+    return rows.unionByName(partitions.select(*keys, *fill))
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partitions: tuple[str, ...]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
@@ -86,8 +99,8 @@ def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSe
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _campaign_rows(batch, campaigns)
-        days = clean.normalize_transfers(rows).select("chain", "block_date").distinct()
-        merge_transfer_updates(spark, state, rows)
+        # Days the batch writes to or moves a reloaded transfer away from.
+        days = merge_transfer_updates(spark, state, rows)
         if not path_exists(spark, state):
             return
         current = spark.read.parquet(state).join(days, ["chain", "block_date"], "left_semi")
@@ -100,13 +113,14 @@ def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSe
         hourly = claims.groupBy("campaign_id", "chain", "block_date",
                                 F.date_trunc("hour", "block_timestamp").alias("hour")).agg(
             F.count(F.lit(1)).alias("claims"), F.sum("raw_amount").cast(BASE).alias("raw_claimed"))
-        _overwrite_partitions(hourly, out, ("chain", "block_date"))
+        _overwrite_partitions(_with_markers(hourly, days), out, ("chain", "block_date"))
 
     run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
     if not path_exists(spark, out):
         return spark.createDataFrame([], "campaign_id string, hour timestamp, claims bigint, "
                                          "raw_claimed decimal(38,0)")
-    return spark.read.parquet(out).select("campaign_id", "hour", "claims", "raw_claimed")
+    return spark.read.parquet(out).filter(F.col("hour").isNotNull()) \
+        .select("campaign_id", "hour", "claims", "raw_claimed")
 
 
 def position_entries(transfers: DataFrame, campaigns: CampaignSet, buckets: int) -> DataFrame:
@@ -152,8 +166,8 @@ def stream_wallet_positions(spark: SparkSession, source: str, campaigns: Campaig
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = position_entries(clean.clean_transfers(_campaign_rows(batch, campaigns)),
                                  campaigns, buckets)
-        touched = fresh.select(*parts).distinct()
-        upsert_latest(spark, entries_path, fresh, ENTRY_KEY, order, parts)
+        # Buckets the batch writes to or moves a reloaded entry away from.
+        touched = upsert_latest(spark, entries_path, fresh, ENTRY_KEY, order, parts)
         entries = spark.read.parquet(entries_path).join(touched, list(parts), "left_semi")
         pos = entries.groupBy("campaign_id", "bucket", "wallet").agg(
             F.sum("claimed").cast(BASE).alias("received"), F.sum("sent").cast(BASE).alias("sent"),
@@ -163,15 +177,15 @@ def stream_wallet_positions(spark: SparkSession, source: str, campaigns: Campaig
             F.least("sent", "received").alias("sent_capped"),
             at_least_share("sent", "received", "sold_at").alias("is_sold"),
             at_most_share("sent", "received", "kept_at").alias("is_kept"))
-        _overwrite_partitions(pos, out, parts)
+        _overwrite_partitions(_with_markers(pos, touched), out, parts)
 
     run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
     if not path_exists(spark, out):
         return spark.createDataFrame([], "campaign_id string, wallet string, received decimal(38,0), "
                                          "sent decimal(38,0), sent_capped decimal(38,0), "
                                          "is_sold boolean, is_kept boolean")
-    return spark.read.parquet(out).select("campaign_id", "wallet", "received", "sent",
-                                          "sent_capped", "is_sold", "is_kept")
+    return spark.read.parquet(out).filter(F.col("wallet").isNotNull()).select(
+        "campaign_id", "wallet", "received", "sent", "sent_capped", "is_sold", "is_kept")
 
 
 # Transactions ------------------------------------------------------------------
@@ -183,8 +197,8 @@ def stream_gas_windows(spark: SparkSession, source: str, folder: str,
     state, out = f"{folder}/state", f"{folder}/windows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = clean.normalize_transactions(batch).select("chain", "block_date").distinct()
-        merge_transaction_updates(spark, state, batch)
+        # Days the batch writes to or moves a reloaded transaction away from.
+        days = merge_transaction_updates(spark, state, batch)
         current = spark.read.parquet(state).join(days, ["chain", "block_date"], "left_semi")
         win = F.window("block_timestamp", f"{minutes} minutes")
         agg = current.groupBy("chain", "block_date", win.alias("w")).agg(
@@ -192,13 +206,13 @@ def stream_gas_windows(spark: SparkSession, source: str, folder: str,
             (F.sum(F.col("gas_used").cast("decimal(20,0)") * F.col("effective_gas_price"))
              .cast("double") / F.lit(1e18)).alias("fee_eth"),
             F.count_distinct("from_address").alias("signers"))
-        _overwrite_partitions(agg.select("chain", "block_date", F.col("w.start").alias("window_start"),
-                                         F.col("w.end").alias("window_end"), "tx_count", "fee_eth",
-                                         "signers"), out, ("chain", "block_date"))
+        windows = agg.select("chain", "block_date", F.col("w.start").alias("window_start"),
+                             F.col("w.end").alias("window_end"), "tx_count", "fee_eth", "signers")
+        _overwrite_partitions(_with_markers(windows, days), out, ("chain", "block_date"))
 
     run_available(file_stream(spark, source, CHAIN_TRANSACTIONS), handle, f"{folder}/checkpoint")
-    return spark.read.parquet(out).select("chain", "window_start", "window_end", "tx_count",
-                                          "fee_eth", "signers")
+    return spark.read.parquet(out).filter(F.col("window_start").isNotNull()).select(
+        "chain", "window_start", "window_end", "tx_count", "fee_eth", "signers")
 
 
 # Price feed --------------------------------------------------------------------

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropsight import reports
-from dropsight.plans import refresh
+from dropsight.plans import cohort_reports, curated, refresh
 from dropsight.sources import clean, ingest
 from dropsight.sources.readers import read_table
 from dropsight.streaming import jobs as streams
@@ -87,6 +87,90 @@ def test_stream_gas_windows_match_a_direct_count(spark, small):
     assert {k: (v["tx_count"], v["signers"]) for k, v in out.items()} == expected
 
 
+def _load_batches(spark, root, table, folder, parts=3):
+    """Write ``table`` as files split by load time, each one a later micro-batch."""
+    raw = read_table(spark, root, table)
+    cuts = raw.select(F.percentile_approx(
+        "inserted_timestamp", [i / parts for i in range(1, parts)])).collect()[0][0]
+    bounds = [None, *cuts, None]
+    for i in range(parts):
+        cond = F.lit(True)
+        if bounds[i] is not None:
+            cond = cond & (F.col("inserted_timestamp") >= F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            cond = cond & (F.col("inserted_timestamp") < F.lit(bounds[i + 1]))
+        raw.filter(cond).write.parquet(f"{folder}/part{i}")
+    return f"{folder}/*"
+
+
+def test_streams_over_load_batches_equal_batch_reports(spark, test_data, tmp_path):
+    # The odd tables hold reloads that move a transfer or a transaction to
+    # another day; loading them later must move the stream results too.
+    root = f"{test_data}/odd"
+    campaigns = reports.Workspace(spark, root).campaigns
+    transfers = _load_batches(spark, root, "token_transfers", str(tmp_path / "tt"))
+    hourly = streams.stream_hourly_claims(spark, transfers, campaigns, str(tmp_path / "hourly"))
+    cols = ["campaign_id", "hour", "claims", "raw_claimed"]
+    expected = reports.hourly_claims(spark, root).filter(F.col("claims") > 0)
+    assert rows(hourly, cols) == rows(expected, cols)
+
+    positions = streams.stream_wallet_positions(spark, transfers, campaigns, str(tmp_path / "pos"))
+    cols = ["campaign_id", "wallet", "received", "sent", "sent_capped", "is_sold", "is_kept"]
+    assert rows(positions, cols) == rows(reports.wallet_positions(spark, root), cols)
+
+    txs = _load_batches(spark, root, "chain_transactions", str(tmp_path / "tx"))
+    windows = streams.stream_gas_windows(spark, txs, str(tmp_path / "gas"))
+    clean_txs = reports.Workspace(spark, root).transactions
+    win = clean_txs.groupBy("chain", F.window("block_timestamp", "10 minutes").start.alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("from_address").alias("s"))
+    assert rows(windows, ["chain", "window_start", "tx_count", "signers"]) == rows(win)
+
+
+def test_streams_follow_a_reload_that_moves_a_row(spark, test_data, tmp_path):
+    root = f"{test_data}/sf0.001"
+    w = reports.Workspace(spark, root)
+    campaigns = w.campaigns
+    raw = read_table(spark, root, "token_transfers")
+    dim = campaigns.frame.select("chain", "token", "distributor").first()
+    claim = raw.filter((F.col("chain") == dim["chain"])
+                       & (F.lower("contract_address") == dim["token"])
+                       & (F.lower("from_address") == dim["distributor"])).orderBy("tx_hash").limit(1)
+    # Made-up reload: the claim loads again a day later, moved to the next day
+    # and to another receiver, so its old day and old wallet must be recomputed.
+    reload = claim.withColumn("block_timestamp", F.col("block_timestamp") + F.expr("INTERVAL 1 DAY")) \
+        .withColumn("to_address", F.lit("0x" + "ab" * 20)) \
+        .withColumn("inserted_timestamp", F.col("inserted_timestamp") + F.expr("INTERVAL 400 DAYS"))
+    src = tmp_path / "tt"
+    raw.write.parquet(str(src / "part1"))
+    hourly_dir, pos_dir = str(tmp_path / "hourly"), str(tmp_path / "pos")
+    streams.stream_hourly_claims(spark, str(src / "*"), campaigns, hourly_dir)
+    streams.stream_wallet_positions(spark, str(src / "*"), campaigns, pos_dir)
+    reload.write.parquet(str(src / "part2"))
+    hourly = streams.stream_hourly_claims(spark, str(src / "*"), campaigns, hourly_dir)
+    positions = streams.stream_wallet_positions(spark, str(src / "*"), campaigns, pos_dir)
+    both = clean.clean_transfers(raw.unionByName(reload))
+    cols = ["campaign_id", "hour", "claims", "raw_claimed"]
+    expected = cohort_reports.hourly_claims(both, campaigns).filter(F.col("claims") > 0)
+    assert rows(hourly, cols) == rows(expected, cols)
+    cols = ["campaign_id", "wallet", "received", "sent", "sent_capped", "is_sold", "is_kept"]
+    assert rows(positions, cols) == rows(curated.wallet_positions(both, campaigns), cols)
+
+    raw_tx = read_table(spark, root, "chain_transactions")
+    one = raw_tx.orderBy("tx_hash").limit(1)
+    # Made-up reload of one transaction, a day later.
+    moved = one.withColumn("block_timestamp", F.col("block_timestamp") + F.expr("INTERVAL 1 DAY")) \
+        .withColumn("inserted_timestamp", F.col("inserted_timestamp") + F.expr("INTERVAL 400 DAYS"))
+    src_tx, gas_dir = tmp_path / "tx", str(tmp_path / "gas")
+    raw_tx.write.parquet(str(src_tx / "part1"))
+    streams.stream_gas_windows(spark, str(src_tx / "*"), gas_dir)
+    moved.write.parquet(str(src_tx / "part2"))
+    windows = streams.stream_gas_windows(spark, str(src_tx / "*"), gas_dir)
+    txs = clean.clean_transactions(raw_tx.unionByName(moved))
+    win = txs.groupBy("chain", F.window("block_timestamp", "10 minutes").start.alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("from_address").alias("s"))
+    assert rows(windows, ["chain", "window_start", "tx_count", "signers"]) == rows(win)
+
+
 def test_approx_daily_signers_within_bounds(spark, test_data):
     root = f"{test_data}/sf0.01"
     got = {(r["chain"], r["day"]): (r["signers"], r["token_senders"])
