@@ -117,9 +117,10 @@ def upsert_latest(spark: SparkSession, table: str, fresh: DataFrame, key: tuple[
     ensure_checkpoint_dir(spark)
     columns = fresh.columns
     if not path_exists(spark, table):
-        affected = fresh.select(*partitions).distinct().checkpoint(eager=True)
         write_partitioned(fresh, table, partitions)
-        return affected
+        return spark.read.parquet(table).select(*partitions).distinct().checkpoint(eager=True)
+    # The batch is cleaned once; the partition list and the merge both read it.
+    fresh = fresh.checkpoint(eager=True)
     base = spark.read.schema(fresh.schema).parquet(table).select(*columns)
     keys = fresh.select(*key).distinct()
     replaced = base.select(*key, *partitions).join(keys, list(key), "left_semi")

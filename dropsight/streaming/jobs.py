@@ -52,17 +52,24 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _with_markers(rows: DataFrame, partitions: DataFrame) -> DataFrame:
-    """``rows`` plus one all-NULL marker row per partition in ``partitions``.
+def _with_markers(rows: DataFrame, partitions: DataFrame, out: str) -> DataFrame:
+    """``rows`` plus an all-NULL marker row per recomputed partition already in ``out``.
 
     Dynamic overwrite replaces only partitions that receive rows; the markers
-    make every recomputed partition receive one, so a partition whose rows
-    all moved away is emptied.  Readers skip the markers.
+    make every recomputed partition that exists receive one, so a partition
+    whose rows all moved away is emptied.  Partitions not yet written need no
+    marker.  The marker list is checkpointed, because ``out`` is about to be
+    overwritten.  Readers skip the markers.
     """
+    spark = rows.sparkSession
     keys = partitions.columns
+    if not path_exists(spark, out):
+        return rows
+    existing = spark.read.parquet(out).select(*keys).distinct()
+    marked = partitions.join(existing, keys, "left_semi").checkpoint(eager=True)
     fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
             if f.name not in keys]
-    return rows.unionByName(partitions.select(*keys, *fill))
+    return rows.unionByName(marked.select(*keys, *fill))
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partitions: tuple[str, ...]) -> None:
@@ -113,7 +120,7 @@ def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSe
         hourly = claims.groupBy("campaign_id", "chain", "block_date",
                                 F.date_trunc("hour", "block_timestamp").alias("hour")).agg(
             F.count(F.lit(1)).alias("claims"), F.sum("raw_amount").cast(BASE).alias("raw_claimed"))
-        _overwrite_partitions(_with_markers(hourly, days), out, ("chain", "block_date"))
+        _overwrite_partitions(_with_markers(hourly, days, out), out, ("chain", "block_date"))
 
     run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
     if not path_exists(spark, out):
@@ -177,7 +184,7 @@ def stream_wallet_positions(spark: SparkSession, source: str, campaigns: Campaig
             F.least("sent", "received").alias("sent_capped"),
             at_least_share("sent", "received", "sold_at").alias("is_sold"),
             at_most_share("sent", "received", "kept_at").alias("is_kept"))
-        _overwrite_partitions(_with_markers(pos, touched), out, parts)
+        _overwrite_partitions(_with_markers(pos, touched, out), out, parts)
 
     run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
     if not path_exists(spark, out):
@@ -208,7 +215,7 @@ def stream_gas_windows(spark: SparkSession, source: str, folder: str,
             F.count_distinct("from_address").alias("signers"))
         windows = agg.select("chain", "block_date", F.col("w.start").alias("window_start"),
                              F.col("w.end").alias("window_end"), "tx_count", "fee_eth", "signers")
-        _overwrite_partitions(_with_markers(windows, days), out, ("chain", "block_date"))
+        _overwrite_partitions(_with_markers(windows, days, out), out, ("chain", "block_date"))
 
     run_available(file_stream(spark, source, CHAIN_TRANSACTIONS), handle, f"{folder}/checkpoint")
     return spark.read.parquet(out).filter(F.col("window_start").isNotNull()).select(
@@ -226,10 +233,6 @@ def price_jumps(quotes: DataFrame, threshold: float = 0.2) -> DataFrame:
         "chain", "token", "minute", "prev_minute", "prev_price", "price", change.alias("change"))
 
 
-ALERT_FIELDS = (("minute", "timestamp"), ("prev_minute", "timestamp"), ("prev_price", "double"),
-                ("price", "double"), ("change", "double"))
-
-
 def stream_price_jumps(spark: SparkSession, source: str, folder: str,
                        threshold: float = 0.2) -> DataFrame:
     """Alerts on feed minutes whose price jumps from the previous quoted minute.
@@ -247,7 +250,8 @@ def stream_price_jumps(spark: SparkSession, source: str, folder: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         quotes = clean.feed_quotes(batch).withColumn("day", F.to_date("minute"))
-        quotes.write.mode("overwrite").partitionBy("day").parquet(f"{store}/batch={batch_id}")
+        quotes.hint("rebalance", "day").write.mode("overwrite").partitionBy("day") \
+            .parquet(f"{store}/batch={batch_id}")
         quotes.select("chain", "token", "day").distinct() \
             .write.mode("overwrite").parquet(f"{index}/batch={batch_id}")
         first_day = quotes.groupBy("chain", "token").agg(F.min("day").alias("_from"))
@@ -265,14 +269,11 @@ def stream_price_jumps(spark: SparkSession, source: str, folder: str,
         alerts = price_jumps(history, threshold).withColumn("day", F.to_date("minute")) \
             .join(bounds.select("chain", "token", "_from"), ["chain", "token"]) \
             .filter(F.col("day") >= F.col("_from")).drop("_from")
-        # One marker row per recomputed quote day, so a day whose alerts a late
-        # quote removed is still rewritten (dynamic overwrite replaces only
-        # partitions that receive rows); readers skip the markers.
-        markers = history.filter(F.col("day") >= F.col("_from")) \
-            .select("chain", "token", "day").distinct().select(
-                "chain", "token", *[F.lit(None).cast(t).alias(c) for c, t in ALERT_FIELDS], "day")
-        _overwrite_partitions(alerts.select("chain", "token", *[c for c, _ in ALERT_FIELDS], "day")
-                              .unionByName(markers), out, ("chain", "token", "day"))
+        # Every recomputed quote day is marked, so a day whose alerts a late
+        # quote removed is still rewritten.
+        days = history.filter(F.col("day") >= F.col("_from")).select("chain", "token", "day") \
+            .distinct()
+        _overwrite_partitions(_with_markers(alerts, days, out), out, ("chain", "token", "day"))
 
     run_available(file_stream(spark, source, TOKEN_PRICES), handle, f"{folder}/checkpoint")
     if not path_exists(spark, out):
