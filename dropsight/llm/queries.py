@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dropsight.llm.bpe import encode_texts
 from dropsight.llm.exact_dedup import exact_duplicates
+from dropsight.llm.line_dedup import without_repeated_lines
 from dropsight.llm.minhash import near_duplicates
 from dropsight.llm.packing import pack_documents
 from dropsight.llm.tables import read_table
@@ -49,3 +50,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80% of their four-word runs."""
     return near_duplicates(read_table(spark, folder, "documents"), size=4)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with lines removed that stand elsewhere, and how many."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return without_repeated_lines(documents)
