@@ -1,8 +1,8 @@
 """Groups of linked rows, found without comparing all pairs of a bucket.
 
-Candidates share a bucket.  First every member is compared with the bucket's
-smallest member, which joins large groups of copies at linear cost.  Only
-members that are still outside the group of that smallest member are then
+Candidates share a bucket.  First every member is compared with one central
+member of the bucket, which joins large groups of copies at linear cost.  Only
+members that are still outside the group of that central member are then
 compared with the rest of the bucket, so no link between different groups is
 lost.
 """
@@ -46,50 +46,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
                        .withColumnRenamed("to", end)
         left = stored(left.where("a <> b").distinct(), "edges")
     if not moves:
-        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        return left.toDF("node", "component")
     labels = moves[0].withColumnRenamed("to", "label")
     for moved in moves[1:]:
         step = moved.select(F.col("node").alias("label"), "to")
         labels = labels.join(step, "label", "left").select(
             "node", F.coalesce("to", "label").alias("label"))
     labels = stored(labels, "labels")
-    smallest = stored(labels.groupBy("label").agg(F.min("node").alias("component")), "smallest")
-    return labels.join(smallest, "label").select("node", "component")
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return stored(labels.join(smallest, "label").select("node", "component"), "groups")
 
 
-def linked_groups(members: DataFrame, near: Near, confirm: Confirm) -> DataFrame:
-    """Components of the links among rows that share a bucket: (node, component).
+def linked_groups(nodes: DataFrame, near: Near, confirm: Confirm) -> DataFrame:
+    """Components of the links among nodes that share a bucket: (node, component).
 
-    ``members`` has (bucket, node, sketch).  ``near`` compares two sketches
-    inside the join and may only turn down pairs that are no links;
-    ``confirm`` gets distinct pairs (a, b) and returns those that are links.
-    Nodes without a link are left out.
+    ``nodes`` is a stored table of (node, buckets, sketch).  ``near`` compares
+    two sketches inside the join and may only turn down pairs that are no
+    links; ``confirm`` gets distinct pairs (a, b) and returns those that are
+    links.  Nodes without a link are left out.
     """
-    members = stored(members, "members")
-    heads = stored(members.groupBy("bucket").agg(
-        F.min(F.struct("node", "sketch")).alias("head"), F.max("node").alias("top"))
-        .where(F.col("head.node") < F.col("top")).select("bucket", "head"), "heads")
-    shared = stored(members.join(heads, "bucket"), "shared")
-    first = stored(confirm(
-        shared.where(F.col("head.node") != F.col("node"))
-        .where(near(F.col("head.sketch"), F.col("sketch")))
-        .select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()), "links")
-    groups = stored(connected_components(first), "groups")
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node")
+    sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
+    shared = stored(members.join(sizes, "bucket"), "shared")
+    # The original of many copies meets more of them than any copy does, so
+    # the node with the most bucket mates makes the best centre.
+    mates = shared.groupBy("node").agg(F.sum("n").alias("mates"))
+    detail = stored(nodes.select("node", "sketch").join(mates, "node"), "mates")
+    shared = stored(shared.select("bucket", "node").join(detail, "node"), "shared")
+    heads = stored(shared.groupBy("bucket").agg(
+        F.max(F.struct("mates", "node", "sketch")).alias("head"))
+        .select("bucket", F.col("head.node").alias("head"), F.col("head.sketch").alias("head_sketch")),
+        "heads")
+    first = confirm(
+        shared.join(heads, "bucket")
+        .where((F.col("head") != F.col("node")) & near(F.col("head_sketch"), F.col("sketch")))
+        .select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct())
+    groups = connected_components(first)
 
-    of_node = groups.withColumnRenamed("component", "own")
-    of_head = groups.select(F.col("node").alias("head_node"), F.col("component").alias("main"))
+    of_head = heads.select("bucket", "head").join(
+        groups.select(F.col("node").alias("head"), F.col("component").alias("main")), "head", "left")
     placed = stored(
-        shared.withColumn("head_node", F.col("head.node")).drop("head")
-        .join(of_node, "node", "left").join(of_head, "head_node", "left")
-        .select("bucket", "node", "sketch", "head_node", F.coalesce("own", "node").alias("own"),
-                F.coalesce("main", "head_node").alias("main")), "placed")
-    outside = placed.where(F.col("own") != F.col("main")).select(
+        shared.drop("mates").join(groups.withColumnRenamed("component", "own"), "node", "left")
+        .join(of_head, "bucket")
+        .select("bucket", "node", "sketch", "head", F.coalesce("own", "node").alias("own"),
+                F.coalesce("main", "head").alias("main")), "placed")
+    outside = placed.where((F.col("own") != F.col("main"))).select(
         "bucket", F.col("node").alias("a"), F.col("sketch").alias("a_sketch"),
         F.col("own").alias("a_own"))
-    # Buckets in which all are in one group need no second look.
-    mixed = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi")
-    rest = outside.join(mixed, "bucket").where(
-        (F.col("a_own") != F.col("own")) & (F.col("node") != F.col("head_node"))
+    rest = outside.join(placed, "bucket").where(
+        (F.col("a_own") != F.col("own")) & (F.col("node") != F.col("head"))
         & ((F.col("own") == F.col("main")) | (F.col("a") < F.col("node")))
         & near(F.col("a_sketch"), F.col("sketch")))
     second = stored(confirm(rest.select(F.least("a", "node").alias("a"),

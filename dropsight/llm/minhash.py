@@ -23,8 +23,8 @@ from dropsight.llm.words import hashed_words, mixed, shingles
 BANDS, ROWS = 32, 5
 PLACES = BANDS * ROWS
 # Of 160 signature bits, sets with similarity 0.8 differ in 16 on average;
-# over 50 different bits are ten standard deviations away.
-MOST_BITS = 50
+# over 36 different bits are more than five standard deviations away.
+MOST_BITS = 36
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SALTS = np.arange(1, PLACES + 1, dtype=np.uint64) * _STEP
 _BLOCK = 2048
@@ -136,9 +136,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     with_words = sketches.where("node is not null and set_key is not null")
     # Documents with equal sets are one node from here on.
     same = stored(with_words.groupBy("set_key").agg(F.min("node").alias("head")), "same_sets")
-    nodes = with_words.join(same.select(F.col("head").alias("node"), "set_key"),
-                            ["node", "set_key"], "left_semi").dropDuplicates(["node"])
-    members = nodes.select(F.explode("bands").alias("bucket"), "node", "sketch")
+    nodes = stored(with_words.join(same.select(F.col("head").alias("node"), "set_key"),
+                                   ["node", "set_key"], "left_semi")
+                   .select("node", F.col("bands").alias("buckets"), "sketch"), "nodes")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
@@ -151,7 +151,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
                 .join(sets.select(F.col("node").alias("b"), F.col("items").alias("b_items")), "b")
                 .where(common * 100 >= (total - common) * percent).select("a", "b"))
 
-    groups = linked_groups(members, _few_bits_differ, confirm)
+    groups = linked_groups(nodes, _few_bits_differ, confirm)
     heads = same.join(groups.withColumnRenamed("node", "head"), "head", "left").select(
         "set_key", F.coalesce("component", "head").alias("component"))
     component = F.coalesce("component", "node")

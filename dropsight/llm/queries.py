@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from dropsight.llm.bpe import encode_texts
 from dropsight.llm.exact_dedup import exact_duplicates
 from dropsight.llm.line_dedup import without_repeated_lines
+from dropsight.llm.main_text import main_texts
 from dropsight.llm.minhash import near_duplicates
 from dropsight.llm.packing import pack_documents
+from dropsight.llm.quality import quality_scores
 from dropsight.llm.tables import read_table
+from dropsight.llm.toxicity import toxicity_scores
+from dropsight.llm.vector_links import linked_vectors
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,3 +60,26 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document with lines removed that stand elsewhere, and how many."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return without_repeated_lines(documents)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return quality_scores(read_table(spark, folder, "documents"),
+                          read_table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and toxic spans of every document."""
+    return toxicity_scores(read_table(spark, folder, "documents"),
+                           read_table(spark, folder, "labels"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-equal embeddings of one label: links, group and the one that stays."""
+    return linked_vectors(read_table(spark, folder, "embeddings"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = main_texts(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
