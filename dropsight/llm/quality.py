@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropsight.llm.folds import held_out, training_rows
@@ -94,29 +94,34 @@ def fit_neighbours(rows: DataFrame, dimensions: int = 48, voters: int = 15) -> N
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> DataFrame:
-    """Score every document: doc_id, held_out, score (0 to 1), predicted (score >= 0.5).
+def quality_score(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> Column:
+    """The score (0 to 1) of the ``text`` column, learned from ``docs`` and ``labels``.
 
-    ``labels`` has (doc_id, quality); at most ``sample`` labelled rows outside
-    the held-out third are learned from, half of each class.  Only the text is
-    scored.  Null texts count as empty and are scored like them; null and
-    repeated ids are returned as they are; without any usable label every score
-    is 0.5; an empty table gives no rows; other columns are ignored.
+    At most ``sample`` labelled rows outside the held-out third are learned
+    from, half of each class.  Null texts count as empty.
     """
     model = fit_neighbours(training_rows(docs, labels, "quality", sample))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                scores = (np.full(part.num_rows, 0.5) if shared.value is None
-                          else shared.value.score(text_terms(part.column("text"))))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(scores.astype(np.float64))],
-                    names=["doc_id", "score"])
-
-    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id long, score double")
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        if shared.value is None:
+            return pa.array(np.full(len(texts), 0.5))
+        parts = [shared.value.score(text_terms(texts.slice(at, 1000)))
+                 for at in range(0, len(texts), 1000)]
+        return pa.array(np.concatenate(parts or [np.zeros(0)]).astype(np.float64))
+
+    return score(F.col("text"))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> DataFrame:
+    """Score every document: doc_id, held_out, score (0 to 1), predicted (score >= 0.5).
+
+    ``labels`` has (doc_id, quality).  Only the text is scored.  Null texts
+    count as empty and are scored like them; null and repeated ids are returned
+    as they are; without any usable label every score is 0.5; an empty table
+    gives no rows; other columns are ignored.
+    """
+    scored = docs.select("doc_id", quality_score(docs, labels, sample).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

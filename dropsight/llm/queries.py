@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dropsight.llm.bpe import encode_texts
 from dropsight.llm.exact_dedup import exact_duplicates
+from dropsight.llm.language import identify_languages, page_evidence
 from dropsight.llm.line_dedup import without_repeated_lines
 from dropsight.llm.main_text import main_texts
 from dropsight.llm.minhash import near_duplicates
@@ -83,3 +84,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     texts = main_texts(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page from its text, markup, address and host."""
+    found = identify_languages(page_evidence(read_table(spark, folder, "pages")))
+    return found.withColumnRenamed("id", "page_id")
