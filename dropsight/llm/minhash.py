@@ -9,7 +9,7 @@ still improve, after very few steps when it has many shingles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +71,7 @@ def _row_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def shingle_sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Set size, key of the whole set, band keys and a 160-bit sketch of each document."""
+    """Set size, key of the whole set, band keys and a sketch (160 bits and the size) of each document."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, bands, bits = [], [], [], []
@@ -87,7 +87,7 @@ def shingle_sketches(docs: DataFrame, size: int) -> DataFrame:
                 bands.append(_band_keys(signature).view(np.int64))
                 padded = np.zeros(192, dtype=np.uint8)
                 padded[:PLACES] = mixed(signature) & np.uint64(1)
-                bits.append(np.packbits(padded).view(np.int64))
+                bits.append(np.append(np.packbits(padded).view(np.int64), len(found)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
@@ -111,8 +111,12 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sets, "node long, items array<long>")
 
 
-def _few_bits_differ(a: Column, b: Column) -> Column:
-    return sum(F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(3)) <= MOST_BITS
+def _may_be_near(percent: int) -> Callable[[Column, Column], Column]:
+    """Few sketch bits differ, and neither set is too large for the other."""
+    def near(a: Column, b: Column) -> Column:
+        bits = sum(F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(3))
+        return (F.least(a[3], b[3]) * 100 >= F.greatest(a[3], b[3]) * percent) & (bits <= MOST_BITS)
+    return near
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -151,7 +155,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
                 .join(sets.select(F.col("node").alias("b"), F.col("items").alias("b_items")), "b")
                 .where(common * 100 >= (total - common) * percent).select("a", "b"))
 
-    groups = linked_groups(nodes, _few_bits_differ, confirm)
+    groups = linked_groups(nodes, _may_be_near(percent), confirm)
     heads = same.join(groups.withColumnRenamed("node", "head"), "head", "left").select(
         "set_key", F.coalesce("component", "head").alias("component"))
     component = F.coalesce("component", "node")
