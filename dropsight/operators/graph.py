@@ -10,6 +10,8 @@ campaign), so all campaigns iterate together.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +23,20 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of an undirected graph by min-label propagation.
 
     ``edges`` has graph, src, dst.  Returns graph, node, component (the
     smallest node of its component).  Each round every node takes the
-    smallest label among itself and its neighbours; rounds end when no
-    label changes.
+    smallest label among itself and its neighbours and then that label's own
+    label, so labels travel in doubling steps; rounds end when none changes.
     """
     both = edges.select("graph", "src", "dst").unionByName(
         edges.select("graph", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = _cut(both)
     labels = _cut(both.select("graph", F.col("src").alias("node")).distinct()
                   .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), ["graph", "src"]) \
             .groupBy("graph", F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         updated = labels.join(offers, ["graph", "node"], "left").select(
@@ -43,11 +45,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         updated = _cut(updated)
         if updated.filter("_changed").limit(1).count() == 0:
             return updated.select("graph", "node", F.col("label").alias("component"))
-        labels = updated.drop("_changed")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        onward = updated.select("graph", F.col("node").alias("label"), F.col("label").alias("_next"))
+        labels = _cut(updated.join(onward, ["graph", "label"]).select(
+            "graph", "node", F.col("_next").alias("label")))
 
 
-def hops_from(edges: DataFrame, sources: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Least number of directed hops from each graph's source to every reachable node.
 
     ``edges`` has graph, src, dst; ``sources`` has graph, node.  Breadth-first:
@@ -57,7 +60,7 @@ def hops_from(edges: DataFrame, sources: DataFrame, max_rounds: int = 1000) -> D
     edges = _cut(edges.select("graph", "src", "dst").distinct())
     reached = _cut(sources.select("graph", "node", F.lit(0).alias("hops")))
     frontier = reached
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         nxt = frontier.join(edges.withColumnRenamed("src", "node"), ["graph", "node"]) \
             .select("graph", F.col("dst").alias("node")).distinct() \
             .join(reached, ["graph", "node"], "left_anti") \
@@ -67,11 +70,10 @@ def hops_from(edges: DataFrame, sources: DataFrame, max_rounds: int = 1000) -> D
             return reached.filter(F.col("hops") > 0)
         reached = _cut(reached.unionByName(nxt))
         frontier = nxt
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 500, block: int = 5) -> DataFrame:
+             block: int = 5) -> DataFrame:
     """PageRank per graph over weighted directed edges.
 
     ``edges`` has graph, src, dst, weight (> 0).  Out-weights are
@@ -107,13 +109,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             .alias("score"))
 
     ranks = _cut(base.select("graph", "node", (F.lit(1.0) / F.col("n")).alias("score")))
-    for done in range(1, max_rounds + 1):
+    for done in count(1):
         # Each round is materialised once (the next round reads it twice).
         prev, ranks = ranks, _cut(step(ranks))
-        if done % block and done < max_rounds:
+        if done % block:
             continue
         delta = ranks.join(prev.withColumnRenamed("score", "_old"), ["graph", "node"]) \
             .agg(F.max(F.abs(F.col("score") - F.col("_old"))).alias("d")).collect()[0]["d"]
         if delta is None or delta < tol:
-            break
-    return ranks
+            return ranks

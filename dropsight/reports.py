@@ -472,7 +472,7 @@ def resume_transfer_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Replay the curated transfer file in load-day batches into a new table."""
     folder = new_run_folder(spark, "resumable_transfers")
     ingest.resume_transfer_ingest(spark, root, f"{folder}/table", f"{folder}/progress")
-    return spark.read.parquet(f"{folder}/table").select(
+    return ingest.resumed_transfers(spark, f"{folder}/table", f"{folder}/progress").select(
         "chain", "tx_hash", "event_index", "block_timestamp", "raw_amount", "amount_usd",
         "inserted_timestamp")
 

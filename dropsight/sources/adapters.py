@@ -29,9 +29,19 @@ def _column_or_null(df: DataFrame, name: str, dtype) -> Column:
     return F.col(name).cast(dtype) if name in df.columns else F.lit(None).cast(dtype)
 
 
+def _require(df: DataFrame, *names: str) -> None:
+    """Without its key, all rows of a table would count as one and be dropped as repeats."""
+    missing = [name for name in names if name not in df.columns]
+    if missing:
+        raise ValueError(f"the provider table lacks key column(s) {', '.join(missing)}")
+
+
 def curated_transfers_of_chain(df: DataFrame, chain: str) -> DataFrame:
     """A per-chain curated transfer table (block_timestamp, contract_address,
-    from_address, to_address, raw_amount, ...) in the ``token_transfers`` layout."""
+    from_address, to_address, raw_amount, ...) in the ``token_transfers`` layout.
+
+    The key columns tx_hash and event_index are required."""
+    _require(df, "tx_hash", "event_index")
     cols = []
     for field in TOKEN_TRANSFERS.fields:
         if field.name == "chain":
@@ -50,6 +60,7 @@ def curated_transactions_of_chain(df: DataFrame, chain: str,
     ``paid_price_col`` names the paid gas price column; by default the first
     of :data:`PAID_GAS_PRICE_NAMES` present is used.  Prices must be in wei.
     """
+    _require(df, "tx_hash")
     paid = paid_price_col or next((n for n in PAID_GAS_PRICE_NAMES if n in df.columns), None)
     cols = []
     for field in CHAIN_TRANSACTIONS.fields:

@@ -9,15 +9,16 @@ several tasks.
 
 :func:`merge_transfer_updates` upserts a batch of newly loaded transfers
 into a stored table and rewrites only the partitions the batch touches;
-:func:`resume_transfer_ingest` replays the file in load-day batches with a
-durable marker per finished batch, so a stopped job resumes where it left
-off.
+:func:`resume_transfer_ingest` takes the file in load-day batches, each
+written aside and then recorded, so a stopped job resumes where it left off.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from dropsight.sources.storage import (
     ensure_checkpoint_dir,
     list_names,
     path_exists,
+    read_marker,
     write_marker,
 )
 
@@ -164,10 +166,12 @@ def resume_transfer_ingest(spark: SparkSession, source_root: str, table: str,
                            progress: str, max_batches: int | None = None) -> list[str]:
     """Ingest the curated transfer file in load-day batches, resumably.
 
-    Batches run in load-day order; after each batch is merged a marker
-    ``<progress>/<day>`` is written.  A restart skips days up to the latest
-    marker; a batch interrupted before its marker is simply merged again,
-    which the latest-load-wins merge makes harmless.  ``max_batches`` stops
+    Each load day is cleaned and written to a folder of its own under
+    ``table``; then the marker ``<progress>/<day>`` records that folder.  A
+    restart continues after the latest marker.  A day stopped before its
+    marker is written again to another folder, and the unfinished one is
+    never read, so a stop at any point loses and doubles nothing.
+    :func:`resumed_transfers` merges the recorded days.  ``max_batches`` stops
     after that many batches (a planned stop).  Returns the days processed in
     this call.
     """
@@ -175,10 +179,26 @@ def resume_transfer_ingest(spark: SparkSession, source_root: str, table: str,
     done = [d for d in list_names(spark, progress) if not d.startswith(".")]
     last = max(done) if done else None
     # The batch schedule: one entry per load day (bounded by the calendar).
-    days = [str(r["load_day"]) for r in load_days(raw).orderBy("load_day").collect()]
-    pending = [d for d in days if last is None or d > last][:max_batches]
+    days = [r["load_day"] for r in load_days(raw).orderBy("load_day").collect()]
+    pending = [d for d in days if last is None or str(d) > last][:max_batches]
     for day in pending:
-        batch = raw.filter(F.to_date("inserted_timestamp") == F.lit(day).cast("date"))
-        merge_transfer_updates(spark, table, batch)
-        write_marker(spark, f"{progress.rstrip('/')}/{day}", day)
-    return pending
+        # A range on the load time itself skips the other days' row groups.
+        loaded = F.col("inserted_timestamp")
+        batch = raw.filter((loaded >= F.lit(day).cast("timestamp"))
+                           & (loaded < F.lit(day + timedelta(days=1)).cast("timestamp")))
+        folder = f"{day}-{uuid.uuid4().hex[:8]}"
+        clean.clean_transfers(batch).select(*CLEAN_TRANSFERS.fieldNames()) \
+            .write.option("compression", "zstd").parquet(f"{table.rstrip('/')}/{folder}")
+        write_marker(spark, f"{progress.rstrip('/')}/{day}", folder)
+    return [str(day) for day in pending]
+
+
+def resumed_transfers(spark: SparkSession, table: str, progress: str) -> DataFrame:
+    """The recorded load days as one clean table: latest load per transfer."""
+    folders = [read_marker(spark, f"{progress.rstrip('/')}/{day}")
+               for day in list_names(spark, progress) if not day.startswith(".")]
+    if not folders:
+        return spark.createDataFrame([], CLEAN_TRANSFERS)
+    stored = spark.read.schema(CLEAN_TRANSFERS).parquet(
+        *[f"{table.rstrip('/')}/{folder.strip()}" for folder in folders])
+    return clean.latest_per_key(stored, clean.TRANSFER_KEY, clean.transfer_version_order())

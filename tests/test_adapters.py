@@ -5,6 +5,9 @@ Addresses and amounts below are made up for the tests.
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from datetime import datetime
 from decimal import Decimal
 
@@ -45,6 +48,9 @@ def test_binary_addresses_become_hex_text(spark):
         [(when, bytearray(b"\x0a\xbc"), bytearray(b"\x01"), None, Decimal(7))],
         "block_timestamp timestamp, contract_address binary, from_address binary, "
         "to_address binary, raw_amount decimal(38,0)")
+    with pytest.raises(ValueError, match="tx_hash, event_index"):
+        curated_transfers_of_chain(df, "optimism")
+    df = df.withColumns({"tx_hash": F.lit("0x01"), "event_index": F.lit(0)})
     out = curated_transfers_of_chain(df, "optimism")
     assert shape(out.schema) == shape(TOKEN_TRANSFERS)
     row = out.collect()[0]

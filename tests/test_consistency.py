@@ -48,7 +48,9 @@ def test_resume_after_a_stop_equals_full_ingest(spark, small, tmp_path):
     assert len(first) == 4 and len(first) + len(second) == len(days)
     assert not set(first) & set(second)
     expected = clean.clean_transfers(part)
-    assert rows(spark.read.parquet(table), expected.columns) == rows(expected)
+    # A batch that was written but never recorded is not read.
+    part.limit(5).write.parquet(f"{table}/unfinished")
+    assert rows(ingest.resumed_transfers(spark, table, progress), expected.columns) == rows(expected)
 
 
 def test_stream_ingest_restarts_without_duplicates(spark, small, tmp_path):
