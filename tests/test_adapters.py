@@ -5,12 +5,12 @@ Addresses and amounts below are made up for the tests.
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
-
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from dropsight.campaigns import load_campaign_set
 from dropsight.presets import reference_campaigns
 from dropsight.sources.adapters import curated_transactions_of_chain, curated_transfers_of_chain
