@@ -61,40 +61,42 @@ def linked_groups(nodes: DataFrame, near: Near, confirm: Confirm) -> DataFrame:
     """Components of the links among nodes that share a bucket: (node, component).
 
     ``nodes`` is a stored table of (node, buckets, sketch).  ``near`` compares
-    two sketches inside the join and may only turn down pairs that are no
+    two sketches inside the join and should only turn down pairs that are no
     links; ``confirm`` gets distinct pairs (a, b) and returns those that are
     links.  Nodes without a link are left out.
     """
+    sketches = nodes.select("node", "sketch")
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
     shared = stored(members.join(sizes, "bucket"), "shared")
     # The original of many copies meets more of them than any copy does, so
     # the node with the most bucket mates makes the best centre.
-    mates = shared.groupBy("node").agg(F.sum("n").alias("mates"))
-    detail = stored(nodes.select("node", "sketch").join(mates, "node"), "mates")
-    shared = stored(shared.select("bucket", "node").join(detail, "node"), "shared")
-    heads = stored(shared.groupBy("bucket").agg(
-        F.max(F.struct("mates", "node", "sketch")).alias("head"))
-        .select("bucket", F.col("head.node").alias("head"), F.col("head.sketch").alias("head_sketch")),
-        "heads")
-    first = confirm(
-        shared.join(heads, "bucket")
-        .where((F.col("head") != F.col("node")) & near(F.col("head_sketch"), F.col("sketch")))
-        .select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct())
+    mates = stored(shared.groupBy("node").agg(F.sum("n").alias("mates")), "mates")
+    heads = stored(shared.join(mates, "node").groupBy("bucket").agg(
+        F.max(F.struct("mates", "node"))["node"].alias("head")), "heads")
+    central = shared.join(heads, "bucket").where(F.col("head") != F.col("node")).select(
+        F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
+    first = confirm(central.join(sketches.toDF("a", "a_sketch"), "a")
+                    .join(sketches.toDF("b", "b_sketch"), "b")
+                    .where(near(F.col("a_sketch"), F.col("b_sketch"))).select("a", "b"))
     groups = connected_components(first)
 
-    of_head = heads.select("bucket", "head").join(
-        groups.select(F.col("node").alias("head"), F.col("component").alias("main")), "head", "left")
+    of_head = heads.join(groups.toDF("head", "main"), "head", "left")
+    # Central members are compared with everyone already, so only buckets
+    # with two more members can hold further links.
     placed = stored(
-        shared.drop("mates").join(groups.withColumnRenamed("component", "own"), "node", "left")
-        .join(of_head, "bucket")
-        .select("bucket", "node", "sketch", "head", F.coalesce("own", "node").alias("own"),
+        shared.where("n > 2").join(groups.toDF("node", "own"), "node", "left")
+        .join(of_head, "bucket").where(F.col("node") != F.col("head"))
+        .select("bucket", "node", F.coalesce("own", "node").alias("own"),
                 F.coalesce("main", "head").alias("main")), "placed")
-    outside = placed.where((F.col("own") != F.col("main"))).select(
+    open_buckets = placed.where("own <> main").select("bucket").distinct()
+    placed = stored(placed.join(open_buckets, "bucket", "left_semi").join(sketches, "node"),
+                    "open")
+    outside = placed.where("own <> main").select(
         "bucket", F.col("node").alias("a"), F.col("sketch").alias("a_sketch"),
         F.col("own").alias("a_own"))
     rest = outside.join(placed, "bucket").where(
-        (F.col("a_own") != F.col("own")) & (F.col("node") != F.col("head"))
+        (F.col("a_own") != F.col("own"))
         & ((F.col("own") == F.col("main")) | (F.col("a") < F.col("node")))
         & near(F.col("a_sketch"), F.col("sketch")))
     second = stored(confirm(rest.select(F.least("a", "node").alias("a"),

@@ -25,6 +25,9 @@ PLACES = BANDS * ROWS
 # Of 160 signature bits, sets with similarity 0.8 differ in 16 on average;
 # over 36 different bits are more than five standard deviations away.
 MOST_BITS = 36
+# Each shingle flips one of these bits, so two documents differ in at most as
+# many bits as there are shingles that only one of them has.
+PARITY_BITS = 1024
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SALTS = np.arange(1, PLACES + 1, dtype=np.uint64) * _STEP
 _BLOCK = 2048
@@ -71,7 +74,11 @@ def _row_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def shingle_sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Set size, key of the whole set, band keys and a sketch (160 bits and the size) of each document."""
+    """Set size, key of the whole set, band keys and a sketch of each document.
+
+    The sketch holds 160 signature bits in three numbers, the set size, and
+    the parity bits.
+    """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, bands, bits = [], [], [], []
@@ -87,7 +94,10 @@ def shingle_sketches(docs: DataFrame, size: int) -> DataFrame:
                 bands.append(_band_keys(signature).view(np.int64))
                 padded = np.zeros(192, dtype=np.uint8)
                 padded[:PLACES] = mixed(signature) & np.uint64(1)
-                bits.append(np.append(np.packbits(padded).view(np.int64), len(found)))
+                odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64),
+                                  minlength=PARITY_BITS) & 1
+                bits.append(np.concatenate((np.packbits(padded).view(np.int64), [len(found)],
+                                            np.packbits(odd.astype(np.uint8)).view(np.int64))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
@@ -112,10 +122,16 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _may_be_near(percent: int) -> Callable[[Column, Column], Column]:
-    """Few sketch bits differ, and neither set is too large for the other."""
+    """Few signature bits differ, and few enough parity bits for a link."""
+    def different(a: Column, b: Column, places: range) -> Column:
+        return sum(F.bit_count(a[k].bitwiseXOR(b[k])) for k in places)
+
     def near(a: Column, b: Column) -> Column:
-        bits = sum(F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(3))
-        return (F.least(a[3], b[3]) * 100 >= F.greatest(a[3], b[3]) * percent) & (bits <= MOST_BITS)
+        # Sets with similarity s share all but (1 - s) / (1 + s) of their summed sizes.
+        parity = different(a, b, range(4, 4 + PARITY_BITS // 64))
+        return ((F.least(a[3], b[3]) * 100 >= F.greatest(a[3], b[3]) * percent)
+                & (different(a, b, range(3)) <= MOST_BITS)
+                & (parity * (100 + percent) <= (a[3] + b[3]) * (100 - percent)))
     return near
 
 
