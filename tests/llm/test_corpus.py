@@ -11,7 +11,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,7 +23,7 @@ from dropsight.llm import queries
 from dropsight.llm.bpe import encode_texts
 from dropsight.llm.exact_dedup import CuckooIndex, exact_duplicates, text_digest, update_index
 from dropsight.llm.language import identify_languages
-from dropsight.llm.line_dedup import without_repeated_lines
+from dropsight.llm.line_dedup import _line_digests, edit_distance, without_repeated_lines
 from dropsight.llm.linking import connected_components
 from dropsight.llm.main_text import content_side, page_text
 from dropsight.llm.minhash import near_duplicates
@@ -229,3 +232,20 @@ def test_held_out_labels_are_predicted(spark, test_data, odd_docs, score, label,
 def test_pipeline_ends_in_packed_sequences(spark, test_data):
     packed = corpus_pipeline.run(spark, os.path.join(test_data, "sf0.001"))
     assert packed.where("length > 1024 or offset + length > 1024").count() == 0 and packed.count() > 0
+
+
+@given(st.text("abc", max_size=12), st.text("abc", max_size=12))
+def test_edit_distance_equals_the_full_table(a: str, b: str):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        new = [i + 1]
+        for j, y in enumerate(b):
+            new.append(min(new[-1] + 1, row[j + 1] + 1, row[j] + (x != y)))
+        row = new
+    assert edit_distance(a, b) == row[-1]
+
+
+def test_separators_do_not_make_table_rows_alike():
+    rows = [f"a{k} | b{k} | c{k} | d{k} | e{k} | f{k} | g{k}" for k in range(20)]
+    (_, _, _, _, simhashes), = _line_digests(pa.array(rows))
+    assert len(set(simhashes.tolist())) == len(rows)
