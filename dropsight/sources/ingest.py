@@ -120,7 +120,8 @@ def upsert_latest(spark: SparkSession, table: str, fresh: DataFrame, key: tuple[
     columns = fresh.columns
     if not path_exists(spark, table):
         write_partitioned(fresh, table, partitions)
-        return spark.read.parquet(table).select(*partitions).distinct().checkpoint(eager=True)
+        return spark.read.schema(fresh.schema).parquet(table).select(*partitions).distinct() \
+            .checkpoint(eager=True)
     # The batch is cleaned once; the partition list and the merge both read it.
     fresh = fresh.checkpoint(eager=True)
     base = spark.read.schema(fresh.schema).parquet(table).select(*columns)

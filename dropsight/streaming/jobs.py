@@ -29,12 +29,15 @@ from dropsight.sources import clean
 from dropsight.sources.ingest import (
     merge_transaction_updates,
     merge_transfer_updates,
+    read_clean_transfers,
     upsert_latest,
 )
 from dropsight.sources.schemas import CHAIN_TRANSACTIONS, TOKEN_PRICES, TOKEN_TRANSFERS
 from dropsight.sources.storage import ensure_checkpoint_dir, path_exists
 
 BASE = "decimal(38,0)"
+POSITIONS = ("campaign_id string, wallet string, received decimal(38,0), sent decimal(38,0), "
+             "sent_capped decimal(38,0), is_sold boolean, is_kept boolean")
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
@@ -65,7 +68,8 @@ def _with_markers(rows: DataFrame, partitions: DataFrame, out: str) -> DataFrame
     keys = partitions.columns
     if not path_exists(spark, out):
         return rows
-    existing = spark.read.parquet(out).select(*keys).distinct()
+    # With the schema given, ids such as 001 stay text.
+    existing = spark.read.schema(partitions.schema).parquet(out).select(*keys).distinct()
     marked = partitions.join(existing, keys, "left_semi").checkpoint(eager=True)
     fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
             if f.name not in keys]
@@ -88,7 +92,7 @@ def stream_transfer_ingest(spark: SparkSession, source: str, folder: str) -> Dat
         merge_transfer_updates(spark, table, batch)
 
     run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
-    return spark.read.parquet(table)
+    return read_clean_transfers(spark, table)
 
 
 def _campaign_rows(batch: DataFrame, campaigns: CampaignSet) -> DataFrame:
@@ -110,7 +114,7 @@ def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSe
         days = merge_transfer_updates(spark, state, rows)
         if not path_exists(spark, state):
             return
-        current = spark.read.parquet(state).join(days, ["chain", "block_date"], "left_semi")
+        current = read_clean_transfers(spark, state).join(days, ["chain", "block_date"], "left_semi")
         tagged = current.join(campaigns.dimension.withColumnRenamed("chain", "_cc"),
                               (F.col("chain") == F.col("_cc"))
                               & (F.col("contract_address") == F.col("token")))
@@ -131,21 +135,29 @@ def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSe
 
 
 def position_entries(transfers: DataFrame, campaigns: CampaignSet, buckets: int) -> DataFrame:
-    """Claim and send entries of clean transfers, keyed by transfer, role and wallet bucket."""
+    """Claim and send entries of clean transfers, keyed by transfer, role and wallet bucket.
+
+    Every transfer of a campaign token gives both entries.  One whose role
+    does not apply adds nothing, but takes the place of an earlier version of
+    the transfer for which it did.
+    """
     dim = campaigns.dimension.withColumnRenamed("chain", "_cc")
     rows = transfers.join(dim, (F.col("chain") == F.col("_cc"))
                           & (F.col("contract_address") == F.col("token")))
     ts = F.col("block_timestamp")
-    is_claim = (F.col("from_address") == F.col("distributor")) & ts.between(
-        F.col("claim_start"), F.col("claim_end")) & F.col("to_address").isNotNull()
-    is_send = ts.between(F.col("observe_start"), F.col("observe_end"))
+    no = F.lit(False)
+    is_claim = F.coalesce((F.col("from_address") == F.col("distributor")) & ts.between(
+        F.col("claim_start"), F.col("claim_end")) & F.col("to_address").isNotNull(), no)
+    is_send = F.coalesce(ts.between(F.col("observe_start"), F.col("observe_end")), no)
     zero = F.lit(0).cast(BASE)
-    entries = F.array_compact(F.array(
-        F.when(is_claim, F.struct(F.lit("claim").alias("role"), F.col("to_address").alias("wallet"),
-                                  F.col("raw_amount").alias("claimed"), zero.alias("sent"))),
-        F.when(is_send, F.struct(F.lit("send").alias("role"), F.col("from_address").alias("wallet"),
-                                 zero.alias("claimed"), F.col("raw_amount").alias("sent"))),
-    ))
+    entries = F.array(
+        F.struct(F.lit("claim").alias("role"), F.col("to_address").alias("wallet"),
+                 is_claim.alias("is_claim"),
+                 F.when(is_claim, F.col("raw_amount")).otherwise(zero).alias("claimed"),
+                 zero.alias("sent")),
+        F.struct(F.lit("send").alias("role"), F.col("from_address").alias("wallet"),
+                 no.alias("is_claim"), zero.alias("claimed"),
+                 F.when(is_send, F.col("raw_amount")).otherwise(zero).alias("sent")))
     out = rows.select("campaign_id", "chain", "tx_hash", "event_index", "inserted_timestamp",
                       "amount_usd", F.inline(entries))
     return out.withColumn("bucket", F.pmod(F.xxhash64("wallet"), F.lit(buckets)).cast("int"))
@@ -175,10 +187,10 @@ def stream_wallet_positions(spark: SparkSession, source: str, campaigns: Campaig
                                  campaigns, buckets)
         # Buckets the batch writes to or moves a reloaded entry away from.
         touched = upsert_latest(spark, entries_path, fresh, ENTRY_KEY, order, parts)
-        entries = spark.read.parquet(entries_path).join(touched, list(parts), "left_semi")
+        entries = spark.read.schema(fresh.schema).parquet(entries_path).join(touched, list(parts), "left_semi")
         pos = entries.groupBy("campaign_id", "bucket", "wallet").agg(
             F.sum("claimed").cast(BASE).alias("received"), F.sum("sent").cast(BASE).alias("sent"),
-            F.count_if(F.col("role") == "claim").alias("_claims"))
+            F.count_if("is_claim").alias("_claims"))
         pos = pos.filter(F.col("_claims") > 0).join(dim, "campaign_id").select(
             "campaign_id", "bucket", "wallet", "received", "sent",
             F.least("sent", "received").alias("sent_capped"),
@@ -188,10 +200,8 @@ def stream_wallet_positions(spark: SparkSession, source: str, campaigns: Campaig
 
     run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
     if not path_exists(spark, out):
-        return spark.createDataFrame([], "campaign_id string, wallet string, received decimal(38,0), "
-                                         "sent decimal(38,0), sent_capped decimal(38,0), "
-                                         "is_sold boolean, is_kept boolean")
-    return spark.read.parquet(out).filter(F.col("wallet").isNotNull()).select(
+        return spark.createDataFrame([], POSITIONS)
+    return spark.read.schema(POSITIONS).parquet(out).filter(F.col("wallet").isNotNull()).select(
         "campaign_id", "wallet", "received", "sent", "sent_capped", "is_sold", "is_kept")
 
 

@@ -157,6 +157,14 @@ def test_streams_follow_a_reload_that_moves_a_row(spark, test_data, tmp_path):
     cols = ["campaign_id", "wallet", "received", "sent", "sent_capped", "is_sold", "is_kept"]
     assert rows(positions, cols) == rows(curated.wallet_positions(both, campaigns), cols)
 
+    # Made-up reload: the same claim loads once more, now outside every period.
+    last = reload.withColumn("block_timestamp", F.lit("2031-01-01").cast("timestamp")) \
+        .withColumn("inserted_timestamp", F.col("inserted_timestamp") + F.expr("INTERVAL 1 DAY"))
+    last.write.parquet(str(src / "part3"))
+    positions = streams.stream_wallet_positions(spark, str(src / "*"), campaigns, pos_dir)
+    both = clean.clean_transfers(raw.unionByName(reload).unionByName(last))
+    assert rows(positions, cols) == rows(curated.wallet_positions(both, campaigns), cols)
+
     raw_tx = read_table(spark, root, "chain_transactions")
     one = raw_tx.orderBy("tx_hash").limit(1)
     # Made-up reload of one transaction, a day later.
