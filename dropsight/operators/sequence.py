@@ -27,7 +27,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_col: str, value_cols
     deterministic).  The first row of a key gets NULLs.
     """
     keys = list(keys)
-    chunked = df.withColumn(chunk_col, F.to_date(order_col))
+    # Named here, or the window would keep a partitioning by the keys alone.
+    chunked = df.withColumn(chunk_col, F.to_date(order_col)).repartition(*keys, chunk_col)
     order = [F.col(order_col)] + [F.col(v) for v in value_cols]
     w_in = Window.partitionBy(*keys, chunk_col).orderBy(*order)
     local = chunked.select(

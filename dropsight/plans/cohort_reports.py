@@ -36,12 +36,17 @@ def observed_sends(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
                                                         F.col("observe_end")))
 
 
+def sends_by_time(sends: DataFrame) -> DataFrame:
+    """Sends of one wallet at one time as one row, so busy wallets shrink before joins."""
+    return sends.groupBy("campaign_id", F.col("from_address").alias("wallet"), "block_timestamp") \
+        .agg(F.count("*").alias("sends"), F.sum("raw_amount").cast(BASE).alias("raw_sent"))
+
+
 def time_to_first_sale(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
     """Per recipient: hours from its first claim to its first send of the token after it."""
     members = cohort(transfers, campaigns).select("campaign_id", "wallet", "first_claim")
     rows = campaign_token_rows(transfers, campaigns, "block_timestamp", "claim", "observe")
-    sends = rows.filter(F.col("block_timestamp") <= F.col("observe_end")).select(
-        "campaign_id", F.col("from_address").alias("wallet"), "block_timestamp")
+    sends = sends_by_time(rows.filter(F.col("block_timestamp") <= F.col("observe_end")))
     after = sends.join(members, ["campaign_id", "wallet"], "inner") \
         .filter(F.col("block_timestamp") >= F.col("first_claim")) \
         .groupBy("campaign_id", "wallet").agg(F.min("block_timestamp").alias("first_send"))
@@ -350,22 +355,20 @@ def recipient_send_sessions(transfers: DataFrame, campaigns: CampaignSet,
     so a wallet with a huge number of sends is spread over many tasks.
     """
     members = cohort(transfers, campaigns).select("campaign_id", "wallet")
-    sends = observed_sends(transfers, campaigns).select(
-        "campaign_id", F.col("from_address").alias("wallet"), "block_timestamp", "tx_hash",
-        "event_index", "raw_amount").join(members, ["campaign_id", "wallet"], "left_semi")
+    sends = sends_by_time(observed_sends(transfers, campaigns)).join(
+        members, ["campaign_id", "wallet"], "left_semi")
     keys = ["campaign_id", "wallet"]
-    prev = with_previous(sends, keys, "block_timestamp", ["tx_hash", "event_index"])
+    prev = with_previous(sends, keys, "block_timestamp", [])
     gap = F.unix_micros("block_timestamp") - F.unix_micros("prev_block_timestamp")
     starts = prev.withColumn(
         "_start", F.col("prev_block_timestamp").isNull() | (gap > F.lit(quiet_minutes * 60_000_000)))
-    numbered = running_number(starts.drop("prev_block_timestamp", "prev_tx_hash", "prev_event_index"),
-                              keys, "block_timestamp", "_start", "session_no",
-                              tie_cols=["tx_hash", "event_index"])
+    numbered = running_number(starts.drop("prev_block_timestamp"), keys, "block_timestamp",
+                              "_start", "session_no")
     return numbered.groupBy("campaign_id", "wallet", "session_no").agg(
         F.min("block_timestamp").alias("session_start"),
         F.max("block_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("sends"),
-        F.sum("raw_amount").cast(BASE).alias("raw_sent"),
+        F.sum("sends").alias("sends"),
+        F.sum("raw_sent").cast(BASE).alias("raw_sent"),
     ).select("campaign_id", "wallet", F.col("session_no").cast(IntegerType()), "session_start",
              "session_end", "sends", "raw_sent")
 
@@ -373,13 +376,12 @@ def recipient_send_sessions(transfers: DataFrame, campaigns: CampaignSet,
 def early_senders(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
     """Recipients who sent the token in [observe_start, first_claim)."""
     members = cohort(transfers, campaigns).select("campaign_id", "wallet", "first_claim")
-    sends = observed_sends(transfers, campaigns).select(
-        "campaign_id", F.col("from_address").alias("wallet"), "block_timestamp", "raw_amount")
+    sends = sends_by_time(observed_sends(transfers, campaigns))
     before = sends.join(members, ["campaign_id", "wallet"], "inner") \
         .filter(F.col("block_timestamp") < F.col("first_claim"))
     out = before.groupBy("campaign_id", "wallet", "first_claim").agg(
-        F.min("block_timestamp").alias("first_send"), F.count(F.lit(1)).alias("sends"),
-        F.sum("raw_amount").cast(BASE).alias("sent_before_claim"))
+        F.min("block_timestamp").alias("first_send"), F.sum("sends").alias("sends"),
+        F.sum("raw_sent").cast(BASE).alias("sent_before_claim"))
     return out.filter(F.col("sent_before_claim") > 0).select(
         "campaign_id", "wallet", "first_claim", "first_send", "sends", "sent_before_claim")
 

@@ -37,6 +37,7 @@ _HELPERS: dict[str, tuple[str, ...]] = {
     "hourly_sell_price_impact": ("direct_positions",),
     "recipient_send_sessions": ("direct_positions",),
     "early_senders": ("direct_positions",),
+    "recipient_activity_weeks": ("direct_positions",),
     "claim_anomalies": ("direct_positions",),
     "reconcile_wallet_positions": ("direct_positions",),
     "claim_signers": ("claim_txs",),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dropsight.campaigns import CampaignSet, load_campaign_set, load_campaigns as _load_campaigns
 from dropsight.plans import (
+    adoption,
     wallet_models,
     chain_reports,
     graph_reports,
@@ -558,3 +559,15 @@ def seller_prediction(spark: SparkSession, root: str) -> DataFrame:
 def sybil_wallet_scoring(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     return wallet_models.sybil_wallet_scoring(w.transfers, w.campaigns)
+
+
+# Adoption ------------------------------------------------------------------
+
+def airdrop_impact(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return adoption.airdrop_impact(w.transactions, w.campaigns)
+
+
+def recipient_activity_weeks(spark: SparkSession, root: str) -> DataFrame:
+    w = Workspace(spark, root)
+    return adoption.recipient_activity_weeks(w.transfers, w.transactions, w.campaigns)

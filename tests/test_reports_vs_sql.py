@@ -44,6 +44,8 @@ KEYS = {
     "hourly_sell_price_impact": ["campaign_id", "hour"],
     "recipient_send_sessions": ["campaign_id", "wallet", "session_no"],
     "early_senders": ["campaign_id", "wallet"],
+    "airdrop_impact": ["campaign_id", "metric", "phase"],
+    "recipient_activity_weeks": ["campaign_id", "is_new", "week"],
     "claim_gas_costs": ["campaign_id", "tx_date"],
     "claim_signers": ["campaign_id", "signed_by"],
     "campaign_claim_funnel": ["campaign_id", "claim_date"],
