@@ -139,56 +139,91 @@ def seller_prediction(transfers: DataFrame, transactions: DataFrame, campaigns:
         scores=scored.select("campaign_id", "wallet", "label", "score"), auc=auc, model=model)
 
 
-def sybil_wallet_scoring(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
-    """Score recipients for sharing a controller with many other recipients.
-
-    Four signals, each the size of the group of recipients that share a
-    trait: the first address that funded the wallet before its claim, the
-    minute it claimed, the first address it sent the token to, and the exact
-    amount it received.  A trait shared by g recipients contributes
-    (g - 1) / g; the score combines them as 1 - prod(1 - contribution), so it
-    lies in [0, 1) and grows with every shared trait.
+# A shared controller is looked for among wallets with one of these in common,
+LINKS = ("funder", "signer", "first_exit")
+# as far as they also agree in one of these more often than all recipients do.
+PATTERNS = ("claim_slot", "received", "exit_elsewhere")
+# So many imagined partners at the campaign's usual rate keep tiny groups from standing out.
+PRIOR_PARTNERS = 3
+
+
+def _wallet_traits(transfers: DataFrame, transactions: DataFrame,
+                   campaigns: CampaignSet) -> DataFrame:
+    """Per recipient: who first funded it, who signed its first claim, when, how much, first exit."""
+    claims = campaign_token_rows(transfers, campaigns, "block_timestamp", "claim").where(
+        (F.col("from_address") == F.col("distributor")) & F.col("to_address").isNotNull()
+        & F.col("block_timestamp").between(F.col("claim_start"), F.col("claim_end")))
+    members = claims.groupBy("campaign_id", "chain", F.col("to_address").alias("wallet")).agg(
+        F.sum("raw_amount").alias("received"),
+        F.min(F.struct("block_timestamp", "tx_hash")).alias("_claim")).select(
+            "campaign_id", "chain", "wallet", "received", "_claim.*")
+    # Money from any distributor is a claim, not funding.
+    distributors = campaigns.dimension.select("chain", F.col("distributor").alias("from_address"))
+    funding = transfers.where(campaigns.chain_filter("chain")) \
+        .join(distributors, ["chain", "from_address"], "left_anti") \
+        .groupBy("chain", F.col("to_address").alias("wallet")) \
+        .agg(F.min(F.struct("block_timestamp", "from_address")).alias("_funding"))
+    signers = campaigns.prune(transactions, "block_timestamp", "claim").select(
+        "chain", "tx_hash", F.col("from_address").alias("signer"))
+    exits = campaign_token_rows(transfers, campaigns, "block_timestamp", "observe").where(
+        F.col("block_timestamp").between(F.col("observe_start"), F.col("observe_end"))
+        & F.col("to_address").isNotNull()) \
+        .groupBy("campaign_id", F.col("from_address").alias("wallet")) \
+        .agg(F.min(F.struct("block_timestamp", "to_address")).alias("_exit"))
+    return members.join(funding, ["chain", "wallet"], "left") \
+        .join(signers, ["chain", "tx_hash"], "left") \
+        .join(exits, ["campaign_id", "wallet"], "left").select(
+            "campaign_id", "wallet", "received",
+            F.when(F.col("_funding.block_timestamp") < F.col("block_timestamp"),
+                   F.col("_funding.from_address")).alias("funder"),
+            F.when(F.col("signer") != F.col("wallet"), F.col("signer")).alias("signer"),
+            F.col("_exit.to_address").alias("first_exit"),
+            # Customers of one exchange often pay back in where they were paid out.
+            F.when(~F.col("_exit.to_address").eqNullSafe(F.col("_funding.from_address")),
+                   F.col("_exit.to_address")).alias("exit_elsewhere"),
+            F.floor(F.unix_seconds("block_timestamp") / 600).alias("claim_slot"))
+
+
+def sybil_wallet_scoring(transfers: DataFrame, transactions: DataFrame,
+                         campaigns: CampaignSet) -> DataFrame:
+    """Score recipients for being one of many wallets of a single farmer.
+
+    Sharing a funder, a claim signer or a first destination proves little by
+    itself: exchanges and relayers serve thousands of strangers.  So the score
+    asks how many of those partners also claimed in the same ten minutes, got
+    the same amount or sent it to the same address, and counts only what goes
+    beyond the rate among all recipients of the campaign.  Rates do not depend
+    on the size of the data.  The excesses e of all pairs of a link and a
+    pattern combine to 1 - prod(1 - e), from 0 to 1.
     """
-    members = direct_positions(transfers, campaigns, keep_null_receiver=False).select(
-        "campaign_id", "wallet", "first_claim", "received")
-    dim = campaigns.dimension.select("campaign_id", F.col("chain").alias("_cc"), "distributor",
-                                     "observe_end")
-    chain_rows = transfers.filter(campaigns.chain_filter("chain")).join(
-        dim, F.col("chain") == F.col("_cc"))
-    inflows = chain_rows.select("campaign_id", F.col("to_address").alias("wallet"),
-                                "from_address", "block_timestamp", "distributor")
-    funding = inflows.join(members.select("campaign_id", "wallet", "first_claim"),
-                           ["campaign_id", "wallet"]) \
-        .filter((F.col("block_timestamp") < F.col("first_claim"))
-                & (F.col("from_address") != F.col("distributor"))) \
-        .groupBy("campaign_id", "wallet").agg(
-            F.min_by("from_address", F.struct("block_timestamp", "from_address")).alias("funder"))
-    sends = campaign_token_rows(transfers, campaigns, "block_timestamp", "observe") \
-        .filter(F.col("block_timestamp").between(F.col("observe_start"), F.col("observe_end"))
-                & F.col("to_address").isNotNull()) \
-        .select("campaign_id", F.col("from_address").alias("wallet"), "to_address",
-                "block_timestamp")
-    exits = sends.join(members.select("campaign_id", "wallet"), ["campaign_id", "wallet"],
-                       "left_semi").groupBy("campaign_id", "wallet").agg(
-        F.min_by("to_address", F.struct("block_timestamp", "to_address")).alias("first_exit"))
-    traits = members.join(funding, ["campaign_id", "wallet"], "left") \
-        .join(exits, ["campaign_id", "wallet"], "left") \
-        .withColumn("claim_minute", F.date_trunc("minute", "first_claim"))
-
-    def group_size(col: str, name: str) -> DataFrame:
-        return traits.filter(F.col(col).isNotNull()).groupBy("campaign_id", col).agg(
-            F.count(F.lit(1)).alias(name))
-
-    scored = traits.join(group_size("funder", "funder_group"), ["campaign_id", "funder"], "left") \
-        .join(group_size("first_exit", "exit_group"), ["campaign_id", "first_exit"], "left") \
-        .join(group_size("claim_minute", "claim_minute_group"), ["campaign_id", "claim_minute"], "left") \
-        .join(group_size("received", "same_amount_group"), ["campaign_id", "received"], "left")
-    keep = F.lit(1.0)
-    for g in ("funder_group", "exit_group", "claim_minute_group", "same_amount_group"):
-        size = F.coalesce(F.col(g), F.lit(1)).cast("double")
-        keep = keep * (F.lit(1.0) / size)
-    return scored.select(
-        "campaign_id", "wallet", "funder", "first_exit",
-        *[F.coalesce(F.col(g), F.lit(1)).cast("bigint").alias(g)
-          for g in ("funder_group", "exit_group", "claim_minute_group", "same_amount_group")],
-        (F.lit(1.0) - keep).alias("score"))
+    traits = _wallet_traits(transfers, transactions, campaigns)
+    ensure_checkpoint_dir(traits.sparkSession)
+    traits = traits.checkpoint(eager=True)
+
+    def with_group(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        """Add how many recipients share these traits; NULL where one is missing."""
+        sizes = traits.groupBy("campaign_id", *keys).agg(F.count("*").alias(name))
+        return rows.join(sizes, ["campaign_id", *keys], "left")
+
+    rows = with_group(traits, "_all")
+    for pattern in PATTERNS:
+        rows = with_group(rows, f"_{pattern}", pattern)
+    for link in LINKS:
+        rows = with_group(rows, f"{link}_group", link)
+    innocent = F.lit(1.0)
+    for link in LINKS:
+        for pattern in PATTERNS:
+            if (link, pattern) == ("first_exit", "exit_elsewhere"):
+                continue
+            rows = with_group(rows, f"_{link}_{pattern}", link, pattern)
+            usual = F.try_divide(F.col(f"_{pattern}") - 1, F.col("_all") - 1)
+            partners = F.col(f"{link}_group") - 1
+            seen = (F.col(f"_{link}_{pattern}") - 1 + PRIOR_PARTNERS * usual) \
+                / (partners + PRIOR_PARTNERS)
+            excess = F.greatest(seen - usual, F.lit(0.0))
+            innocent = innocent * (1 - F.coalesce(excess, F.lit(0.0)))
+    return rows.select(
+        "campaign_id", "wallet", *LINKS,
+        *[F.coalesce(f"{link}_group", F.lit(1)).cast("bigint").alias(f"{link}_group")
+          for link in LINKS],
+        (1 - innocent).alias("score"))

@@ -558,7 +558,7 @@ def seller_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 def sybil_wallet_scoring(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
-    return wallet_models.sybil_wallet_scoring(w.transfers, w.campaigns)
+    return wallet_models.sybil_wallet_scoring(w.transfers, w.transactions, w.campaigns)
 
 
 # Adoption ------------------------------------------------------------------
