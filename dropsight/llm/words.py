@@ -54,7 +54,8 @@ class Words:
     """Hashed words of the rows ``first`` to ``last`` (exclusive) of a batch.
 
     ``row`` and ``line`` give each word's row (from 0) and its line within
-    all lines of the block; ``line_starts`` has the first line of each row.
+    all lines of the block, ``sizes`` its bytes; ``line_starts`` has the first
+    line of each row.
     """
 
     first: int
@@ -63,6 +64,7 @@ class Words:
     row: np.ndarray
     line: np.ndarray
     line_starts: np.ndarray
+    sizes: np.ndarray
 
 
 def hashed_words(texts: pa.Array) -> Iterator[Words]:
@@ -105,7 +107,8 @@ def _hash_block(content: np.ndarray, offsets: np.ndarray, first: int, last: int)
     row = np.searchsorted(offsets, begin, side="right") - 1
     # Each row starts a line of its own.
     line = breaks[begin] + row
-    return Words(first, last, hashes, row, line, breaks[offsets[:-1]] + np.arange(last - first))
+    return Words(first, last, hashes, row, line, breaks[offsets[:-1]] + np.arange(last - first),
+                 end - begin)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,12 @@ from dropsight.llm import queries
 from dropsight.llm.bpe import encode_texts
 from dropsight.llm.exact_dedup import CuckooIndex, exact_duplicates, text_digest, update_index
 from dropsight.llm.language import identify_languages
-from dropsight.llm.line_dedup import _line_digests, edit_distance, without_repeated_lines
+from dropsight.llm.line_dedup import (
+    _line_digests,
+    edit_distance,
+    repeated_lines,
+    without_repeated_lines,
+)
 from dropsight.llm.linking import connected_components
 from dropsight.llm.main_text import content_side, page_text
 from dropsight.llm.minhash import near_duplicates
@@ -247,5 +252,27 @@ def test_edit_distance_equals_the_full_table(a: str, b: str):
 
 def test_separators_do_not_make_table_rows_alike():
     rows = [f"a{k} | b{k} | c{k} | d{k} | e{k} | f{k} | g{k}" for k in range(20)]
-    (_, _, _, _, simhashes), = _line_digests(pa.array(rows))
-    assert len(set(simhashes.tolist())) == len(rows)
+    (_, _, _, _, buckets, _), = _line_digests(pa.array(rows))
+    assert all(len(set(column)) == len(rows) for column in buckets.T.tolist())
+
+
+def test_lines_with_changed_words_are_found(spark):
+    """Every pair at edit similarity 0.8 by brute force, in made-up lines of 10 to 100 words."""
+    draw = random.Random(8)
+
+    def word() -> str:
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 10)))
+
+    lines = []
+    for n in range(300):
+        words = [word() for _ in range(draw.randint(10, 100))]
+        changed = list(words)
+        for at in draw.sample(range(len(words)), max(1, len(words) // 6)):
+            changed[at] = (word(), f"{words[at]} {word()}", "")[n % 3]
+        lines += [" ".join(words), " ".join(w for w in changed if w)]
+    near = {n for n in range(0, len(lines), 2)
+            if edit_distance(*lines[n:n + 2]) * 5 <= max(map(len, lines[n:n + 2]))}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r["keep_doc"]: r["doc"] for r in repeated_lines(docs).collect()}
+    assert len(near) > 200 and all(found[n] == n + 1 for n in found) and found.keys() <= near
+    assert len(found) >= 0.98 * len(near)
