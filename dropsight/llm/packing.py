@@ -3,9 +3,9 @@
 Long documents give full windows and one rest.  How many pieces of each length
 there are decides the plan: for one window at a time, a subset-sum over the
 remaining lengths (one bit per reachable total) finds the multiset that comes
-closest to the capacity.  A multiset that fills the window exactly is repeated
-while its lengths last.  What no exact multiset takes is laid end to end and
-cut at the window borders.
+closest to the capacity.  It is repeated while its lengths last, and a gap that
+it leaves is filled with the beginning of one more piece.  Only the last pieces,
+too few for a full window, are laid end to end in smaller ones.
 """
 
 from __future__ import annotations
@@ -84,13 +84,16 @@ class Plan:
     """Where the n-th piece of each length goes.
 
     ``runs[length]`` lists (first piece, pieces per window, first window,
-    offset in the window) of each multiset that uses the length.  Pieces from
-    ``loose_from[length]`` on lie end to end from ``loose_at[length]``, and
-    windows for them start at ``loose_window``.
+    offset in the window, cut) of each multiset that uses the length.  Where
+    ``cut`` is (size, n), only that many ids of each piece go there, and what
+    is left of them counts as pieces of its own length from the n-th on.
+    Pieces from ``loose_from[length]`` on lie end to end from
+    ``loose_at[length]``, and windows for them start at ``loose_window``.
     """
 
     capacity: int
-    runs: dict[int, list[tuple[int, int, int, int]]] = field(default_factory=dict)
+    runs: dict[int, list[tuple[int, int, int, int, tuple[int, int] | None]]] = field(
+        default_factory=dict)
     loose_from: dict[int, int] = field(default_factory=dict)
     loose_at: dict[int, int] = field(default_factory=dict)
     loose_window: int = 0
@@ -98,26 +101,28 @@ class Plan:
 
     def places(self, length: int, n: int) -> list[tuple[int, int, int, int]]:
         """(window, offset, first id in the piece, ids) of each part of a piece."""
-        if n < self.loose_from.get(length, n + 1):
+        parts, done = [], 0
+        while n < self.loose_from.get(length, n + 1):
             runs = self.runs[length]
-            first, each, window, offset = runs[bisect_right(runs, n, key=lambda r: r[0]) - 1]
-            return [(window + (n - first) // each, offset + (n - first) % each * length, 0, length)]
+            first, each, window, offset, cut = runs[bisect_right(runs, n, key=lambda r: r[0]) - 1]
+            nth = n - first
+            if cut is None:
+                return [*parts, (window + nth // each, offset + nth % each * length, done, length)]
+            size, rest = cut
+            parts.append((window + nth, offset, done, size))
+            length, n, done = length - size, rest + nth, done + size
         at = self.loose_at[length] + (n - self.loose_from[length]) * length
-        parts, done = [], 0
-        while done < length:
-            window, begin, end = self._loose_window(at + done)
-            size = min(length - done, end - at - done)
-            parts.append((window, at + done - begin, done, size))
-            done += size
+        end = at + length
+        while at < end:
+            window, begin, border = self._loose_window(at)
+            size = min(end, border) - at
+            parts.append((window, at - begin, done, size))
+            at, done = at + size, done + size
         return parts
 
     def _loose_window(self, at: int) -> tuple[int, int, int]:
-        """Window around a position of the loose pieces; the last ones are powers of two."""
-        full = self.loose_total // self.capacity
-        if at < full * self.capacity:
-            nth = at // self.capacity
-            return self.loose_window + nth, nth * self.capacity, (nth + 1) * self.capacity
-        begin, window = full * self.capacity, self.loose_window + full
+        """Window around a position of the loose pieces; their sizes are powers of two."""
+        begin, window = 0, self.loose_window
         while True:
             size = 1 << (self.loose_total - begin).bit_length() - 1
             if at < begin + size:
@@ -165,24 +170,35 @@ def plan_windows(counts: dict[int, int], capacity: int) -> Plan:
 
     Each multiset is repeated until one of its lengths has fewer pieces left
     than it needs, so there are at most some thousand multisets, whatever the
-    number of pieces.
+    number of pieces.  A gap is smaller than every piece that is left, so the
+    beginning of one of them fills it.
     """
-    left = {length: n for length, n in counts.items() if n}
-    used = defaultdict(int)
+    left = defaultdict(int, {length: n for length, n in counts.items() if n})
+    known, used = defaultdict(int, left), defaultdict(int)
     plan, window = Plan(capacity), 0
     while left:
         chosen = fullest_window(left, capacity)
-        if sum(length * n for length, n in chosen.items()) < capacity:
+        gap = capacity - sum(length * n for length, n in chosen.items())
+        cut = max((length for length, n in left.items() if n > chosen.get(length, 0)), default=0) \
+            if gap else 0
+        if gap and not cut:
             break
-        times = min(left[length] // n for length, n in chosen.items())
+        times = min(left[length] // (chosen.get(length, 0) + (length == cut))
+                    for length in {*chosen, cut} - {0})
+        uses = [(length, n, None) for length, n in sorted(chosen.items(), reverse=True)]
+        if cut:
+            uses.append((cut, 1, (gap, known[cut - gap])))
         offset = 0
-        for length, n in sorted(chosen.items(), reverse=True):
-            plan.runs.setdefault(length, []).append((used[length], n, window, offset))
+        for length, n, rest in uses:
+            plan.runs.setdefault(length, []).append((used[length], n, window, offset, rest))
             offset += n * length
             used[length] += n * times
             left[length] -= n * times
             if not left[length]:
                 del left[length]
+        if cut:
+            known[cut - gap] += times
+            left[cut - gap] += times
         window += times
     plan.loose_window = window
     for length, n in sorted(left.items(), reverse=True):

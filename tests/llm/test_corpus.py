@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from dropsight.llm.line_dedup import (
 from dropsight.llm.linking import connected_components
 from dropsight.llm.main_text import content_side, page_text
 from dropsight.llm.minhash import near_duplicates
-from dropsight.llm.packing import fullest_window, pack_documents
+from dropsight.llm.packing import fullest_window, pack_documents, plan_windows
 from dropsight.llm.quality import quality_scores
 from dropsight.llm.toxicity import fit_field, toxicity_scores
 from dropsight.llm.vector_links import linked_vectors
@@ -113,6 +114,21 @@ def test_packing_places_every_id_once(spark, odd_docs):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_gaps_cut_few_pieces():
+    draw = random.Random(3)
+    counts = Counter(draw.randint(20, 1023) for _ in range(3000))
+    plan = plan_windows(counts, 1024)
+    filled, cut = Counter(), 0
+    for length, count in counts.items():
+        for n in range(count):
+            parts = plan.places(length, n)
+            cut += len(parts) > 1
+            assert sum(size for *_, size in parts) == length
+            filled.update({window: size for window, _, _, size in parts})
+    assert sorted(filled) == list(range(len(filled)))
+    assert sum(size < 1024 for size in filled.values()) <= 10 and cut < 300
+
+
 def test_fullest_window_is_the_best_multiset():
     chosen = fullest_window({7: 1, 5: 1, 4: 2}, 15)
     assert sum(k * n for k, n in chosen.items()) == 15
