@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropsight.llm.language import identify_languages
+from dropsight.llm.language import OTHER, identify_languages
 from dropsight.llm.line_dedup import without_repeated_lines
 from dropsight.llm.minhash import near_duplicates
 from dropsight.llm.packing import pack_documents
@@ -33,12 +33,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language; the source acts as the host."""
+    """Drop documents in none of the table's languages; the source acts as the host."""
     found = identify_languages(docs.select(
         F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"),
         F.col("source").alias("host"), F.lit(None).cast("string").alias("domain"),
         F.lit(None).cast("string").alias("suffix")))
-    return _without(docs, found.where(F.col("probability") < LEAST_CERTAIN)
+    return _without(docs, found.where((F.col("language") == OTHER) | (F.col("probability") < LEAST_CERTAIN))
                     .withColumnRenamed("id", "doc_id"))
 
 

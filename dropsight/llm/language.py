@@ -4,7 +4,9 @@ The text gives a likelihood per language from its byte pairs.  What the markup
 declares and how the address ends are further evidence: how often each occurs
 with each language is counted over the whole table.  The prior comes from the
 host's other pages, smoothed towards its parent domain and that towards the
-whole table, so a host with few pages leans on its relatives.
+whole table, so a host with few pages leans on its relatives.  A text that
+every known language explains worse than evenly spread byte pairs do is in
+none of them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,11 @@ from dropsight.llm.letters import PAIRS, pair_counts
 from dropsight.llm.main_text import main_texts
 from dropsight.llm.tables import stored
 
-LANGUAGES = ("de", "en", "es", "fr")
+OTHER = "other"
+# A code is a language of the table when so many rows, and this share of all
+# rows with a code, declare it; rarer ones are mostly slips.
+LEAST_ROWS = 10
+LEAST_SHARE = 0.002
 # Neighbouring byte pairs depend on each other: a text counts as this many
 # independent ones at most.
 EVIDENCE = 60.0
@@ -52,6 +58,15 @@ def _pair_totals(rows: DataFrame, languages: Sequence[str]) -> np.ndarray:
     return totals
 
 
+def declared_languages(rows: DataFrame) -> list[str]:
+    """Two-letter codes that enough rows declare, in order."""
+    # At most 676 rows, whatever the size of the table.
+    counts = {r["declared"]: r["count"] for r in rows.where(F.col("declared").rlike("^[a-z]{2}$"))
+              .groupBy("declared").count().collect()}
+    least = max(LEAST_ROWS, LEAST_SHARE * sum(counts.values()))
+    return sorted(code for code, n in counts.items() if n >= least)
+
+
 def _per_language(languages: Sequence[str], value: object) -> Column:
     return F.array(*[value(k) for k in range(len(languages))])
 
@@ -62,25 +77,31 @@ def _shares(scored: DataFrame, keys: list[str], name: str, n: int) -> DataFrame:
     return stored(scored.groupBy(*keys).agg(F.array(*sums).alias(name)), name)
 
 
-def identify_languages(rows: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
+def identify_languages(rows: DataFrame, languages: Sequence[str] | None = None) -> DataFrame:
     """Name each row's language: (id, language, probability, text_language).
 
     ``rows`` has id, text, declared (language code that the markup or the
     source states), suffix (last part of the address), domain and host; all
     but the id may be null, and null evidence is left out.  ``text_language``
-    is the choice of the text alone.  A text without letters is judged by the
-    other evidence.  Repeated rows count as further pages of their host; an
+    is the choice of the text alone.  The languages are those that the table
+    declares, unless given, and ``other`` for texts in none of them; without
+    any, language and probability are null.  An empty text is judged by the other evidence.  Repeated rows count as further pages of their host; an
     empty table gives no rows; other columns are ignored.
     """
-    languages, n = list(languages), len(languages)
-    rows = rows.select("id", F.coalesce("text", F.lit("")).alias("text"),
+    rows = rows.select("id", F.lower(F.coalesce("text", F.lit(""))).alias("text"),
                        F.lower(F.substring("declared", 1, 2)).alias("declared"),
                        F.lower("suffix").alias("suffix"), F.lower("domain").alias("domain"),
                        F.lower("host").alias("host"))
     # Both passes over the texts start from the same table.
     rows = stored(rows, "evidence")
-    totals = _pair_totals(rows, languages) + 0.5
+    known = declared_languages(rows) if languages is None else list(languages)
+    if not known:
+        return rows.select("id", F.lit(None).cast("string").alias("language"),
+                           F.lit(None).cast("double").alias("probability"),
+                           F.lit(None).cast("string").alias("text_language"))
+    totals = np.vstack((_pair_totals(rows, known) + 0.5, np.ones(PAIRS)))
     weights = np.log(totals / totals.sum(axis=1, keepdims=True)).T
+    languages, n = [*known, OTHER], len(known) + 1
 
     @F.arrow_udf("array<double>")
     def likelihood(texts: pa.Array) -> pa.Array:

@@ -229,6 +229,21 @@ def test_language_evidence_settles_short_texts(spark):
     assert (found[0], found[100], found[200]) == ("en", "de", "de") and len(found) == 62
 
 
+def test_texts_in_no_declared_language_are_dropped(spark):
+    known = {"en": "the thing that is with them and the others in this house",
+             "de": "der die und das nicht mit einem alten haus in der stadt",
+             "it": "questa mattina siamo usciti di casa con gli amici"}
+    strange = ["Сегодня утром мы вышли из дома и пошли к реке", "今朝、私たちは家を出て川まで歩きました。",
+               "39184 20481 99201 4471 0029 18374 55102", "#$%&*()!@ ~~^^ {}[]|| <>?:; +=-_ ,./"]
+    rows = [(k * 200 + n, text, lang) for k, (lang, text) in enumerate(known.items()) for n in range(200)]
+    rows += [(900, known["it"].upper(), None), *((1000 + n, text, "en") for n, text in enumerate(strange))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit("s"))
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows if r[0] < 1000}
+    undeclared = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, undeclared, "").count() == len(rows)
+
+
 def test_toxic_spans_lie_on_the_telling_words():
     draw = random.Random(8)
     plain = [" ".join(draw.choices([f"w{n}" for n in range(60)], k=30)) for _ in range(200)]
