@@ -39,10 +39,14 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)"
     r"""((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNDISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Names on these describe the page's layout, not what they hold.
+WHOLE = frozenset("html body main article".split())
 
 SURE = 12.0
+# What a name costs: a long text without links outweighs one, hardly two.
+NAMED = 2.0
 NEIGHBOUR = 0.8
 SAME_PARENT = 0.6
 
@@ -60,13 +64,21 @@ def _worth(tag: str, attributes: str, parent: float) -> float:
     """How much an element's name and attributes speak for content, given its parent."""
     if parent <= -SURE:
         return parent
-    names = {w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())} \
-        if attributes else set()
+    given = {found[1].lower(): (found[2] or found[3] or found[4] or "").lower()
+             for found in ATTRIBUTE.finditer(attributes)} if attributes else {}
     headline = tag == "header" and parent > 0
-    if (tag in FURNITURE and not headline) or names & FURNITURE_WORDS - ({"header"} if headline else set()) \
-            or (attributes and HIDDEN.search(attributes)):
+    if (tag in FURNITURE and not headline) or given.get("hidden", "false") != "false" \
+            or UNDISPLAYED.search(given.get("style", "")):
         return -SURE
-    if tag in ("article", "main") or names & CONTENT_WORDS:
+    names = set() if tag in WHOLE else {
+        name for key in ("class", "id", "role") for name in given.get(key, "").split()}
+    furniture = bool(names & FURNITURE_WORDS - ({"header"} if headline else set()))
+    content = bool(names & CONTENT_WORDS)
+    if tag in ("article", "main"):
+        return max(parent, 3.0) if parent >= 0 else parent + 3.0
+    if furniture and not content:
+        return min(parent, 0.0) - NAMED
+    if content and not furniture and parent >= 0:
         return max(parent, 3.0)
     return parent
 
@@ -83,7 +95,7 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             _, parent, worth = next(t for t in reversed(open_tags) if t[0] not in INLINE)
-            looks = min(len(text) / 80, 2.0) - 0.5 - 4.0 * min(linked / len(text), 1.0)
+            looks = min(max(len(text) - linked, 0) / 80, 4.5) - 0.5 - 4.0 * min(linked / len(text), 1.0)
             blocks.append(Block(text, parent, worth + looks if worth > -SURE else -SURE))
         parts.clear()
         linked = 0

@@ -207,6 +207,19 @@ def test_page_text_keeps_the_article_only():
     assert page_text("") == page_text("<nav>Menu</nav>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article>{}</article></body>",
+    "<body class=sidebar><article class='post comments-open comments'>{}</article></body>",
+    "<div class='overflow-hidden'><article>{}</article></div>",
+    "<div class='page' aria-hidden=false><div id=overlay><article>{}</article></div></div>",
+    "<div class=widget>{}</div>",
+])
+def test_layout_names_do_not_hide_the_article(page):
+    story = "The river rose by a metre in one night, and the people of the village moved to the hill. " * 4
+    furniture = "<div class=sidebar><a href=x>More</a></div><p hidden>Secret</p><p style='display:none'>Gone</p>"
+    assert page_text(page.format(f"<p>{story}</p>") + furniture) == story.strip()
+
+
 def test_labelling_is_a_minimum_cut():
     draw = random.Random(4)
     for _ in range(60):
