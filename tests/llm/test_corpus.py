@@ -296,10 +296,19 @@ def test_edit_distance_equals_the_full_table(a: str, b: str):
 
 def test_separators_do_not_make_table_rows_alike():
     rows = [f"a{k} | b{k} | c{k} | d{k} | e{k} | f{k} | g{k}" for k in range(20)]
-    (_, _, _, _, buckets, _), = _line_digests(pa.array(rows))
+    (_, _, _, _, buckets, *_), = _line_digests(pa.array(rows))
     assert all(len(set(column)) == len(rows) for column in buckets.T.tolist())
 
 
+def test_short_lines_of_many_documents_stay_once(spark):
+    docs = spark.createDataFrame(
+        [(n, f"All rights reserved.\n\nstory {n}" + "\nla la" * 4 * (n < 2)) for n in range(5)],
+        "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in without_repeated_lines(docs).collect()}
+    assert found == {n: "All rights reserved.\n" * (n == 0) + f"\nstory {n}" + "\nla la" * 4 * (n < 2)
+                     for n in range(5)}
+
+
 def test_lines_with_changed_words_are_found(spark):
     """Every pair at edit similarity 0.8 by brute force, in made-up lines of 10 to 100 words."""
     draw = random.Random(8)
