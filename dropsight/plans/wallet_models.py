@@ -94,7 +94,7 @@ def seller_features(transfers: DataFrame, transactions: DataFrame,
         "campaign_id", "wallet", "label", "first_claim", "horizon",
         F.log1p("_tokens").alias("log_received"),
         F.col("claims_7d").cast("double").alias("claims"),
-        F.least(F.coalesce(share, F.lit(0.0)), F.lit(10.0)).alias("sent_share_7d"),
+        F.log1p(F.coalesce(share, F.lit(0.0))).alias("sent_share_7d"),
         F.coalesce("sends_7d", F.lit(0)).cast("double").alias("sends_7d"),
         F.coalesce("destinations_7d", F.lit(0)).cast("double").alias("destinations_7d"),
         F.coalesce(hours, F.lit(24.0 * HORIZON_DAYS)).alias("hours_to_first_send_7d"),

@@ -414,6 +414,20 @@ def test_seller_features_ignore_rows_after_the_first_week(spark, small):
     assert a == b
 
 
+def test_seller_features_tell_large_shares_apart(spark, small):
+    from dropsight.plans.wallet_models import seller_features
+
+    w = reports.Workspace(spark, small)
+    givers = [r[0] for r in w.campaigns.frame.select("distributor").distinct().collect()]
+
+    def largest(factor: int) -> float:
+        sent = F.when(F.col("from_address").isin(givers), F.col("raw_amount")).otherwise(
+            (F.col("raw_amount") * factor).cast("decimal(38,0)"))
+        return seller_features(w.transfers.withColumn("raw_amount", sent), w.transactions, w.campaigns) \
+            .agg(F.max("sent_share_7d")).first()[0]
+    assert largest(1000) > largest(100)
+
+
 def test_refresh_publishes_the_direct_reports(spark, small, tmp_path):
     out = str(tmp_path / "dashboards")
     counts = {r["report"]: r["row_count"]
