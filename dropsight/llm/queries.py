@@ -18,7 +18,9 @@ from dropsight.llm.line_dedup import without_repeated_lines
 from dropsight.llm.main_text import main_texts
 from dropsight.llm.minhash import near_duplicates
 from dropsight.llm.packing import pack_documents
+from dropsight.llm.passages import without_repeated_passages
 from dropsight.llm.quality import quality_scores
+from dropsight.llm.resampling import importance_resample
 from dropsight.llm.tables import read_table
 from dropsight.llm.toxicity import toxicity_scores
 from dropsight.llm.vector_links import linked_vectors
@@ -90,3 +92,16 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every web page from its text, markup, address and host."""
     found = identify_languages(page_evidence(read_table(spark, folder, "pages")))
     return found.withColumnRenamed("id", "page_id")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts."""
+    return importance_resample(read_table(spark, folder, "documents"),
+                               read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is 400-byte passages found elsewhere, and a digest of the rest."""
+    cut = without_repeated_passages(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
