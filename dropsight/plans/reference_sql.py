@@ -39,6 +39,8 @@ _HELPERS: dict[str, tuple[str, ...]] = {
     "early_senders": ("direct_positions",),
     "recipient_activity_weeks": ("direct_positions",),
     "claim_anomalies": ("direct_positions",),
+    "token_swaps": ("direct_positions",),
+    "sybil_funding_trees": ("direct_positions",),
     "reconcile_wallet_positions": ("direct_positions",),
     "claim_signers": ("claim_txs",),
     "batched_claims": ("claim_txs",),

@@ -25,7 +25,9 @@ from dropsight.plans import (
     claim_transactions,
     cohort_reports,
     curated,
+    funding,
     ledger,
+    ownership,
     price_reports,
     quality,
     reconcile_reports,
@@ -58,6 +60,14 @@ class Workspace:
     def transactions(self) -> DataFrame:
         return clean.clean_transactions(self.sources.chain_transactions)
 
+    @property
+    def payments(self) -> DataFrame:
+        return clean.clean_payments(self.sources.native_transfers)
+
+    @property
+    def labels(self) -> DataFrame:
+        return clean.clean_labels(self.sources.address_labels)
+
     @property
     def ledger_transfers(self) -> DataFrame:
         return clean.clean_ledger_transfers(self.sources.multichain_transfers)
@@ -571,3 +581,29 @@ def airdrop_impact(spark: SparkSession, root: str) -> DataFrame:
 def recipient_activity_weeks(spark: SparkSession, root: str) -> DataFrame:
     w = Workspace(spark, root)
     return adoption.recipient_activity_weeks(w.transfers, w.transactions, w.campaigns)
+
+
+# Ownership and funding -----------------------------------------------------
+
+def trace_claimed_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Where claimed tokens rest at the end of observation: wallets, exchanges, bridges or burned."""
+    w = Workspace(spark, root)
+    return ownership.trace_claimed_tokens(w.transfers, w.labels, w.campaigns)
+
+
+def token_holder_history(spark: SparkSession, root: str) -> DataFrame:
+    """How many addresses hold each campaign's token, day by day, and how concentrated it is."""
+    w = Workspace(spark, root)
+    return ownership.token_holder_history(w.transfers, w.campaigns)
+
+
+def token_swaps(spark: SparkSession, root: str) -> DataFrame:
+    """Swaps of one token for another, told apart from mere transfers."""
+    w = Workspace(spark, root)
+    return ownership.token_swaps(w.transfers, w.transactions, w.campaigns)
+
+
+def sybil_funding_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients grouped by the wallet that first paid for them, however many hands ago."""
+    w = Workspace(spark, root)
+    return funding.sybil_funding_trees(w.transfers, w.payments, w.labels, w.campaigns)

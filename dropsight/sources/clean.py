@@ -117,6 +117,24 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return latest_per_key(normalize_transactions(raw), TRANSACTION_KEY, transaction_version_order())
 
 
+def clean_payments(raw: DataFrame) -> DataFrame:
+    """Payments in the chain's own coin, one row per (chain, tx_hash, trace_index): the latest load wins."""
+    rows = raw.select("chain", lower_text("tx_hash").alias("tx_hash"), "trace_index", "block_timestamp",
+                      lower_text("from_address").alias("from_address"),
+                      lower_text("to_address").alias("to_address"), "raw_amount", "inserted_timestamp")
+    return latest_per_key(rows, ("chain", "tx_hash", "trace_index"),
+                          [F.col("inserted_timestamp").desc(), F.col("raw_amount").desc_nulls_last()])
+
+
+def clean_labels(raw: DataFrame) -> DataFrame:
+    """(chain, address, category) of labelled addresses: the latest label, then the first by name."""
+    rows = raw.select("chain", lower_text("address").alias("address"),
+                      F.lower(F.trim("category")).alias("category"), "added_timestamp")
+    return latest_per_key(rows, ("chain", "address"),
+                          [F.col("added_timestamp").desc(), F.col("category").asc_nulls_last()]) \
+        .drop("added_timestamp")
+
+
 def clean_ledger_transfers(raw: DataFrame) -> DataFrame:
     """Multichain ledger rows, verbatim repeats once, hex text addresses."""
     return raw.distinct().select(

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """The six provider tables under one folder, read lazily."""
+    """The provider tables under one folder, read lazily."""
 
     spark: SparkSession
     root: str
@@ -51,6 +51,14 @@ class Sources:
     def chain_transactions(self) -> DataFrame:
         return self.table("chain_transactions")
 
+    @property
+    def native_transfers(self) -> DataFrame:
+        return self.table("native_transfers")
+
+    @property
+    def address_labels(self) -> DataFrame:
+        return self.table("address_labels")
+
     @property
     def token_prices(self) -> DataFrame:
         return self.table("token_prices")

@@ -1,4 +1,4 @@
-"""Declared schemas of the six provider tables and of the clean tables.
+"""Declared schemas of the provider tables and of the clean tables.
 
 Readers always pass these schemas, so a file with a drifted or missing
 column fails or reads NULL instead of silently changing types, and Spark
@@ -121,11 +121,36 @@ CAMPAIGNS = _schema(
     ("kept_at", DoubleType()),
 )
 
+# Curated provider: payments in a chain's own coin.
+NATIVE_TRANSFERS = _schema(
+    ("tx_hash", StringType()),
+    ("chain", StringType()),
+    ("block_number", LongType()),
+    ("block_timestamp", TimestampType()),
+    ("trace_index", LongType()),
+    ("from_address", StringType()),
+    ("to_address", StringType()),
+    ("raw_amount", AMOUNT),
+    ("inserted_timestamp", TimestampType()),
+)
+
+# Who runs well-known addresses.
+ADDRESS_LABELS = _schema(
+    ("address", StringType()),
+    ("chain", StringType()),
+    ("name", StringType()),
+    ("category", StringType()),
+    ("source", StringType()),
+    ("added_timestamp", TimestampType()),
+)
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "token_transfers": TOKEN_TRANSFERS,
     "multichain_transfers": MULTICHAIN_TRANSFERS,
     "transfer_legs": TRANSFER_LEGS,
     "chain_transactions": CHAIN_TRANSACTIONS,
+    "native_transfers": NATIVE_TRANSFERS,
+    "address_labels": ADDRESS_LABELS,
     "token_prices": TOKEN_PRICES,
     "campaigns": CAMPAIGNS,
 }

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("token_transfers", "multichain_transfers", "transfer_legs", "chain_transactions",
-          "token_prices", "campaigns", "events")
+          "token_prices", "campaigns", "events", "native_transfers", "address_labels")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -46,6 +46,9 @@ KEYS = {
     "early_senders": ["campaign_id", "wallet"],
     "airdrop_impact": ["campaign_id", "metric", "phase"],
     "recipient_activity_weeks": ["campaign_id", "is_new", "week"],
+    "token_swaps": ["chain", "tx_hash"],
+    "token_holder_history": ["campaign_id", "day"],
+    "sybil_funding_trees": ["campaign_id", "wallet"],
     "claim_gas_costs": ["campaign_id", "tx_date"],
     "claim_signers": ["campaign_id", "signed_by"],
     "campaign_claim_funnel": ["campaign_id", "claim_date"],
