@@ -19,8 +19,11 @@ from dropsight.sources.storage import ensure_checkpoint_dir
 
 def cohort_transfer_clusters(transfers: DataFrame, campaigns: CampaignSet,
                              lookback_days: int = 30) -> DataFrame:
-    """Recipients linked by transfers of any token among themselves, as components."""
-    members = direct_positions(transfers, campaigns, keep_null_receiver=False) \
+    """Recipients linked by transfers of any token among themselves, as components.
+
+    The distributor is no member: its claims would link all recipients.
+    """
+    members = direct_positions(transfers, campaigns, exclude_distributor=True, keep_null_receiver=False) \
         .select("campaign_id", "wallet")
     dim = campaigns.dimension.select("campaign_id", F.col("chain").alias("_cc"), "claim_start",
                                      "observe_end")

@@ -23,6 +23,8 @@ from dropsight.sources.readers import read_table
 from dropsight.sources.storage import new_run_folder, read_marker, write_marker
 
 CURRENT = "CURRENT"
+# Reports are written in this order, so each series runs by date.
+ORDER = ("campaign_id", "date", "price_date", "tx_date")
 
 
 @dataclass
@@ -97,7 +99,8 @@ def refresh_airdrop_reports(spark: SparkSession, source_root: str, output_root:
         # Reports are bounded by campaigns x days, so one file each suffices;
         # repartition (not coalesce) keeps the report's own last stage parallel
         # and shuffles only the finished rows into the single writer.
-        df.repartition(1).write.mode("error").parquet(path)
+        df.repartition(1).sortWithinPartitions(*[c for c in ORDER if c in df.columns]) \
+            .write.mode("error").parquet(path)
         return name, spark.read.parquet(path).count()
 
     # Independent report jobs are submitted together so Spark can overlap them.

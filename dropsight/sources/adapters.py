@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropsight.functions.addresses import hex_text
-from dropsight.sources.schemas import CHAIN_TRANSACTIONS, TOKEN_TRANSFERS
+from dropsight.sources.schemas import (
+    CHAIN_TRANSACTIONS,
+    MULTICHAIN_TRANSFERS,
+    TOKEN_TRANSFERS,
+    TRANSFER_LEGS,
+)
 
 # Names under which providers publish the price actually paid per gas unit.
 PAID_GAS_PRICE_NAMES = ("effective_gas_price", "gas_price_paid", "EFFECTIVE_GAS_PRICE")
@@ -81,3 +86,23 @@ def curated_transactions_of_chain(df: DataFrame, chain: str,
         else:
             cols.append(_column_or_null(df, field.name, field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def legs_of_chain(df: DataFrame, chain: str) -> DataFrame:
+    """A per-chain table of transfer legs in the ``transfer_legs`` layout.
+
+    The key columns evt_tx_hash, evt_index and transfer_type are required."""
+    _require(df, "evt_tx_hash", "evt_index", "transfer_type")
+    return df.select(*[F.lit(chain).alias("blockchain") if f.name == "blockchain"
+                       else _column_or_null(df, f.name, f.dataType).alias(f.name) for f in TRANSFER_LEGS.fields])
+
+
+def ledger_transfers_of_chains(df: DataFrame) -> DataFrame:
+    """A transfer table of all chains in the ``multichain_transfers`` layout.
+
+    The key columns blockchain, tx_hash and evt_index are required."""
+    _require(df, "blockchain", "tx_hash", "evt_index")
+    day = F.to_date("block_time").alias("block_date")
+    return df.select(*[day if f.name == "block_date" and f.name not in df.columns
+                       else _column_or_null(df, f.name, f.dataType).alias(f.name)
+                       for f in MULTICHAIN_TRANSFERS.fields])

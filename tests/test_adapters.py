@@ -5,7 +5,7 @@ Addresses and amounts below are made up for the tests.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from dropsight.campaigns import load_campaign_set
 from dropsight.presets import reference_campaigns
-from dropsight.sources.adapters import curated_transactions_of_chain, curated_transfers_of_chain
+from dropsight.plans.provider_reports import write_series
+from dropsight.sources.adapters import (
+    curated_transactions_of_chain,
+    curated_transfers_of_chain,
+    ledger_transfers_of_chains,
+    legs_of_chain,
+)
 from dropsight.sources.schemas import CHAIN_TRANSACTIONS, TOKEN_TRANSFERS
 
 
@@ -55,3 +61,28 @@ def test_binary_addresses_become_hex_text(spark):
     assert shape(out.schema) == shape(TOKEN_TRANSFERS)
     row = out.collect()[0]
     assert (row["contract_address"], row["from_address"], row["to_address"]) == ("0x0abc", "0x01", None)
+
+
+def test_ledger_tables_need_their_keys(spark):
+    when = datetime(2024, 1, 2, 3, 4, 5)
+    legs = spark.createDataFrame([(when, bytearray(b"\x0a"), "send", 3)],
+                                 "evt_block_time timestamp, evt_tx_hash binary, transfer_type string, evt_index int")
+    assert legs_of_chain(legs, "arbitrum").collect()[0]["blockchain"] == "arbitrum"
+    with pytest.raises(ValueError, match="evt_index"):
+        legs_of_chain(legs.drop("evt_index"), "arbitrum")
+    moves = spark.createDataFrame([("optimism", when, bytearray(b"\x0a"), 3)],
+                                  "blockchain string, block_time timestamp, tx_hash binary, evt_index long")
+    assert str(ledger_transfers_of_chains(moves).collect()[0]["block_date"]) == "2024-01-02"
+    with pytest.raises(ValueError, match="tx_hash"):
+        ledger_transfers_of_chains(moves.drop("tx_hash"))
+
+
+def test_written_series_run_by_date(spark, tmp_path):
+    rows = [("curated", "c", "gas_daily", date(2025, 1, d), d, "tx_count", float(d)) for d in range(28, 0, -1)]
+    series = spark.createDataFrame(rows, "provider string, campaign_id string, analysis string, day date, "
+                                         "position int, measure string, value double")
+    write_series(series, str(tmp_path / "series"))
+    files = list((tmp_path / "series").rglob("*.parquet"))
+    assert len(files) == 1
+    days = [r["day"] for r in spark.read.parquet(str(files[0])).collect()]
+    assert days == sorted(days) and len(days) == 28
