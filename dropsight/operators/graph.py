@@ -72,7 +72,7 @@ def hops_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
         frontier = nxt
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              block: int = 5) -> DataFrame:
     """PageRank per graph over weighted directed edges.
 
@@ -115,6 +115,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         if done % block:
             continue
         delta = ranks.join(prev.withColumnRenamed("score", "_old"), ["graph", "node"]) \
-            .agg(F.max(F.abs(F.col("score") - F.col("_old"))).alias("d")).collect()[0]["d"]
+            .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("d")).collect()[0]["d"]
         if delta is None or delta < tol:
             return ranks

@@ -136,5 +136,5 @@ def price_outliers(quotes: DataFrame, window_minutes: int = 60, ratio: float = 3
     judged = near.select("chain", "token", "minute", "price",
                          F.when(n > 0, median).alias("reference_price"))
     judged = judged.filter(F.col("reference_price").isNotNull()) \
-        .withColumn("ratio", F.col("price") / F.col("reference_price"))
+        .withColumn("ratio", F.try_divide("price", "reference_price"))
     return judged.filter((F.col("ratio") >= ratio) | (F.col("ratio") <= 1.0 / ratio))

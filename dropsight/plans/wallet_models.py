@@ -108,6 +108,20 @@ def is_test_wallet(wallet: F.Column, share: int = 5) -> F.Column:
     return F.pmod(F.xxhash64(F.lower(wallet)), F.lit(share)) == 0
 
 
+def _scored(features: DataFrame, model: PipelineModel) -> DataFrame:
+    return model.transform(features).withColumn("score", vector_to_array("probability")[1])
+
+
+def score_sellers(transfers: DataFrame, transactions: DataFrame, campaigns: CampaignSet,
+                  model_path: str) -> DataFrame:
+    """Score every recipient with a model that :func:`seller_prediction` saved.
+
+    Only rows before a wallet's first claim plus seven days enter its score.
+    """
+    features = seller_features(transfers, transactions, campaigns)
+    return _scored(features, PipelineModel.load(model_path)).select("campaign_id", "wallet", "score")
+
+
 def seller_prediction(transfers: DataFrame, transactions: DataFrame, campaigns: CampaignSet,
                       model_path: str | None = None) -> SellerModelResult:
     """Fit a logistic model on training wallets and score the test wallets.
@@ -128,8 +142,7 @@ def seller_prediction(transfers: DataFrame, transactions: DataFrame, campaigns:
         LogisticRegression(featuresCol="_features", labelCol="_y", maxIter=100, regParam=0.01),
     ])
     model = pipeline.fit(feats.filter(~F.col("_test")))
-    scored = model.transform(feats.filter(F.col("_test")))
-    scored = scored.withColumn("score", vector_to_array("probability")[1])
+    scored = _scored(feats.filter(F.col("_test")), model)
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="_y",
                                         metricName="areaUnderROC").evaluate(scored)
     log.info("seller prediction: ROC AUC on test wallets = %.4f", auc)

@@ -238,7 +238,7 @@ def price_jumps(quotes: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Quoted minutes whose mean price moved by ``threshold`` or more from the previous one."""
     per_minute = quotes.groupBy("chain", "token", "minute").agg(F.avg("price").alias("price"))
     prev = with_previous(per_minute, ["chain", "token"], "minute", ["price"])
-    change = F.col("price") / F.col("prev_price") - 1
+    change = F.try_divide("price", "prev_price") - 1
     return prev.filter(F.col("prev_minute").isNotNull() & (F.abs(change) >= threshold)).select(
         "chain", "token", "minute", "prev_minute", "prev_price", "price", change.alias("change"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict, deque
+from datetime import timedelta
 
 import duckdb
 import pytest
@@ -368,7 +369,7 @@ def test_clusters_equal_union_find(spark, small):
     trans = w.transfers.collect()
     expected = {}
     for cid, c in camps.items():
-        parent = {m: m for m in members[cid]}
+        parent = {m: m for m in members[cid] - {c["distributor"]}}
 
         def find(x):
             while parent[x] != x:
@@ -438,3 +439,25 @@ def test_refresh_publishes_the_direct_reports(spark, small, tmp_path):
         direct = getattr(reports, name)(spark, small)
         assert published.count() == n
         assert rows(published, direct.columns) == rows(direct)
+
+
+def test_saved_model_ignores_rows_after_the_first_week(spark, small, tmp_path):
+    from dropsight.plans.wallet_models import score_sellers, seller_prediction
+
+    w = reports.Workspace(spark, small)
+    path = str(tmp_path / "model")
+    fitted = seller_prediction(w.transfers, w.transactions, w.campaigns, model_path=path)
+    again = {tuple(r)[:2]: r["score"] for r in score_sellers(
+        w.transfers, w.transactions, w.campaigns, path).collect()}
+    for r in fitted.scores.collect():
+        assert abs(again[r["campaign_id"], r["wallet"]] - r["score"]) < 1e-12
+    last = w.transfers.agg(F.max("block_timestamp")).collect()[0][0]
+    early = {tuple(r)[:2]: r["first_claim"] for r in reports.time_to_first_sale(spark, small)
+             .select("campaign_id", "wallet", "first_claim").collect()}
+    horizon = min(early.values()) + timedelta(days=7)
+    assert horizon < last
+    cut = {tuple(r)[:2]: r["score"] for r in score_sellers(
+        w.transfers.where(F.col("block_timestamp") < horizon),
+        w.transactions.where(F.col("block_timestamp") < horizon), w.campaigns, path).collect()}
+    first = [key for key, claim in early.items() if claim + timedelta(days=7) <= horizon]
+    assert first and all(abs(cut[key] - again[key]) < 1e-12 for key in first)
