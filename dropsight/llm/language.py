@@ -12,7 +12,6 @@ none of them.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,9 @@ from dropsight.llm.main_text import main_texts
 from dropsight.llm.tables import stored
 
 OTHER = "other"
-# A code is a language of the table when so many rows, and this share of all
-# rows with a code, declare it; rarer ones are mostly slips.
-LEAST_ROWS = 10
-LEAST_SHARE = 0.002
+# Byte pairs of the whole table that count towards each language, so a few rows
+# make a language without making its profile a copy of them.
+COMMON_PAIRS = 500.0
 # Neighbouring byte pairs depend on each other: a text counts as this many
 # independent ones at most.
 EVIDENCE = 60.0
@@ -44,7 +42,7 @@ def _pair_totals(rows: DataFrame, languages: Sequence[str]) -> np.ndarray:
             for counts in pair_counts(batch.column("text")):
                 own = declared[at:at + len(counts)]
                 at += len(counts)
-                for k in range(len(languages)):
+                for k in set(own.tolist()) - {-1}:
                     total[k] += counts[own == k].sum(axis=0)
             k, pair = np.nonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -59,16 +57,17 @@ def _pair_totals(rows: DataFrame, languages: Sequence[str]) -> np.ndarray:
 
 
 def declared_languages(rows: DataFrame) -> list[str]:
-    """Two-letter codes that enough rows declare, in order."""
-    # At most 676 rows, whatever the size of the table.
-    counts = {r["declared"]: r["count"] for r in rows.where(F.col("declared").rlike("^[a-z]{2}$"))
-              .groupBy("declared").count().collect()}
-    least = max(LEAST_ROWS, LEAST_SHARE * sum(counts.values()))
-    return sorted(code for code, n in counts.items() if n >= least)
+    """Two-letter codes that any row declares, in order: 676 at most, whatever the table's size."""
+    return sorted(r["declared"] for r in rows.where(F.col("declared").rlike("^[a-z]{2}$"))
+                  .select("declared").distinct().collect())
 
 
-def _per_language(languages: Sequence[str], value: object) -> Column:
-    return F.array(*[value(k) for k in range(len(languages))])
+def pair_profiles(totals: np.ndarray) -> np.ndarray:
+    """Frequencies of byte pairs by language, leaning on those of all languages, and a flat one last."""
+    overall = totals.sum(axis=0) + 0.5
+    smoothed = totals + COMMON_PAIRS * overall / overall.sum()
+    flat = np.full((1, totals.shape[1]), 1.0 / totals.shape[1])
+    return np.vstack((smoothed / smoothed.sum(axis=1, keepdims=True), flat))
 
 
 def _shares(scored: DataFrame, keys: list[str], name: str, n: int) -> DataFrame:
@@ -83,10 +82,12 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] | None = None)
     ``rows`` has id, text, declared (language code that the markup or the
     source states), suffix (last part of the address), domain and host; all
     but the id may be null, and null evidence is left out.  ``text_language``
-    is the choice of the text alone.  The languages are those that the table
-    declares, unless given, and ``other`` for texts in none of them; without
-    any, language and probability are null.  An empty text is judged by the other evidence.  Repeated rows count as further pages of their host; an
-    empty table gives no rows; other columns are ignored.
+    is the choice of the text alone.  The languages are all that the table
+    declares, however rarely, unless given, and ``other`` for texts in none of them; without
+    any, language and probability are null.  An empty text is
+    judged by the other evidence; a very long one counts no more than a page of
+    text.  Ties go to the first language by code.  Repeated rows count as further
+    pages of their host; an empty table gives no rows; other columns are ignored.
     """
     rows = rows.select("id", F.lower(F.coalesce("text", F.lit(""))).alias("text"),
                        F.lower(F.substring("declared", 1, 2)).alias("declared"),
@@ -99,8 +100,7 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] | None = None)
         return rows.select("id", F.lit(None).cast("string").alias("language"),
                            F.lit(None).cast("double").alias("probability"),
                            F.lit(None).cast("string").alias("text_language"))
-    totals = np.vstack((_pair_totals(rows, known) + 0.5, np.ones(PAIRS)))
-    weights = np.log(totals / totals.sum(axis=1, keepdims=True)).T
+    weights = np.log(pair_profiles(_pair_totals(rows, known))).T
     languages, n = [*known, OTHER], len(known) + 1
 
     @F.arrow_udf("array<double>")
@@ -127,23 +127,30 @@ def identify_languages(rows: DataFrame, languages: Sequence[str] | None = None)
         table = _shares(scored.where(F.col(key).isNotNull()), [key], f"by_{key}", n)
         joined = joined.join(table, key, "left")
 
-    def seen(name: str, k: int) -> Column:
-        """Probability mass of language k under a key, this row left out."""
-        return F.coalesce(F.greatest(F.col(name)[k] - F.col("chance")[k], F.lit(0.0)), F.lit(0.0))
+    shares = F.array(*[F.lit(x) for x in share])
+    none = F.array(*[F.lit(0.0)] * n)
 
-    def prior(k: int) -> Column:
-        def smoothed(name: str, above: Column) -> Column:
-            total = reduce(lambda a, b: a + b, [seen(name, i) for i in range(n)])
-            return (seen(name, k) + SMOOTHING * above) / (total + SMOOTHING)
-        return smoothed("by_host", smoothed("by_domain", F.lit(share[k])))
+    def seen(name: str) -> Column:
+        """Probability mass of each language under a key, this row left out."""
+        others = F.zip_with(name, "chance", lambda mass, own: F.greatest(mass - own, F.lit(0.0)))
+        return F.coalesce(others, none)
 
-    def evidence(name: str, k: int) -> Column:
-        """Log of how usual the key is in language k, up to a constant."""
-        return F.when(F.col(name).isNull(), 0.0).otherwise(
-            F.log((seen(name, k) + 0.5) / (share[k] * (whole_count + 1.0))))
+    def smoothed(name: str, above: Column) -> Column:
+        total = F.aggregate(seen(name), F.lit(0.0), lambda a, b: a + b)
+        return F.zip_with(seen(name), above, lambda mass, usual: (mass + SMOOTHING * usual) / (total + SMOOTHING))
 
-    logs = _per_language(languages, lambda k: F.col("likelihood")[k] + F.log(prior(k))
-                         + evidence("by_declared", k) + evidence("by_suffix", k))
+    def evidence(key: str) -> Column:
+        """Log of how usual the key is in each language, up to a constant."""
+        return F.when(F.col(key).isNull(), none).otherwise(
+            F.zip_with(seen(f"by_{key}"), shares,
+                       lambda mass, usual: F.log((mass + 0.5) / (usual * (whole_count + 1.0)))))
+
+    def plus(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: x + y)
+
+    joined = joined.withColumn("prior", smoothed("by_domain", shares))
+    prior = F.transform(smoothed("by_host", F.col("prior")), lambda x: F.log(x))
+    logs = plus(plus(F.col("likelihood"), prior), plus(evidence("declared"), evidence("suffix")))
     names = F.array(*[F.lit(x) for x in languages])
 
     def best(values: Column) -> Column:
