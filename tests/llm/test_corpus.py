@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -32,7 +33,7 @@ from dropsight.llm.line_dedup import (
     without_repeated_lines,
 )
 from dropsight.llm.linking import connected_components
-from dropsight.llm.main_text import content_side, page_text
+from dropsight.llm.main_text import content_side, main_texts, page_text
 from dropsight.llm.minhash import near_duplicates
 from dropsight.llm.packing import fullest_window, pack_documents, plan_windows
 from dropsight.llm.quality import quality_scores
@@ -221,6 +222,52 @@ def test_layout_names_do_not_hide_the_article(page):
     assert page_text(page.format(f"<p>{story}</p>") + furniture) == story.strip()
 
 
+STORY = "The river rose by a metre in one night, and the people of the village moved to the hill. " * 4
+REMARK = "I was there that night too, and what I remember most is the sound of the water in the dark. " * 5
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><article><p>{}</p></article>",
+    "<form action=x><div class=wrap><article><p>{}</p></article></div></form>",
+    "<form><h1 hidden></h1><div><p>{}</p></div></form>",
+    "<article><p>{}</p><div class=comments><p>@</p></div></article>",
+    "<article><p>{}</p></article><ol class=comment-list><li><article class=comment>@</article></ol>",
+    "<article><p>{}</p><div class=sidebar>@</div><div class='ad'>@</div></article>",
+    "<div class=cookie-banner>@</div><main><div class=entry-header></div><p>{}</p></main>",
+    "<article><p title=it's>{}</p></article>",
+    "<article><p class=\"a\"\">{}</p></article>",
+    "<article><p data-x='a>b' title = \"x > y\">{}</p><button>@</button></article>",
+])
+def test_articles_stay_and_furniture_goes(page):
+    assert page_text(page.replace("@", REMARK).replace("{}", STORY)) == STORY.strip()
+
+
+def test_a_short_page_keeps_its_paragraph():
+    assert page_text("<nav><a href=x>Home</a></nav><p>Closed today.</p><footer>Us</footer>") == "Closed today."
+
+
+@pytest.mark.parametrize("page", [
+    "<p title=\"x>word " * 50_000, "<b>word <div>more</div>" * 40_000, "<p>" + "<a href=x>link</a> word<p>" * 30_000,
+    "".join(f"<p>{'word ' * (n % 40)}<p><a href=x>link {n}</a>" for n in range(9_000)), "<!-- x " * 100_000,
+    "</div>" * 100_000 + "<div>" * 50_000,
+])
+def test_bad_markup_takes_linear_time(page):
+    begin = time.process_time()
+    page_text(page)
+    # Generous for slow machines; square time would take minutes.
+    assert time.process_time() - begin < 20
+
+
+def test_main_texts_of_odd_pages(spark):
+    pages = spark.createDataFrame(
+        [(1, f"<article>{STORY}</article>", "old"), (1, f"<article>{STORY}</article>", "old"), (2, None, "old"),
+         (None, "", "old"), (3, "<nav>Menu</nav>", None)], "page_id long, html string, text string")
+    found = [tuple(r) for r in main_texts(pages).select("page_id", "text").collect()]
+    assert sorted(found, key=str) == sorted(
+        [(1, STORY.strip()), (1, STORY.strip()), (2, ""), (None, ""), (3, "")], key=str)
+    assert main_texts(pages.limit(0)).collect() == []
+
+
 def test_labelling_is_a_minimum_cut():
     draw = random.Random(4)
     for _ in range(60):
@@ -367,15 +414,17 @@ def test_lines_with_changed_words_are_found(spark):
     for n in range(300):
         words = [word() for _ in range(draw.randint(10, 100))]
         changed = list(words)
-        for at in draw.sample(range(len(words)), max(1, len(words) // 6)):
+        for at in draw.sample(range(len(words)), max(1, len(words) // draw.choice((6, 12, 24)))):
             changed[at] = (word(), f"{words[at]} {word()}", "")[n % 3]
         lines += [" ".join(words), " ".join(w for w in changed if w)]
-    near = {n for n in range(0, len(lines), 2)
-            if edit_distance(*lines[n:n + 2]) * 5 <= max(map(len, lines[n:n + 2]))}
+    changes = {n: edit_distance(*lines[n:n + 2]) / max(map(len, lines[n:n + 2])) for n in range(0, len(lines), 2)}
+    near = {n for n, part in changes.items() if part <= 0.2}
+    closer = {n for n, part in changes.items() if part <= 0.1}
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     found = {r["keep_doc"]: r["doc"] for r in repeated_lines(docs).collect()}
     assert len(near) > 200 and all(found[n] == n + 1 for n in found) and found.keys() <= near
     assert len(found) >= 0.9 * len(near)
+    assert len(closer) > 100 and len(found.keys() & closer) >= 0.97 * len(closer)
 
 
 def test_all_lines_alike_and_no_lines(spark):
