@@ -32,7 +32,7 @@ from dropsight.plans import (
     quality,
     reconcile_reports,
 )
-from dropsight.plans import refresh
+from dropsight.plans import refresh, updates
 from dropsight.streaming import jobs as streams
 from dropsight.sources import clean, ingest
 from dropsight.sources.readers import Sources, read_table
@@ -474,7 +474,7 @@ def merge_transfer_updates(spark: SparkSession, root: str, cutoff: str | None =
             .alias("t")).collect()[0]["t"]
     limit = F.lit(cutoff).cast("timestamp")
     table = new_run_folder(spark, "merged_transfers")
-    ingest.write_partitioned(clean.clean_transfers(raw.filter(F.col("inserted_timestamp") < limit)), table)
+    ingest.merge_transfer_updates(spark, table, raw.filter(F.col("inserted_timestamp") < limit))
     ingest.merge_transfer_updates(spark, table, raw.filter(F.col("inserted_timestamp") >= limit))
     return ingest.read_clean_transfers(spark, table)
 
@@ -488,6 +488,17 @@ def resume_transfer_ingest(spark: SparkSession, root: str) -> DataFrame:
         "inserted_timestamp")
 
 
+def update_stored_reports(spark: SparkSession, root: str,
+                          cutoff: str = "2025-06-01 00:00:00") -> DataFrame:
+    """Store tables and reports from the rows loaded up to ``cutoff``, add the rest, list what changed."""
+    campaigns = load_campaign_set(read_table(spark, root, "campaigns"))
+    raw = [read_table(spark, root, name) for name in ("token_transfers", "chain_transactions")]
+    folder = new_run_folder(spark, "stored_reports")
+    loaded, limit = F.col("inserted_timestamp"), F.lit(cutoff).cast("timestamp")
+    updates.update_stored_reports(spark, folder, campaigns, *[t.filter(loaded <= limit) for t in raw])
+    return updates.update_stored_reports(spark, folder, campaigns, *[t.filter(loaded > limit) for t in raw])
+
+
 def refresh_airdrop_reports(spark: SparkSession, root: str) -> DataFrame:
     """Ingest all sources, rebuild every campaign report and publish them."""
     output = new_run_folder(spark, "dashboards")

@@ -22,8 +22,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dropsight.sources import clean
+from dropsight.sources.published import is_published, read_published, replace_partitions
 from dropsight.sources.readers import read_table
 from dropsight.sources.schemas import CLEAN_TRANSFERS
 from dropsight.sources.storage import (
@@ -101,61 +103,61 @@ def ingest_token_prices(spark: SparkSession, source_root: str, target: str) -> N
 
 def read_clean_transfers(spark: SparkSession, path: str) -> DataFrame:
     """A stored clean transfer table, in the canonical column order."""
-    return spark.read.schema(CLEAN_TRANSFERS).parquet(path).select(*CLEAN_TRANSFERS.fieldNames())
+    return read_stored(spark, path, CLEAN_TRANSFERS)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table, whether an ingest job wrote it or upserts keep it up to date."""
+    if is_published(spark, path) or not path_exists(spark, path):
+        return read_published(spark, path, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def upsert_latest(spark: SparkSession, table: str, fresh: DataFrame, key: tuple[str, ...],
-                  order: list, partitions: tuple[str, ...] = PARTITIONS) -> DataFrame:
+                  order: list, partitions: tuple[str, ...] = PARTITIONS) -> None:
     """Upsert clean rows into the partitioned table at ``table``, latest version per key.
 
     Only partitions that receive a row, or hold a row it replaces, are
-    rewritten (dynamic partition overwrite).  The merged rows and the list of
-    affected partitions are first checkpointed to the shared checkpoint
-    folder, so the partitions being replaced are no longer being read.
-    Replaying the same rows changes nothing, which makes the upsert safe to
-    retry.  Returns the affected partitions (one row each), so callers can
-    recompute what depends on them, including partitions a reload emptied.
+    written again, aside, and then published together (see
+    :mod:`dropsight.sources.published`); of the others only the key columns
+    are read.  A stop at any point leaves the table as it was, and replaying
+    the same rows changes nothing.  A table that an ingest job wrote is
+    copied once, by the first upsert.
     """
     ensure_checkpoint_dir(spark)
-    columns = fresh.columns
-    if not path_exists(spark, table):
-        write_partitioned(fresh, table, partitions)
-        return spark.read.schema(fresh.schema).parquet(table).select(*partitions).distinct() \
-            .checkpoint(eager=True)
+    if not is_published(spark, table):
+        if not path_exists(spark, table):
+            replace_partitions(spark, table, fresh, partitions)
+            return
+        replace_partitions(spark, table, read_stored(spark, table, fresh.schema), partitions)
     # The batch is cleaned once; the partition list and the merge both read it.
     fresh = fresh.checkpoint(eager=True)
-    base = spark.read.schema(fresh.schema).parquet(table).select(*columns)
+    base = read_published(spark, table, fresh.schema)
     keys = fresh.select(*key).distinct()
-    replaced = base.select(*key, *partitions).join(keys, list(key), "left_semi")
+    replaced = base.select(*dict.fromkeys((*key, *partitions))).join(keys, list(key), "left_semi")
     affected = fresh.select(*partitions).unionByName(replaced.select(*partitions)).distinct() \
         .checkpoint(eager=True)
-    current = base.join(affected, list(partitions), "left_semi").select(*columns)
-    merged = clean.latest_per_key(current.unionByName(fresh), key, order).checkpoint(eager=True)
-    (merged.hint("rebalance", *partitions).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
-     .option("compression", "zstd").parquet(table))
-    return affected
+    current = base.join(F.broadcast(affected), list(partitions), "left_semi").select(*fresh.columns)
+    merged = clean.latest_per_key(current.unionByName(fresh), key, order)
+    replace_partitions(spark, table, merged, partitions, stale=affected)
 
 
-def merge_transfer_updates(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
+def merge_transfer_updates(spark: SparkSession, table: str, updates: DataFrame) -> None:
     """Upsert raw curated transfer rows into the clean transfer table at ``table``.
 
     New keys are inserted and a stored row is replaced when the update was
     loaded later (ties: larger amount_usd); older or equal updates and
     verbatim repeats change nothing.  Only the affected (chain, block_date)
-    partitions are rewritten, and returned.
+    partitions are written again.
     """
     fresh = clean.clean_transfers(updates).select(*CLEAN_TRANSFERS.fieldNames())
-    return upsert_latest(spark, table, fresh, clean.TRANSFER_KEY, clean.transfer_version_order())
+    upsert_latest(spark, table, fresh, clean.TRANSFER_KEY, clean.transfer_version_order())
 
 
-def merge_transaction_updates(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
-    """Upsert raw curated transaction rows into the clean transaction table at ``table``.
-
-    Returns the rewritten (chain, block_date) partitions.
-    """
+def merge_transaction_updates(spark: SparkSession, table: str, updates: DataFrame) -> None:
+    """Upsert raw curated transaction rows into the clean transaction table at ``table``."""
     fresh = clean.clean_transactions(updates)
-    return upsert_latest(spark, table, fresh, clean.TRANSACTION_KEY, clean.transaction_version_order())
+    upsert_latest(spark, table, fresh, clean.TRANSACTION_KEY, clean.transaction_version_order())
 
 
 def load_days(raw: DataFrame) -> DataFrame:

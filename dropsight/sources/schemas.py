@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -144,6 +145,45 @@ ADDRESS_LABELS = _schema(
     ("added_timestamp", TimestampType()),
 )
 
+# Outputs that the streaming jobs keep up to date.
+HOURLY_CLAIMS = _schema(
+    ("chain", StringType()),
+    ("block_date", DateType()),
+    ("campaign_id", StringType()),
+    ("hour", TimestampType()),
+    ("claims", LongType()),
+    ("raw_claimed", AMOUNT),
+)
+WALLET_POSITIONS = _schema(
+    ("campaign_id", StringType()),
+    ("bucket", IntegerType()),
+    ("wallet", StringType()),
+    ("received", AMOUNT),
+    ("sent", AMOUNT),
+    ("sent_capped", AMOUNT),
+    ("is_sold", BooleanType()),
+    ("is_kept", BooleanType()),
+)
+GAS_WINDOWS = _schema(
+    ("chain", StringType()),
+    ("block_date", DateType()),
+    ("window_start", TimestampType()),
+    ("window_end", TimestampType()),
+    ("tx_count", LongType()),
+    ("fee_eth", DoubleType()),
+    ("signers", LongType()),
+)
+PRICE_JUMPS = _schema(
+    ("chain", StringType()),
+    ("token", StringType()),
+    ("day", DateType()),
+    ("minute", TimestampType()),
+    ("prev_minute", TimestampType()),
+    ("prev_price", DoubleType()),
+    ("price", DoubleType()),
+    ("change", DoubleType()),
+)
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "token_transfers": TOKEN_TRANSFERS,
     "multichain_transfers": MULTICHAIN_TRANSFERS,

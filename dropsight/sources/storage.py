@@ -97,3 +97,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def list_folders(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """Partition folders ``depth`` levels below ``folder``, as paths relative to it."""
+    fs, p = _fs(spark, f"{folder}/{'/'.join(['*=*'] * depth)}")
+    found = fs.globStatus(p) or []
+    return sorted("/".join(str(s.getPath()).split("/")[-depth:]) for s in found)

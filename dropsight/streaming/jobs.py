@@ -5,12 +5,12 @@ schema and handles each micro-batch with ``foreachBatch``:
 
 1. the batch is upserted into a durable state table (latest version per
    business key, so reloads replace earlier rows and repeats are no-ops);
-2. the output rows of the partitions the batch touched are recomputed from
-   the state table and written with dynamic partition overwrite.
+2. the output rows of the state partitions that changed since the output was
+   last made are recomputed and published in one step.
 
-Both steps are idempotent, so a batch replayed after a failure or restart
-(Spark's checkpoint records which batches committed) leaves the same
-tables; no row is ever dropped for arriving late, because the state keeps
+Both steps are idempotent and replace partitions all or none, so a batch
+replayed after a failure or restart (Spark's checkpoint records which batches
+committed) leaves the same tables, wherever the first try stopped; no row is ever dropped for arriving late, because the state keeps
 every key.  State, output and the stream checkpoint live under one folder
 the caller names.
 """
@@ -32,12 +32,25 @@ from dropsight.sources.ingest import (
     read_clean_transfers,
     upsert_latest,
 )
-from dropsight.sources.schemas import CHAIN_TRANSACTIONS, TOKEN_PRICES, TOKEN_TRANSFERS
-from dropsight.sources.storage import ensure_checkpoint_dir, path_exists
+from dropsight.sources.published import (
+    changed_partitions,
+    partition_versions,
+    read_published,
+    replace_partitions,
+)
+from dropsight.sources.schemas import (
+    CHAIN_TRANSACTIONS,
+    GAS_WINDOWS,
+    HOURLY_CLAIMS,
+    PRICE_JUMPS,
+    TOKEN_PRICES,
+    TOKEN_TRANSFERS,
+    WALLET_POSITIONS,
+)
+from dropsight.sources.storage import ensure_checkpoint_dir
 
 BASE = "decimal(38,0)"
-POSITIONS = ("campaign_id string, wallet string, received decimal(38,0), sent decimal(38,0), "
-             "sent_capped decimal(38,0), is_sold boolean, is_kept boolean")
+DAYS = "chain string, block_date date"
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
@@ -55,32 +68,6 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _with_markers(rows: DataFrame, partitions: DataFrame, out: str) -> DataFrame:
-    """``rows`` plus an all-NULL marker row per recomputed partition already in ``out``.
-
-    Dynamic overwrite replaces only partitions that receive rows; the markers
-    make every recomputed partition that exists receive one, so a partition
-    whose rows all moved away is emptied.  Partitions not yet written need no
-    marker.  The marker list is checkpointed, because ``out`` is about to be
-    overwritten.  Readers skip the markers.
-    """
-    spark = rows.sparkSession
-    keys = partitions.columns
-    if not path_exists(spark, out):
-        return rows
-    # With the schema given, ids such as 001 stay text.
-    existing = spark.read.schema(partitions.schema).parquet(out).select(*keys).distinct()
-    marked = partitions.join(existing, keys, "left_semi").checkpoint(eager=True)
-    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
-            if f.name not in keys]
-    return rows.unionByName(marked.select(*keys, *fill))
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partitions: tuple[str, ...]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
-
-
 # Transfers -------------------------------------------------------------------
 
 def stream_transfer_ingest(spark: SparkSession, source: str, folder: str) -> DataFrame:
@@ -109,11 +96,9 @@ def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSe
     state, out = f"{folder}/state", f"{folder}/hourly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _campaign_rows(batch, campaigns)
-        # Days the batch writes to or moves a reloaded transfer away from.
-        days = merge_transfer_updates(spark, state, rows)
-        if not path_exists(spark, state):
-            return
+        merge_transfer_updates(spark, state, _campaign_rows(batch, campaigns))
+        # Days the batch wrote to or moved a reloaded transfer away from.
+        days = changed_partitions(spark, state, out, DAYS)
         current = read_clean_transfers(spark, state).join(days, ["chain", "block_date"], "left_semi")
         tagged = current.join(campaigns.dimension.withColumnRenamed("chain", "_cc"),
                               (F.col("chain") == F.col("_cc"))
@@ -124,14 +109,11 @@ def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSe
         hourly = claims.groupBy("campaign_id", "chain", "block_date",
                                 F.date_trunc("hour", "block_timestamp").alias("hour")).agg(
             F.count(F.lit(1)).alias("claims"), F.sum("raw_amount").cast(BASE).alias("raw_claimed"))
-        _overwrite_partitions(_with_markers(hourly, days, out), out, ("chain", "block_date"))
+        replace_partitions(spark, out, hourly, ("chain", "block_date"), stale=days,
+                           source=partition_versions(spark, state))
 
     run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "campaign_id string, hour timestamp, claims bigint, "
-                                         "raw_claimed decimal(38,0)")
-    return spark.read.parquet(out).filter(F.col("hour").isNotNull()) \
-        .select("campaign_id", "hour", "claims", "raw_claimed")
+    return read_published(spark, out, HOURLY_CLAIMS).select("campaign_id", "hour", "claims", "raw_claimed")
 
 
 def position_entries(transfers: DataFrame, campaigns: CampaignSet, buckets: int) -> DataFrame:
@@ -185,9 +167,10 @@ def stream_wallet_positions(spark: SparkSession, source: str, campaigns: Campaig
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = position_entries(clean.clean_transfers(_campaign_rows(batch, campaigns)),
                                  campaigns, buckets)
-        # Buckets the batch writes to or moves a reloaded entry away from.
-        touched = upsert_latest(spark, entries_path, fresh, ENTRY_KEY, order, parts)
-        entries = spark.read.schema(fresh.schema).parquet(entries_path).join(touched, list(parts), "left_semi")
+        upsert_latest(spark, entries_path, fresh, ENTRY_KEY, order, parts)
+        # Buckets the batch wrote to or moved a reloaded entry away from.
+        touched = changed_partitions(spark, entries_path, out, "campaign_id string, bucket int")
+        entries = read_published(spark, entries_path, fresh.schema).join(touched, list(parts), "left_semi")
         pos = entries.groupBy("campaign_id", "bucket", "wallet").agg(
             F.sum("claimed").cast(BASE).alias("received"), F.sum("sent").cast(BASE).alias("sent"),
             F.count_if("is_claim").alias("_claims"))
@@ -196,13 +179,11 @@ def stream_wallet_positions(spark: SparkSession, source: str, campaigns: Campaig
             F.least("sent", "received").alias("sent_capped"),
             at_least_share("sent", "received", "sold_at").alias("is_sold"),
             at_most_share("sent", "received", "kept_at").alias("is_kept"))
-        _overwrite_partitions(_with_markers(pos, touched, out), out, parts)
+        replace_partitions(spark, out, pos, parts, stale=touched,
+                           source=partition_versions(spark, entries_path))
 
     run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], POSITIONS)
-    return spark.read.schema(POSITIONS).parquet(out).filter(F.col("wallet").isNotNull()).select(
-        "campaign_id", "wallet", "received", "sent", "sent_capped", "is_sold", "is_kept")
+    return read_published(spark, out, WALLET_POSITIONS).drop("bucket")
 
 
 # Transactions ------------------------------------------------------------------
@@ -214,9 +195,11 @@ def stream_gas_windows(spark: SparkSession, source: str, folder: str,
     state, out = f"{folder}/state", f"{folder}/windows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Days the batch writes to or moves a reloaded transaction away from.
-        days = merge_transaction_updates(spark, state, batch)
-        current = spark.read.parquet(state).join(days, ["chain", "block_date"], "left_semi")
+        merge_transaction_updates(spark, state, batch)
+        # Days the batch wrote to or moved a reloaded transaction away from.
+        days = changed_partitions(spark, state, out, DAYS)
+        current = read_published(spark, state, clean.clean_transactions(batch).schema) \
+            .join(days, ["chain", "block_date"], "left_semi")
         win = F.window("block_timestamp", f"{minutes} minutes")
         agg = current.groupBy("chain", "block_date", win.alias("w")).agg(
             F.count(F.lit(1)).alias("tx_count"),
@@ -225,11 +208,11 @@ def stream_gas_windows(spark: SparkSession, source: str, folder: str,
             F.count_distinct("from_address").alias("signers"))
         windows = agg.select("chain", "block_date", F.col("w.start").alias("window_start"),
                              F.col("w.end").alias("window_end"), "tx_count", "fee_eth", "signers")
-        _overwrite_partitions(_with_markers(windows, days, out), out, ("chain", "block_date"))
+        replace_partitions(spark, out, windows, ("chain", "block_date"), stale=days,
+                           source=partition_versions(spark, state))
 
     run_available(file_stream(spark, source, CHAIN_TRANSACTIONS), handle, f"{folder}/checkpoint")
-    return spark.read.parquet(out).filter(F.col("window_start").isNotNull()).select(
-        "chain", "window_start", "window_end", "tx_count", "fee_eth", "signers")
+    return read_published(spark, out, GAS_WINDOWS).drop("block_date")
 
 
 # Price feed --------------------------------------------------------------------
@@ -279,16 +262,11 @@ def stream_price_jumps(spark: SparkSession, source: str, folder: str,
         alerts = price_jumps(history, threshold).withColumn("day", F.to_date("minute")) \
             .join(bounds.select("chain", "token", "_from"), ["chain", "token"]) \
             .filter(F.col("day") >= F.col("_from")).drop("_from")
-        # Every recomputed quote day is marked, so a day whose alerts a late
-        # quote removed is still rewritten.
+        # Every recomputed quote day is replaced, also one whose alerts a late
+        # quote removed.
         days = history.filter(F.col("day") >= F.col("_from")).select("chain", "token", "day") \
             .distinct()
-        _overwrite_partitions(_with_markers(alerts, days, out), out, ("chain", "token", "day"))
+        replace_partitions(spark, out, alerts, ("chain", "token", "day"), stale=days)
 
     run_available(file_stream(spark, source, TOKEN_PRICES), handle, f"{folder}/checkpoint")
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "chain string, token string, minute timestamp, "
-                                         "prev_minute timestamp, prev_price double, price double, "
-                                         "change double")
-    return spark.read.parquet(out).filter(F.col("minute").isNotNull()).select(
-        "chain", "token", "minute", "prev_minute", "prev_price", "price", "change")
+    return read_published(spark, out, PRICE_JUMPS).drop("day")
