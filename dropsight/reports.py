@@ -31,12 +31,14 @@ from dropsight.plans import (
     price_reports,
     quality,
     reconcile_reports,
+    sale_gains,
+    signer_sketches,
 )
 from dropsight.plans import refresh, updates
 from dropsight.streaming import jobs as streams
 from dropsight.sources import clean, ingest
 from dropsight.sources.readers import Sources, read_table
-from dropsight.sources.storage import new_run_folder
+from dropsight.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 
 log = logging.getLogger(__name__)
@@ -618,3 +620,18 @@ def sybil_funding_trees(spark: SparkSession, root: str) -> DataFrame:
     """Recipients grouped by the wallet that first paid for them, however many hands ago."""
     w = Workspace(spark, root)
     return funding.sybil_funding_trees(w.transfers, w.payments, w.labels, w.campaigns)
+
+
+def recipient_sale_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Per send of a recipient: how long its tokens were held, and their value then and now."""
+    ensure_checkpoint_dir(spark)
+    w = Workspace(spark, root)
+    return sale_gains.recipient_sale_gains(w.transfers, w.quotes, w.campaigns)
+
+
+def stored_signer_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Store daily sketches of signers and recipients; compare groups of them by the sketches alone."""
+    w = Workspace(spark, root)
+    folder = new_run_folder(spark, "signer_sketches")
+    signer_sketches.add_to_sketches(folder, w.sources.token_transfers, w.sources.chain_transactions, w.campaigns)
+    return signer_sketches.compare_groups(spark, folder, w.campaigns)
