@@ -21,6 +21,8 @@ from dropsight.llm.tables import stored
 
 CHUNK = 4000
 SMALLEST_RADIUS = 0.05
+# Points of a leaf, compared with those of another leaf in one product.
+LEAF = 64
 _SLACK = 1e-7
 
 
@@ -46,17 +48,27 @@ class CoverTree:
         self.radius.append(float(far.max(initial=0)))
         self.children.append(np.zeros(0, dtype=np.int64))
         self.members.append(members)
-        if len(members) == 1 or self.radius[node] <= SMALLEST_RADIUS:
+        if len(members) <= LEAF:
             return node
-        while radius >= self.radius[node]:
+        children, few, left = [], [], members
+        if self.radius[node] <= SMALLEST_RADIUS:
+            few, left = [members], members[:0]
+        while radius >= self.radius[node] > 0:
             radius /= 2
-        children, left = [], members
         while len(left):
             far = self._far(left[0], left)
             near = far <= radius
             near[0] = True
-            children.append(self._add(left[0], left[near], far[near], radius / 2))
+            if near.sum() > LEAF:
+                children.append(self._add(left[0], left[near], far[near], radius / 2))
+            else:
+                few.append(left[near])
             left = left[~near]
+        # Small balls share leaves, or a dense group would be compared point by point.
+        rest = np.concatenate(few) if few else left
+        for k in range(0, len(rest), LEAF):
+            block = rest[k:k + LEAF]
+            children.append(self._add(block[0], block, self._far(block[0], block), radius / 2))
         self.children[node] = np.array(children)
         return node
 
@@ -85,6 +97,23 @@ def close_pairs(one: CoverTree, two: CoverTree, cosine: float) -> Iterator[tuple
             todo += [(below_a[k:k + 1000], below_b) for k in range(0, len(below_a), 1000)]
 
 
+class Groups:
+    """Groups of linked points, and as few of the links as keep them together."""
+
+    def __init__(self, size: int) -> None:
+        self.group = np.arange(size)
+        self.edges: list[tuple[int, int]] = []
+
+    def join(self, i: np.ndarray, j: np.ndarray) -> None:
+        while True:
+            apart = self.group[i] != self.group[j]
+            i, j = i[apart], j[apart]
+            if not len(i):
+                return
+            self.edges.append((int(i[0]), int(j[0])))
+            self.group[self.group == self.group[i[0]]] = self.group[j[0]]
+
+
 def _unit_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Scale to length 1 in double precision; drop vectors that have no direction."""
     for rows in batches:
@@ -153,7 +182,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str = "vec_
                 heads, copies, tree = unpack(points)
                 heads2, copies2, tree2 = (heads, copies, tree) if same else unpack(points2)
                 links, links2 = np.zeros(len(heads), np.int64), np.zeros(len(heads2), np.int64)
-                edges = set()
+                second = 0 if same else len(heads)
+                groups = Groups(second + len(heads2))
                 for i, j in close_pairs(tree, tree2, cosine):
                     if same:
                         other = i != j
@@ -161,12 +191,14 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str = "vec_
                     np.add.at(links, i, copies2[j])
                     if not same:
                         np.add.at(links2, j, copies[i])
-                    edges.update(_forest(heads[i], heads2[j]))
+                    groups.join(i, j + second)
                 found = pd.DataFrame({"a": np.concatenate((heads, heads2)),
                                       "n": np.concatenate((links, links2))})
                 yield found[found["n"] > 0].assign(b=None)[["a", "b", "n"]]
-                if edges:
-                    yield pd.DataFrame([(a, b, 0) for a, b in edges], columns=["a", "b", "n"])
+                if groups.edges:
+                    either = heads if same else np.concatenate((heads, heads2))
+                    a, b = either[np.array(groups.edges)].T
+                    yield pd.DataFrame({"a": a, "b": b, "n": 0})
 
     spark = vectors.sparkSession
     batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -187,20 +219,3 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98, id_col: str = "vec_
         F.col("node").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
         F.coalesce(component == F.col("node"), F.lit(False)).alias("kept"))
-
-
-def _forest(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Enough of the links to keep the same nodes connected."""
-    root: dict[int, int] = {}
-
-    def top(x: int) -> int:
-        while root.setdefault(x, x) != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    for x, y in zip(a.tolist(), b.tolist(), strict=True):
-        one, two = top(x), top(y)
-        if one != two:
-            root[max(one, two)] = min(one, two)
-            yield x, y

@@ -38,7 +38,8 @@ from dropsight.llm.minhash import near_duplicates
 from dropsight.llm.packing import fullest_window, pack_documents, plan_windows
 from dropsight.llm.quality import quality_scores
 from dropsight.llm.toxicity import fit_field, toxicity_scores
-from dropsight.llm.vector_links import linked_vectors
+from dropsight.llm import vector_links
+from dropsight.llm.vector_links import CoverTree, Groups, close_pairs, linked_vectors
 
 DOCS = "doc_id long, text string, digest string, node long"
 ODD_TEXTS = [None, "", " \n\t ", "one", "One", "it's ΑΣ <|endoftext|> x", "é" * 3000, "a b c d e f", "A b c d E f"]
@@ -183,6 +184,47 @@ def test_repeated_lines_stay_once(spark):
     assert found[None]["text"] == line and found[2]["key"] == "k"
 
 
+def test_a_dense_group_gives_fewer_edges_than_vectors():
+    draw = np.random.default_rng(5)
+    near = draw.normal(size=64) + draw.normal(size=(4000, 64)) * 0.09
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    begun = time.process_time()
+    tree, groups, links = CoverTree(near), Groups(len(near)), 0
+    for i, j in close_pairs(tree, tree, 0.98):
+        links += len(i)
+        groups.join(i, j)
+    assert time.process_time() - begun < 10
+    close = near @ near.T >= 0.98
+    assert links == close.sum() > 4_000_000
+    assert len(groups.edges) == len(near) - len(set(groups.group)) < 4000
+    # Linked points share a group.
+    assert all((groups.group[row] == own).all() for row, own in zip(close, groups.group, strict=True)
+               for row in [np.flatnonzero(row)])
+
+
+def test_vector_links_over_several_chunks(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CHUNK", 100)
+    draw = np.random.default_rng(6)
+    base = draw.normal(size=(40, 12))
+    vectors = np.vstack([base + draw.normal(size=base.shape) * 0.1 for _ in range(20)])
+    # Odd rows: no id, and columns named like the operator's own.
+    rows = [(n, v.tolist(), 0, 1, "x") for n, v in enumerate(vectors)] + [(None, vectors[0].tolist(), 0, 1, "x")]
+    schema = "vec_id long, embedding array<double>, label int, node int, component string"
+    found = linked_vectors(spark.createDataFrame(rows, schema)).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = unit @ unit.T >= 0.98
+    reached = np.arange(len(vectors))
+    while True:
+        lower = np.where(links, reached, len(vectors)).min(axis=1)
+        if (lower == reached).all():
+            break
+        reached = lower
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found}
+    assert got.pop(None) == (0, None)
+    assert got == {n: (int(links[n].sum()) - 1, int(reached[n])) for n in range(len(vectors))}
+    assert linked_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(20, 8))
