@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from dropsight.campaigns import CampaignSet, load_campaign_set, load_campaigns as _load_campaigns
 from dropsight.plans import (
     adoption,
-    wallet_models,
     chain_reports,
-    graph_reports,
     claim_transactions,
     cohort_reports,
     curated,
+    discovery,
     funding,
+    graph_reports,
     ledger,
     ownership,
     price_reports,
@@ -33,6 +33,7 @@ from dropsight.plans import (
     reconcile_reports,
     sale_gains,
     signer_sketches,
+    wallet_models,
 )
 from dropsight.plans import refresh, updates
 from dropsight.streaming import jobs as streams
@@ -635,3 +636,14 @@ def stored_signer_sketches(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run_folder(spark, "signer_sketches")
     signer_sketches.add_to_sketches(folder, w.sources.token_transfers, w.sources.chain_transactions, w.campaigns)
     return signer_sketches.compare_groups(spark, folder, w.campaigns)
+
+
+def find_airdrops(spark: SparkSession, root: str) -> DataFrame:
+    """Every airdrop on all chains, found from transfers; also stored as campaign rows."""
+    w = Workspace(spark, root)
+    folder = new_run_folder(spark, "airdrops")
+    discovery.find_airdrops(w.sources.multichain_transfers, w.campaigns.frame).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    discovery.as_campaigns(found, clean.clean_feed(w.sources.token_prices)) \
+        .write.parquet(f"{folder}/campaigns.parquet")
+    return found

@@ -46,6 +46,7 @@ KEYS = {
     "early_senders": ["campaign_id", "wallet"],
     "airdrop_impact": ["campaign_id", "metric", "phase"],
     "recipient_activity_weeks": ["campaign_id", "is_new", "week"],
+    "find_airdrops": ["chain", "token", "distributor", "started_at"],
     "token_swaps": ["chain", "tx_hash"],
     "token_holder_history": ["campaign_id", "day"],
     "sybil_funding_trees": ["campaign_id", "wallet"],
