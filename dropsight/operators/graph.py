@@ -118,3 +118,42 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
             .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("d")).collect()[0]["d"]
         if delta is None or delta < tol:
             return ranks
+
+
+def label_communities(links: DataFrame, rounds: int = 50) -> DataFrame:
+    """Communities by weighted label propagation: graph, node, label.
+
+    ``links`` has graph, src, dst, weight, each link once and no node linked to
+    itself.  Every node starts with its own name as label.  In each round all
+    nodes at once take the label with the greatest summed weight among their
+    neighbours; a node's present label also counts the weight of its heaviest
+    link, and ties go to the smallest label.  Ends when no label changes, or
+    after ``rounds``.
+    """
+    both = links.select("graph", "src", "dst", "weight").unionByName(
+        links.select("graph", F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    # A node's link to itself carries the vote for its present label.
+    own = both.groupBy("graph", "src").agg(F.max("weight").alias("weight")).withColumn("dst", F.col("src"))
+    votes = _cut(both.unionByName(own))
+    labels = _cut(own.select("graph", F.col("src").alias("node"), F.col("src").alias("label"),
+                             F.lit(None).cast("string").alias("before")))
+    for done in range(1, rounds + 1):
+        itself = F.col("src") == F.col("dst")
+        tally = labels.withColumnRenamed("node", "src").join(votes, ["graph", "src"]) \
+            .groupBy("graph", F.col("dst").alias("node"), "label").agg(
+                F.sum("weight").alias("weight"), F.max(F.when(itself, F.col("label"))).alias("now"),
+                F.max(F.when(itself, F.col("before"))).alias("before"))
+        labels = _cut(tally.groupBy("graph", "node").agg(
+            F.min(F.struct((-F.col("weight")).alias("order"), "label"))["label"].alias("label"),
+            F.max("now").alias("before"), F.max("before").alias("earlier")))
+        moved = labels.agg(F.count_if(F.col("label") != F.col("before")).alias("now"),
+                           F.count_if(~F.col("label").eqNullSafe(F.col("earlier"))).alias("twice")).first()
+        if not moved["now"]:
+            break
+        if not moved["twice"]:
+            # Labels go back and forth from here on, so the last round's are known.
+            if (rounds - done) % 2:
+                labels = labels.withColumn("label", F.col("before"))
+            break
+        labels = labels.drop("earlier")
+    return labels.select("graph", "node", "label")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropsight.campaigns import CampaignSet
+from dropsight.operators.graph import label_communities
 from dropsight.plans.cohort_reports import cohort
 from dropsight.sources.storage import ensure_checkpoint_dir
 
@@ -67,3 +68,28 @@ def sybil_funding_trees(transfers: DataFrame, payments: DataFrame, labels: DataF
     sizes = found.groupBy("campaign_id", "root").agg(F.count("*").alias("group_size"))
     return found.join(sizes, ["campaign_id", "root"]).select(
         "campaign_id", "wallet", "funder", "funded_at", "root", "depth", "group_size")
+
+
+def wallet_communities(transfers: DataFrame, payments: DataFrame, campaigns: CampaignSet) -> DataFrame:
+    """Per recipient: its community by who paid whom before the claims began.
+
+    Connected groups would merge everyone who ever used the same exchange.
+    Communities follow the weight of payments instead, so farms that share
+    an exchange stay apart.
+    """
+    dim = campaigns.dimension.select("campaign_id", F.col("chain").alias("_chain"), "claim_start")
+    paid = payments.filter(campaigns.chain_filter("chain") & (F.col("raw_amount") > 0)
+                           & (F.col("from_address") != F.col("to_address"))) \
+        .join(dim, (F.col("chain") == F.col("_chain")) & (F.col("block_timestamp") < F.col("claim_start")))
+    links = paid.groupBy(F.col("campaign_id").alias("graph"),
+                         F.least("from_address", "to_address").alias("src"),
+                         F.greatest("from_address", "to_address").alias("dst")).agg(F.count("*").alias("weight"))
+    labels = label_communities(links).withColumnRenamed("graph", "campaign_id")
+    found = cohort(transfers, campaigns).select("campaign_id", "wallet") \
+        .join(labels.withColumnRenamed("node", "wallet"), ["campaign_id", "wallet"], "left") \
+        .select("campaign_id", "wallet", F.coalesce("label", "wallet").alias("community")).checkpoint()
+    sizes = labels.groupBy("campaign_id", F.col("label").alias("community")).agg(F.count("*").alias("addresses"))
+    members = found.groupBy("campaign_id", "community").agg(F.count("*").alias("recipients"))
+    return found.join(members, ["campaign_id", "community"]).join(sizes, ["campaign_id", "community"], "left") \
+        .select("campaign_id", "wallet", "community", F.coalesce("addresses", F.lit(1)).alias("addresses"),
+                "recipients")

@@ -129,8 +129,8 @@ def token_holder_history(transfers: DataFrame, campaigns: CampaignSet) -> DataFr
                 pct(F.col("top_held"), F.col("raw_held")).alias("top10_pct"))
 
 
-def token_swaps(transfers: DataFrame, transactions: DataFrame, campaigns: CampaignSet) -> DataFrame:
-    """Transactions in which the signer gave one token for one other, and whether it sold a claim."""
+def signed_swaps(transfers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Transactions in which the signer gave one token for one other."""
     signed = transactions.select("chain", "tx_hash", F.col("from_address").alias("trader"),
                                  F.col("block_timestamp").alias("signed_at"))
     zero = F.lit(0).cast(AMOUNT)
@@ -140,15 +140,20 @@ def token_swaps(transfers: DataFrame, transactions: DataFrame, campaigns: Campai
         .join(signed, ["chain", "tx_hash"]) \
         .groupBy("chain", "tx_hash", "signed_at", "trader", "contract_address") \
         .agg(F.sum((came - went).cast(AMOUNT)).cast(AMOUNT).alias("net"))
-    swaps = nets.groupBy("chain", "tx_hash", "signed_at", "trader").agg(
+    return nets.groupBy("chain", "tx_hash", "signed_at", "trader").agg(
         F.count_if(F.col("net") < 0).alias("n_sold"), F.count_if(F.col("net") > 0).alias("n_bought"),
         F.min_by("contract_address", "net").alias("sold_token"), F.min("net").alias("sold"),
         F.max_by("contract_address", "net").alias("bought_token"), F.max("net").alias("raw_bought")) \
-        .filter("n_sold = 1 and n_bought = 1")
+        .filter("n_sold = 1 and n_bought = 1").select(
+            "chain", "tx_hash", F.col("signed_at").alias("block_timestamp"), "trader", "sold_token",
+            (-F.col("sold")).cast(AMOUNT).alias("raw_sold"), "bought_token", "raw_bought")
+
+
+def token_swaps(transfers: DataFrame, transactions: DataFrame, campaigns: CampaignSet) -> DataFrame:
+    """Transactions in which the signer gave one token for one other, and whether it sold a claim."""
     claimed = direct_positions(transfers, campaigns).join(
         campaigns.dimension.select("campaign_id", "chain", F.col("token").alias("sold_token")), "campaign_id") \
         .select("chain", "sold_token", F.col("wallet").alias("trader"), F.lit(True).alias("claimed")).distinct()
+    swaps = signed_swaps(transfers, transactions)
     return swaps.join(claimed, ["chain", "sold_token", "trader"], "left").select(
-        "chain", "tx_hash", F.col("signed_at").alias("block_timestamp"), "trader", "sold_token",
-        (-F.col("sold")).cast(AMOUNT).alias("raw_sold"), "bought_token", "raw_bought",
-        F.coalesce("claimed", F.lit(False)).alias("sells_claim"))
+        *swaps.columns, F.coalesce("claimed", F.lit(False)).alias("sells_claim"))

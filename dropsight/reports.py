@@ -26,11 +26,13 @@ from dropsight.plans import (
     discovery,
     funding,
     graph_reports,
+    implied_prices,
     ledger,
     ownership,
     price_reports,
     quality,
     reconcile_reports,
+    round_trips,
     sale_gains,
     signer_sketches,
     wallet_models,
@@ -623,6 +625,24 @@ def sybil_funding_trees(spark: SparkSession, root: str) -> DataFrame:
     return funding.sybil_funding_trees(w.transfers, w.payments, w.labels, w.campaigns)
 
 
+def wallet_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Recipients grouped by who paid whom before the airdrop; farms sharing an exchange stay apart."""
+    w = Workspace(spark, root)
+    return funding.wallet_communities(w.transfers, w.payments, w.campaigns)
+
+
+def token_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers whose token returns to its sender within a day, a sign of faked activity."""
+    w = Workspace(spark, root)
+    return round_trips.token_round_trips(w.transfers, w.labels)
+
+
+def implied_token_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Daily token prices, those of unpriced tokens taken from their swaps for priced ones."""
+    w = Workspace(spark, root)
+    return implied_prices.implied_token_prices(w.transfers, w.transactions)
+
+
 def recipient_sale_gains(spark: SparkSession, root: str) -> DataFrame:
     """Per send of a recipient: how long its tokens were held, and their value then and now."""
     ensure_checkpoint_dir(spark)
