@@ -427,6 +427,7 @@ def test_edit_distance_equals_the_full_table(a: str, b: str):
             new.append(min(new[-1] + 1, row[j + 1] + 1, row[j] + (x != y)))
         row = new
     assert edit_distance(a, b) == row[-1]
+    assert all((edit_distance(a, b, most) <= most) == (row[-1] <= most) for most in range(13))
 
 
 def test_separators_do_not_make_table_rows_alike():
