@@ -15,6 +15,7 @@ from dropsight.campaigns import CampaignError, load_campaign_set
 from dropsight.operators.cohort import direct_positions
 from dropsight.plans import curated, ledger
 from dropsight.plans.graph_reports import ordered_rank
+from dropsight.plans.quality import _daily_medians
 from dropsight.sources.schemas import CAMPAIGNS, CLEAN_TRANSFERS
 
 UNIT = 10 ** 18
@@ -171,3 +172,10 @@ def test_ordered_rank_splits_long_runs_of_equal_scores(spark):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
         expected.update({(g, r[1]): i for i, r in enumerate(ordered, 1)})
     assert got == expected
+
+
+def test_daily_medians_equal_the_built_in(spark):
+    rows = [(f"c{n % 3}", n % 4, float(n * n % 7)) for n in range(50)] + [("d", 0, 5.0)]
+    prices = spark.createDataFrame(rows, "chain string, block_date int, price double")
+    expected = prices.groupBy("chain", "block_date").agg(F.median("price").alias("_median"))
+    assert sorted(_daily_medians(prices).collect()) == sorted(expected.collect())
