@@ -53,10 +53,17 @@ BASE = "decimal(38,0)"
 DAYS = "chain string, block_date date"
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
-    """A file stream of Parquet files under ``path`` (a folder or glob), oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("latestFirst", "false").parquet(path))
+def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A file stream of Parquet files under ``path`` (a folder or glob), oldest first.
+
+    A batch takes all files that have arrived, or at most ``max_files``.  Each
+    batch rewrites the stored partitions it touches, so a backlog costs one
+    rewrite when it is taken whole, and one for every few files otherwise.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -70,7 +77,8 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 # Transfers -------------------------------------------------------------------
 
-def stream_transfer_ingest(spark: SparkSession, source: str, folder: str) -> DataFrame:
+def stream_transfer_ingest(spark: SparkSession, source: str, folder: str,
+                           max_files: int | None = 1) -> DataFrame:
     """Keep one current row per transfer while the curated file streams in."""
     ensure_checkpoint_dir(spark)
     table = f"{folder}/table"
@@ -78,7 +86,7 @@ def stream_transfer_ingest(spark: SparkSession, source: str, folder: str) -> Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_transfer_updates(spark, table, batch)
 
-    run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
+    run_available(file_stream(spark, source, TOKEN_TRANSFERS, max_files), handle, f"{folder}/checkpoint")
     return read_clean_transfers(spark, table)
 
 
@@ -90,7 +98,7 @@ def _campaign_rows(batch: DataFrame, campaigns: CampaignSet) -> DataFrame:
 
 
 def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSet,
-                         folder: str) -> DataFrame:
+                         folder: str, max_files: int | None = 1) -> DataFrame:
     """Per campaign and hour, claim count and amount, updated as transfers stream in."""
     ensure_checkpoint_dir(spark)
     state, out = f"{folder}/state", f"{folder}/hourly"
@@ -112,7 +120,7 @@ def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSe
         replace_partitions(spark, out, hourly, ("chain", "block_date"), stale=days,
                            source=partition_versions(spark, state))
 
-    run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
+    run_available(file_stream(spark, source, TOKEN_TRANSFERS, max_files), handle, f"{folder}/checkpoint")
     return read_published(spark, out, HOURLY_CLAIMS).select("campaign_id", "hour", "claims", "raw_claimed")
 
 
@@ -149,7 +157,8 @@ ENTRY_KEY = ("campaign_id", "chain", "tx_hash", "event_index", "role")
 
 
 def stream_wallet_positions(spark: SparkSession, source: str, campaigns: CampaignSet,
-                            folder: str, buckets: int = 64) -> DataFrame:
+                            folder: str, buckets: int = 64,
+                            max_files: int | None = 1) -> DataFrame:
     """Per campaign and recipient: received and sent on, maintained incrementally.
 
     Each batch's transfers become claim and send entries keyed by transfer
@@ -182,14 +191,14 @@ def stream_wallet_positions(spark: SparkSession, source: str, campaigns: Campaig
         replace_partitions(spark, out, pos, parts, stale=touched,
                            source=partition_versions(spark, entries_path))
 
-    run_available(file_stream(spark, source, TOKEN_TRANSFERS), handle, f"{folder}/checkpoint")
+    run_available(file_stream(spark, source, TOKEN_TRANSFERS, max_files), handle, f"{folder}/checkpoint")
     return read_published(spark, out, WALLET_POSITIONS).drop("bucket")
 
 
 # Transactions ------------------------------------------------------------------
 
 def stream_gas_windows(spark: SparkSession, source: str, folder: str,
-                       minutes: int = 10) -> DataFrame:
+                       minutes: int = 10, max_files: int | None = None) -> DataFrame:
     """Per chain and aligned window of block time: transactions, fees paid and signers."""
     ensure_checkpoint_dir(spark)
     state, out = f"{folder}/state", f"{folder}/windows"
@@ -211,7 +220,7 @@ def stream_gas_windows(spark: SparkSession, source: str, folder: str,
         replace_partitions(spark, out, windows, ("chain", "block_date"), stale=days,
                            source=partition_versions(spark, state))
 
-    run_available(file_stream(spark, source, CHAIN_TRANSACTIONS), handle, f"{folder}/checkpoint")
+    run_available(file_stream(spark, source, CHAIN_TRANSACTIONS, max_files), handle, f"{folder}/checkpoint")
     return read_published(spark, out, GAS_WINDOWS).drop("block_date")
 
 
@@ -227,7 +236,7 @@ def price_jumps(quotes: DataFrame, threshold: float = 0.2) -> DataFrame:
 
 
 def stream_price_jumps(spark: SparkSession, source: str, folder: str,
-                       threshold: float = 0.2) -> DataFrame:
+                       threshold: float = 0.2, max_files: int | None = None) -> DataFrame:
     """Alerts on feed minutes whose price jumps from the previous quoted minute.
 
     Each batch's quotes are stored under their batch id, partitioned by day,
@@ -268,5 +277,5 @@ def stream_price_jumps(spark: SparkSession, source: str, folder: str,
             .distinct()
         replace_partitions(spark, out, alerts, ("chain", "token", "day"), stale=days)
 
-    run_available(file_stream(spark, source, TOKEN_PRICES), handle, f"{folder}/checkpoint")
+    run_available(file_stream(spark, source, TOKEN_PRICES, max_files), handle, f"{folder}/checkpoint")
     return read_published(spark, out, PRICE_JUMPS).drop("day")

@@ -64,7 +64,7 @@ def test_stream_ingest_restarts_without_duplicates(spark, small, tmp_path):
     raw.filter(F.col("inserted_timestamp") >= F.lit(cut)).write.parquet(str(src / "part2"))
     # The whole file again as a third load: repeats and reloads only.
     raw.write.parquet(str(src / "part3"))
-    table = streams.stream_transfer_ingest(spark, str(src / "*"), folder)
+    table = streams.stream_transfer_ingest(spark, str(src / "*"), folder, max_files=1)
     expected = clean.clean_transfers(raw)
     assert rows(table, expected.columns) == rows(expected)
 
@@ -112,23 +112,43 @@ def test_streams_over_load_batches_equal_batch_reports(spark, test_data, tmp_pat
     root = f"{test_data}/odd"
     campaigns = reports.Workspace(spark, root).campaigns
     transfers = _load_batches(spark, root, "token_transfers", str(tmp_path / "tt"))
-    hourly = streams.stream_hourly_claims(spark, transfers, campaigns, str(tmp_path / "hourly"))
+    hourly = streams.stream_hourly_claims(spark, transfers, campaigns, str(tmp_path / "hourly"),
+                                          max_files=1)
     cols = ["campaign_id", "hour", "claims", "raw_claimed"]
     expected = reports.hourly_claims(spark, root).filter(F.col("claims") > 0)
     assert rows(hourly, cols) == rows(expected, cols)
 
-    positions = streams.stream_wallet_positions(spark, transfers, campaigns, str(tmp_path / "pos"))
+    positions = streams.stream_wallet_positions(spark, transfers, campaigns, str(tmp_path / "pos"),
+                                                max_files=1)
     cols = ["campaign_id", "wallet", "received", "sent", "sent_capped", "is_sold", "is_kept"]
     assert rows(positions, cols) == rows(reports.wallet_positions(spark, root), cols)
 
     txs = _load_batches(spark, root, "chain_transactions", str(tmp_path / "tx"))
-    windows = streams.stream_gas_windows(spark, txs, str(tmp_path / "gas"))
+    windows = streams.stream_gas_windows(spark, txs, str(tmp_path / "gas"), max_files=1)
     clean_txs = reports.Workspace(spark, root).transactions
     win = clean_txs.groupBy("chain", F.window("block_timestamp", "10 minutes").start.alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("from_address").alias("s"))
     assert rows(windows, ["chain", "window_start", "tx_count", "signers"]) == rows(win)
 
 
+BACKLOG_JOBS = {
+    "stream_gas_windows": "chain_transactions",
+    "stream_price_jumps": "token_prices",
+}
+
+
+@pytest.mark.parametrize("job", BACKLOG_JOBS)
+def test_a_backlog_of_files_is_one_batch(spark, test_data, tmp_path, job):
+    """Stored partitions are written once for all waiting files, not once a file."""
+    root = f"{test_data}/sf0.001"
+    source = str(tmp_path / "files")
+    read_table(spark, root, BACKLOG_JOBS[job]).repartition(3).write.parquet(source)
+    given = [reports.Workspace(spark, root).campaigns] if job in (
+        "stream_hourly_claims", "stream_wallet_positions") else []
+    getattr(streams, job)(spark, source, *given, str(tmp_path / "job"))
+    assert [f.name for f in (tmp_path / "job/checkpoint/commits").glob("[0-9]*")] == ["0"]
+
+
 def test_streams_follow_a_reload_that_moves_a_row(spark, test_data, tmp_path):
     root = f"{test_data}/sf0.001"
     w = reports.Workspace(spark, root)
@@ -316,7 +336,7 @@ def test_stream_price_jumps_over_late_and_repeated_batches(spark, small, tmp_pat
     streams.stream_price_jumps(spark, str(src / "*"), folder)
     raw.filter(middle).write.parquet(str(src / "part2"))
     raw.write.parquet(str(src / "part3"))
-    got = rows(streams.stream_price_jumps(spark, str(src / "*"), folder),
+    got = rows(streams.stream_price_jumps(spark, str(src / "*"), folder, max_files=1),
                ["chain", "token", "minute", "prev_minute"])
     expected = rows(streams.price_jumps(clean.feed_quotes(raw.unionByName(raw))),
                     ["chain", "token", "minute", "prev_minute"])
