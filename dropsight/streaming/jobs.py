@@ -158,7 +158,7 @@ ENTRY_KEY = ("campaign_id", "chain", "tx_hash", "event_index", "role")
 
 def stream_wallet_positions(spark: SparkSession, source: str, campaigns: CampaignSet,
                             folder: str, buckets: int = 64,
-                            max_files: int | None = 1) -> DataFrame:
+                            max_files: int | None = None) -> DataFrame:
     """Per campaign and recipient: received and sent on, maintained incrementally.
 
     Each batch's transfers become claim and send entries keyed by transfer

@@ -134,6 +134,7 @@ def test_streams_over_load_batches_equal_batch_reports(spark, test_data, tmp_pat
 BACKLOG_JOBS = {
     "stream_gas_windows": "chain_transactions",
     "stream_price_jumps": "token_prices",
+    "stream_wallet_positions": "token_transfers",
 }
 
 
