@@ -135,6 +135,7 @@ BACKLOG_JOBS = {
     "stream_gas_windows": "chain_transactions",
     "stream_price_jumps": "token_prices",
     "stream_wallet_positions": "token_transfers",
+    "stream_transfer_ingest": "token_transfers",
 }
 
 
