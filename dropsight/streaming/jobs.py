@@ -98,7 +98,7 @@ def _campaign_rows(batch: DataFrame, campaigns: CampaignSet) -> DataFrame:
 
 
 def stream_hourly_claims(spark: SparkSession, source: str, campaigns: CampaignSet,
-                         folder: str, max_files: int | None = 1) -> DataFrame:
+                         folder: str, max_files: int | None = None) -> DataFrame:
     """Per campaign and hour, claim count and amount, updated as transfers stream in."""
     ensure_checkpoint_dir(spark)
     state, out = f"{folder}/state", f"{folder}/hourly"

@@ -136,6 +136,7 @@ BACKLOG_JOBS = {
     "stream_price_jumps": "token_prices",
     "stream_wallet_positions": "token_transfers",
     "stream_transfer_ingest": "token_transfers",
+    "stream_hourly_claims": "token_transfers",
 }
 
 
