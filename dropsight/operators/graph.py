@@ -130,20 +130,29 @@ def label_communities(links: DataFrame, rounds: int = 50) -> DataFrame:
     link, and ties go to the smallest label.  Ends when no label changes, or
     after ``rounds``.
     """
-    both = links.select("graph", "src", "dst", "weight").unionByName(
-        links.select("graph", F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    links = _cut(links.select("graph", "src", "dst", "weight"))
+    # The rounds shuffle numbers, a fraction of the size of the names.  They are
+    # given in sorted order, so that the smallest label has the smallest number.
+    names = _cut(links.select("graph", F.col("src").alias("node")).unionByName(
+        links.select("graph", F.col("dst").alias("node"))).distinct()
+        .orderBy("graph", "node").withColumn("id", F.monotonically_increasing_id()))
+    for end in ("src", "dst"):
+        links = links.join(names.select("graph", F.col("node").alias(end), F.col("id").alias(f"_{end}")),
+                           ["graph", end])
+    links = _cut(links.select(F.col("_src").alias("src"), F.col("_dst").alias("dst"), "weight"))
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     # A node's link to itself carries the vote for its present label.
-    own = both.groupBy("graph", "src").agg(F.max("weight").alias("weight")).withColumn("dst", F.col("src"))
+    own = both.groupBy("src").agg(F.max("weight").alias("weight")).withColumn("dst", F.col("src"))
     votes = _cut(both.unionByName(own))
-    labels = _cut(own.select("graph", F.col("src").alias("node"), F.col("src").alias("label"),
-                             F.lit(None).cast("string").alias("before")))
+    labels = _cut(own.select(F.col("src").alias("node"), F.col("src").alias("label"),
+                             F.lit(None).cast("long").alias("before")))
     for done in range(1, rounds + 1):
         itself = F.col("src") == F.col("dst")
-        tally = labels.withColumnRenamed("node", "src").join(votes, ["graph", "src"]) \
-            .groupBy("graph", F.col("dst").alias("node"), "label").agg(
+        tally = labels.withColumnRenamed("node", "src").join(votes, "src") \
+            .groupBy(F.col("dst").alias("node"), "label").agg(
                 F.sum("weight").alias("weight"), F.max(F.when(itself, F.col("label"))).alias("now"),
                 F.max(F.when(itself, F.col("before"))).alias("before"))
-        labels = _cut(tally.groupBy("graph", "node").agg(
+        labels = _cut(tally.groupBy("node").agg(
             F.min(F.struct((-F.col("weight")).alias("order"), "label"))["label"].alias("label"),
             F.max("now").alias("before"), F.max("before").alias("earlier")))
         moved = labels.agg(F.count_if(F.col("label") != F.col("before")).alias("now"),
@@ -156,4 +165,6 @@ def label_communities(links: DataFrame, rounds: int = 50) -> DataFrame:
                 labels = labels.withColumn("label", F.col("before"))
             break
         labels = labels.drop("earlier")
-    return labels.select("graph", "node", "label")
+    chosen = names.select(F.col("id").alias("label"), F.col("node").alias("name"))
+    return names.join(labels.select(F.col("node").alias("id"), "label"), "id").join(chosen, "label") \
+        .select("graph", "node", F.col("name").alias("label"))

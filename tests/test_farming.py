@@ -10,6 +10,7 @@ import pytest
 
 from dropsight import reports
 from dropsight.functions.addresses import ZERO_ADDRESS
+from dropsight.operators import graph
 from dropsight.operators.graph import label_communities
 from dropsight.plans.round_trips import token_round_trips
 
@@ -97,6 +98,16 @@ def test_communities_equal_a_replay(spark, rounds):
     assert rounds < 50 or labels["a1"] == labels["a5"] != labels["b1"] == labels["b5"]
 
 
+def test_community_rounds_carry_no_names(spark, monkeypatch):
+    """Names are long; only the links given and the list of names may hold them."""
+    tables, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: tables.append({t for _, t in df.dtypes}) or cut(df))
+    links = spark.createDataFrame([("g", "a", "b", 1), ("g", "b", "c", 2)],
+                                  "graph string, src string, dst string, weight long")
+    assert {r["label"] for r in label_communities(links).collect()} <= {"a", "b", "c"}
+    assert len(tables) > 4 and sum("string" in types for types in tables) == 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_recipient_communities(spark, test_data, scale):
     root = f"{test_data}/{scale}"
