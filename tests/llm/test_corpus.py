@@ -31,6 +31,7 @@ from dropsight.llm.line_dedup import (
     edit_distance,
     repeated_lines,
     without_repeated_lines,
+    word_changes,
 )
 from dropsight.llm.linking import connected_components
 from dropsight.llm.main_text import content_side, main_texts, page_text
@@ -470,6 +471,29 @@ def test_lines_with_changed_words_are_found(spark):
     assert len(closer) > 100 and len(found.keys() & closer) >= 0.97 * len(closer)
 
 
+def test_documents_are_not_moved_again_to_lose_lines(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "concat('one line that all texts share\\nstory ', id) AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = without_repeated_lines(docs)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert sorted(r["removed_lines"] for r in found.collect()) == [0] + [1] * 19
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("dropsight_")]
+
+
+def test_word_changes_are_never_fewer_than_edits():
+    draw = random.Random(3)
+    for _ in range(3000):
+        a, b = ("".join(draw.choices("abc ", k=draw.randint(0, 14))) for _ in range(2))
+        assert word_changes(a, b) >= edit_distance(a, b)
+    assert word_changes("a line of five words", "a line of four words") == 4
+    assert word_changes("a line of words", "a line of just five words") == len("just five ")
+
+
 def test_all_lines_alike_and_no_lines(spark):
     docs = spark.createDataFrame([(1, "Yes.", "k"), (1, "Yes.", "k"), (2, "yes.\nno", "k")],
                                  "doc_id long, text string, removed_lines string")
