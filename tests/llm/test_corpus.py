@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from dropsight.llm import queries
-from dropsight.llm.bpe import encode_texts
+from dropsight.llm.bpe import WordBpe, encode_texts
 from dropsight.llm.exact_dedup import CuckooIndex, exact_duplicates, text_digest, update_index
 from dropsight.llm.language import EVIDENCE, SMOOTHING, identify_languages, pair_profiles
 from dropsight.llm.letters import pair_counts
@@ -92,6 +92,23 @@ def test_encoding_equals_the_library(spark, odd_docs):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_latin_words_are_encoded_without_the_library_rules(monkeypatch):
+    """Made-up words with capitals, accents and marks give the library's ids at less work."""
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        bpe = WordBpe(file.read())
+    library = Tokenizer.from_file(path)
+    draw = random.Random(4)
+    latin = [chr(n) for n in (*range(33, 127), *range(192, 256)) if n not in (215, 247)]
+    texts = ["".join(draw.choice((*latin, *"   aeinrst'")) for _ in range(80)) for _ in range(400)]
+    monkeypatch.setattr(bpe, "_normalize", None)
+    ids, decoded = bpe.encode_column(pa.array(texts))
+    for text, found, back in zip(texts, ids.to_pylist(), decoded.to_pylist(), strict=True):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(found, "<u4").tolist() == expected
+        assert back == library.decode(expected, skip_special_tokens=False)
+
+
 def test_packing_places_every_id_once(spark, odd_docs):
     path = queries.tokenizer_file("byte_bpe_50k.json")
     draw = random.Random(5)
