@@ -36,7 +36,7 @@ from dropsight.llm.line_dedup import (
 from dropsight.llm.linking import connected_components
 from dropsight.llm.main_text import content_side, main_texts, page_text
 from dropsight.llm.minhash import near_duplicates
-from dropsight.llm.packing import fullest_window, pack_documents, plan_windows
+from dropsight.llm.packing import fullest_window, pack_documents, plan_windows, tokenized_pieces
 from dropsight.llm.quality import quality_scores
 from dropsight.llm.toxicity import fit_field, toxicity_scores
 from dropsight.llm import vector_links
@@ -135,6 +135,13 @@ def test_packing_places_every_id_once(spark, odd_docs):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_pieces_take_two_bytes_an_id(spark):
+    path = queries.tokenizer_file("byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, "two words " * 50), (2, None)], "doc_id long, text string")
+    pieces = tokenized_pieces(docs, path, 64, "doc_id", "text").collect()
+    assert len(pieces) > 2 and all(len(p["ids"]) == 2 * p["length"] for p in pieces)
+
+
 def test_gaps_cut_few_pieces():
     draw = random.Random(3)
     counts = Counter(draw.randint(20, 1023) for _ in range(3000))
