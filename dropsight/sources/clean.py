resume_transfer_ingest: write small load days in one pass over the file

Symptom: A backlog of load days read the transfer file once for every day.
Evidence: 30,159 transfers of 223 load days took 453 jobs and 6,785,739 rows read; no row group could be skipped.
Fix: Consecutive small days are cleaned and written by one job, still with a folder and a marker a day; days over 250,000 rows keep a job of their own. A stopped job repeats at most 10 million rows.
Effect: at 1 GB of input CPU 740 -> 296 s, shuffle 0.97 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 0.50 GB, longest task 3 -> 11 s, peak JVM execution memory of a task 75 -> 151 MB; at 6 GB of input CPU 1975 -> 854 s, shuffle 5.56 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 55.12 -> 5.60 GB, longest task 4 -> 11 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 1 GB of input CPU 904 -> 305 s, shuffle 0.96 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 0.50 GB, longest task 3 -> 12 s, peak JVM execution memory of a task 75 -> 151 MB.

@@ -83,9 +83,16 @@ def transfer_version_order() -> list:
     return [F.col("inserted_timestamp").desc(), F.col("amount_usd").desc_nulls_last()]
 
 
-def clean_transfers(raw: DataFrame) -> DataFrame:
-    """One row per (chain, tx_hash, event_index): the latest load wins."""
-    return latest_per_key(normalize_transfers(raw), TRANSFER_KEY, transfer_version_order())
+def clean_transfers(raw: DataFrame, per_load_day: bool = False) -> DataFrame:
+    """One row per (chain, tx_hash, event_index): the latest load wins.
+
+    With ``per_load_day`` the rows of each UTC load day are cleaned apart
+    from the others and carry it as ``load_day``.
+    """
+    rows, key = normalize_transfers(raw), TRANSFER_KEY
+    if per_load_day:
+        rows, key = rows.withColumn("load_day", F.to_date("inserted_timestamp")), ("load_day", *key)
+    return latest_per_key(rows, key, transfer_version_order())
 
 
 def normalize_transactions(raw: DataFrame) -> DataFrame:

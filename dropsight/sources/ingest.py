@@ -10,7 +10,8 @@ several tasks.
 :func:`merge_transfer_updates` upserts a batch of newly loaded transfers
 into a stored table and rewrites only the partitions the batch touches;
 :func:`resume_transfer_ingest` takes the file in load-day batches, each
-written aside and then recorded, so a stopped job resumes where it left off.
+written aside and then recorded, so a stopped job resumes where it left off;
+small load days share one pass over the file.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +40,10 @@ from dropsight.sources.storage import (
 log = logging.getLogger(__name__)
 
 PARTITIONS = ("chain", "block_date")
+# Rows of a load day that one task can clean; a larger day is written on its own by many tasks.
+SMALL_DAY_ROWS = 250_000
+# Small load days are written together up to this many rows, which a stopped job repeats at most.
+ROWS_PER_WRITE = 10_000_000
 
 
 def write_partitioned(df: DataFrame, path: str, partitions=PARTITIONS, mode: str = "error") -> None:
@@ -161,8 +166,22 @@ def merge_transaction_updates(spark: SparkSession, table: str, updates: DataFram
 
 
 def load_days(raw: DataFrame) -> DataFrame:
-    """Distinct UTC load days of a raw file, one row each."""
-    return raw.select(F.to_date("inserted_timestamp").alias("load_day")).distinct()
+    """Distinct UTC load days of a raw file with their numbers of rows, one row each."""
+    return raw.groupBy(F.to_date("inserted_timestamp").alias("load_day")).agg(
+        F.count(F.lit(1)).alias("row_count"))
+
+
+def days_per_write(days: list[Row]) -> list[list[date]]:
+    """Load days in order, split into runs that are written together; a large day stands alone."""
+    runs, size = [], ROWS_PER_WRITE
+    for day in days:
+        rows = day["row_count"] if day["row_count"] <= SMALL_DAY_ROWS else ROWS_PER_WRITE
+        if size + rows > ROWS_PER_WRITE:
+            runs.append([])
+            size = 0
+        runs[-1].append(day["load_day"])
+        size += rows
+    return runs
 
 
 def resume_transfer_ingest(spark: SparkSession, source_root: str, table: str,
@@ -170,30 +189,37 @@ def resume_transfer_ingest(spark: SparkSession, source_root: str, table: str,
     """Ingest the curated transfer file in load-day batches, resumably.
 
     Each load day is cleaned and written to a folder of its own under
-    ``table``; then the marker ``<progress>/<day>`` records that folder.  A
-    restart continues after the latest marker.  A day stopped before its
-    marker is written again to another folder, and the unfinished one is
-    never read, so a stop at any point loses and doubles nothing.
-    :func:`resumed_transfers` merges the recorded days.  ``max_batches`` stops
-    after that many batches (a planned stop).  Returns the days processed in
-    this call.
+    ``table``; then the marker ``<progress>/<day>`` records that folder.
+    Consecutive small days are read and written in one job, so a backlog of
+    them does not read the file once a day.  A restart continues after the
+    latest marker.  Days stopped before their marker are written again to
+    another folder, and the unfinished ones are never read, so a stop at any
+    point loses and doubles nothing.  :func:`resumed_transfers` merges the
+    recorded days.  ``max_batches`` stops after that many load days (a
+    planned stop).  Returns the days processed in this call.
     """
     raw = read_table(spark, source_root, "token_transfers")
     done = [d for d in list_names(spark, progress) if not d.startswith(".")]
     last = max(done) if done else None
     # The batch schedule: one entry per load day (bounded by the calendar).
-    days = [r["load_day"] for r in load_days(raw).orderBy("load_day").collect()]
-    pending = [d for d in days if last is None or str(d) > last][:max_batches]
-    for day in pending:
+    days = load_days(raw).orderBy("load_day").collect()
+    if days and days[0]["load_day"] is None:
+        raise ValueError("token_transfers has rows without a load time (inserted_timestamp)")
+    pending = [d for d in days if last is None or str(d["load_day"]) > last][:max_batches]
+    for run in days_per_write(pending):
         # A range on the load time itself skips the other days' row groups.
         loaded = F.col("inserted_timestamp")
-        batch = raw.filter((loaded >= F.lit(day).cast("timestamp"))
-                           & (loaded < F.lit(day + timedelta(days=1)).cast("timestamp")))
-        folder = f"{day}-{uuid.uuid4().hex[:8]}"
-        clean.clean_transfers(batch).select(*CLEAN_TRANSFERS.fieldNames()) \
-            .write.option("compression", "zstd").parquet(f"{table.rstrip('/')}/{folder}")
-        write_marker(spark, f"{progress.rstrip('/')}/{day}", folder)
-    return [str(day) for day in pending]
+        batch = raw.filter((loaded >= F.lit(run[0]).cast("timestamp"))
+                           & (loaded < F.lit(run[-1] + timedelta(days=1)).cast("timestamp")))
+        if len(run) > 1:
+            # One task per day cleans it and writes its file without another shuffle.
+            batch = batch.repartition(F.to_date("inserted_timestamp"))
+        folder = f"{run[0]}-{uuid.uuid4().hex[:8]}"
+        clean.clean_transfers(batch, per_load_day=True).select("load_day", *CLEAN_TRANSFERS.fieldNames()) \
+            .write.partitionBy("load_day").option("compression", "zstd").parquet(f"{table.rstrip('/')}/{folder}")
+        for day in run:
+            write_marker(spark, f"{progress.rstrip('/')}/{day}", f"{folder}/load_day={day}")
+    return [str(day["load_day"]) for day in pending]
 
 
 def resumed_transfers(spark: SparkSession, table: str, progress: str) -> DataFrame:

@@ -9,12 +9,14 @@ from datetime import timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from dropsight import reports
 from dropsight.plans import cohort_reports, curated, refresh
 from dropsight.sources import clean, ingest
 from dropsight.sources.readers import read_table
+from dropsight.sources.storage import read_marker, write_marker
 from dropsight.streaming import jobs as streams
 
 
@@ -54,6 +56,45 @@ def test_resume_after_a_stop_equals_full_ingest(spark, small, tmp_path):
     assert rows(ingest.resumed_transfers(spark, table, progress), expected.columns) == rows(expected)
 
 
+def test_backlog_of_load_days_is_written_in_one_pass(spark, small, tmp_path):
+    raw = read_table(spark, small, "token_transfers")
+    first = raw.agg(F.to_date(F.min("inserted_timestamp"))).collect()[0][0]
+    # The same transfers loaded again on three later days, with one repeat of every row.
+    day = raw.filter(F.to_date("inserted_timestamp") == F.lit(first))
+    part = day.unionByName(day)
+    for later in (1, 2, 3):
+        part = part.unionByName(day.withColumn(
+            "inserted_timestamp", F.col("inserted_timestamp") + F.expr(f"INTERVAL {later} DAYS")))
+    src, table, progress = (str(tmp_path / name) for name in ("src", "table", "progress"))
+    part.write.parquet(f"{src}/token_transfers.parquet")
+    days = ingest.resume_transfer_ingest(spark, src, table, progress)
+    assert days == [str(first + timedelta(days=n)) for n in range(4)]
+    assert len(list((tmp_path / "table").iterdir())) == 1
+    # Stopped before the last two days were recorded, the table holds the first two.
+    for name in days[:2]:
+        write_marker(spark, f"{tmp_path}/stopped/{name}", read_marker(spark, f"{progress}/{name}"))
+    expected = clean.clean_transfers(part.filter(F.to_date("inserted_timestamp") <= F.lit(days[1])))
+    assert rows(ingest.resumed_transfers(spark, table, f"{tmp_path}/stopped"), expected.columns) == rows(expected)
+    assert ingest.resume_transfer_ingest(spark, src, table, f"{tmp_path}/stopped") == days[2:]
+    expected = clean.clean_transfers(part)
+    assert rows(ingest.resumed_transfers(spark, table, f"{tmp_path}/stopped"), expected.columns) == rows(expected)
+
+
+def test_rows_without_a_load_time_stop_the_resumable_ingest(spark, small, tmp_path):
+    raw = read_table(spark, small, "token_transfers").limit(3)
+    raw.withColumn("inserted_timestamp", F.lit(None).cast("timestamp")) \
+        .write.parquet(f"{tmp_path}/src/token_transfers.parquet")
+    with pytest.raises(ValueError, match="inserted_timestamp"):
+        ingest.resume_transfer_ingest(spark, f"{tmp_path}/src", f"{tmp_path}/table", f"{tmp_path}/progress")
+
+
+def test_large_load_days_are_written_alone():
+    sizes = [5, 10, ingest.SMALL_DAY_ROWS + 1, 7, *[ingest.SMALL_DAY_ROWS] * 41]
+    days = [Row(load_day=n, row_count=size) for n, size in enumerate(sizes)]
+    assert ingest.days_per_write(days) == [[0, 1], [2], [*range(3, 43)], [43, 44]]
+    assert ingest.days_per_write([]) == []
+
+
 def test_stream_ingest_restarts_without_duplicates(spark, small, tmp_path):
     raw = read_table(spark, small, "token_transfers")
     src = tmp_path / "stream"
