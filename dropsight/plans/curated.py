@@ -138,9 +138,9 @@ def recipient_summary(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame
 
 def campaign_scorecard(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
     """Wallet and token measures of all campaigns in one table."""
-    classified = curated_positions(transfers, campaigns)
+    classified = curated_positions(transfers, campaigns).filter(F.col("wallet").isNotNull())
     behavior = wallet_behavior(classified, campaigns)
-    tokens = token_totals(classified.filter(F.col("wallet").isNotNull()), campaigns, scale=0) \
+    tokens = token_totals(classified, campaigns, scale=0) \
         .select("campaign_id", "total_received", "total_sent",
                 F.col("pct_sold").alias("pct_tokens_sold"))
     return behavior.join(tokens, "campaign_id", "inner").select(

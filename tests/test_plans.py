@@ -37,6 +37,15 @@ def test_filters_reach_the_scan_of_the_clean_table(spark, test_data, tmp_path):
     assert "GreaterThanOrEqual(block_timestamp" in scan
 
 
+def test_positions_are_computed_once_in_a_plan_of_both_summaries(spark, test_data):
+    root = f"{test_data}/sf0.001"
+    both = reports.curated_wallet_behavior(spark, root).select("campaign_id", "pct_sold").union(
+        reports.curated_token_retention(spark, root).select("campaign_id", "pct_sold"))
+    both.collect()
+    final = plan_text(both).split("Initial Plan", 1)[0]
+    assert sum("Generate inline" in line for line in final.split("\n")) == 1
+
+
 def test_scan_reads_only_needed_columns(spark, test_data):
     df = reports.curated_wallet_behavior(spark, f"{test_data}/sf0.001")
     text = plan_text(df)

@@ -179,3 +179,17 @@ def test_daily_medians_equal_the_built_in(spark):
     prices = spark.createDataFrame(rows, "chain string, block_date int, price double")
     expected = prices.groupBy("chain", "block_date").agg(F.median("price").alias("_median"))
     assert sorted(_daily_medians(prices).collect()) == sorted(expected.collect())
+
+
+def test_null_receivers_count_as_tokens_and_not_as_wallets(spark):
+    # Positions made up for the test: one campaign with a NULL receiver only, one with a wallet too.
+    from dropsight.operators.cohort import wallet_behavior
+
+    class Campaigns:
+        dimension = spark.createDataFrame([("a",), ("b",), ("c",)], "campaign_id string")
+
+    classified = spark.createDataFrame(
+        [("a", None, True, True), ("b", None, True, False), ("b", "0x1", False, True)],
+        "campaign_id string, wallet string, is_sold boolean, is_kept boolean")
+    found = {r[0]: tuple(r)[1:] for r in wallet_behavior(classified, Campaigns).collect()}
+    assert found == {"a": (0, 0, 0, None, None), "b": (0, 1, 1, 0.0, 100.0), "c": (0, 0, 0, None, None)}
