@@ -56,15 +56,27 @@ def curated_positions(transfers: DataFrame, campaigns: CampaignSet,
     return classify_positions(positions, campaigns, scale=0)
 
 
-def curated_wallet_behavior(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
-    """Per campaign: wallets that sent all they received, and that kept at least half."""
-    return wallet_behavior(curated_positions(transfers, campaigns), campaigns).select(
+def curated_wallet_behavior(transfers: DataFrame, campaigns: CampaignSet,
+                            positions: DataFrame | None = None) -> DataFrame:
+    """Per campaign: wallets that sent all they received, and that kept at least half.
+
+    ``positions`` are stored :func:`curated_positions` of the same transfers, if there are any.
+    """
+    if positions is None:
+        positions = curated_positions(transfers, campaigns)
+    return wallet_behavior(positions, campaigns).select(
         "campaign_id", "sold_wallets", "kept_wallets", "total_wallets", "pct_sold", "pct_kept")
 
 
-def curated_token_retention(transfers: DataFrame, campaigns: CampaignSet) -> DataFrame:
-    """Per campaign: tokens distributed, sent on (capped per wallet) and kept."""
-    totals = token_totals(curated_positions(transfers, campaigns), campaigns, scale=0)
+def curated_token_retention(transfers: DataFrame, campaigns: CampaignSet,
+                            positions: DataFrame | None = None) -> DataFrame:
+    """Per campaign: tokens distributed, sent on (capped per wallet) and kept.
+
+    ``positions`` as in :func:`curated_wallet_behavior`.
+    """
+    if positions is None:
+        positions = curated_positions(transfers, campaigns)
+    totals = token_totals(positions, campaigns, scale=0)
     return totals.select(
         "campaign_id",
         F.col("total_received").alias("total_distributed"),

@@ -498,6 +498,8 @@ def test_refresh_publishes_the_direct_reports(spark, small, tmp_path):
     counts = {r["report"]: r["row_count"]
               for r in refresh.refresh_airdrop_reports(spark, small, out).collect()}
     assert len(counts) == 14
+    # Each source's positions are computed once for its two summaries.
+    assert len(list((tmp_path / "dashboards").glob("runs/*/positions/*"))) == 3
     for name, n in counts.items():
         published = refresh.published_report(spark, out, name)
         direct = getattr(reports, name)(spark, small)
